@@ -89,4 +89,4 @@ def word_list(c: str | Column) -> Column:
 def dmy_date(c: str | Column) -> Column:
     """A valid calendar date from a whole ``d/m/yyyy`` text, else null."""
     col = _col(c)
-    return F.when(col.rlike(DMY_REGEX), F.try_to_date(col, F.lit("d/M/yyyy")))
+    return F.when(col.rlike(DMY_REGEX), F.try_to_date(col, "d/M/yyyy"))

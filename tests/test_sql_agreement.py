@@ -63,3 +63,87 @@ def test_job_matches_sql(spark, data_root, name, job, sql, scale):
     data_dir = f"{data_root}/{scale}"
     got = job(spark, data_dir).collect()
     assert_same_rows([tuple(r) for r in got], duckdb_rows(data_dir, sql))
+
+from reelscope.plans import genres
+
+CASES_GENRES = [
+    ("genre_title_count", genres.genre_title_count_job, genres.GENRE_TITLE_COUNT_SQL),
+    ("genre_by_year_added", genres.genre_by_year_added_job, genres.GENRE_BY_YEAR_ADDED_SQL),
+    ("genre_by_release_year", genres.genre_by_release_year_job, genres.GENRE_BY_RELEASE_YEAR_SQL),
+    ("genre_by_release_year_since", genres.genre_by_release_year_since,
+     genres.GENRE_BY_RELEASE_YEAR_SINCE_SQL),
+    ("prolific_directors", genres.prolific_directors, genres.PROLIFIC_DIRECTORS_SQL),
+    ("top_genre_directors", genres.top_genre_directors, genres.TOP_GENRE_DIRECTORS_SQL),
+    ("documentary_share_by_year_added", genres.documentary_share_by_year_added,
+     genres.DOCUMENTARY_SHARE_BY_YEAR_ADDED_SQL),
+    ("genre_terms_tfidf", genres.genre_terms_tfidf, genres.GENRE_TERMS_TFIDF_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", CASES_GENRES, ids=[c[0] for c in CASES_GENRES])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_genre_job_matches_sql(spark, data_root, name, job, sql, scale):
+    data_dir = f"{data_root}/{scale}"
+    got = job(spark, data_dir).collect()
+    assert_same_rows([tuple(r) for r in got], duckdb_rows(data_dir, sql))
+
+from reelscope.plans import quality
+
+CASES_QUALITY = [
+    ("field_completeness", quality.field_completeness_job, quality.FIELD_COMPLETENESS_SQL),
+    ("invalid_value_report", quality.invalid_value_report, quality.INVALID_VALUE_REPORT_SQL),
+    ("duration_summary_by_type", quality.duration_summary_by_type,
+     quality.DURATION_SUMMARY_BY_TYPE_SQL),
+    ("rating_mix", quality.rating_mix, quality.RATING_MIX_SQL),
+    ("addition_lag_distribution", quality.addition_lag_distribution,
+     quality.ADDITION_LAG_DISTRIBUTION_SQL),
+    ("monthly_additions_running_total", quality.monthly_additions_running_total,
+     quality.MONTHLY_ADDITIONS_RUNNING_TOTAL_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", CASES_QUALITY, ids=[c[0] for c in CASES_QUALITY])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_quality_job_matches_sql(spark, data_root, name, job, sql, scale):
+    data_dir = f"{data_root}/{scale}"
+    got = job(spark, data_dir).collect()
+    assert_same_rows([tuple(r) for r in got], duckdb_rows(data_dir, sql))
+
+from reelscope.plans import versions
+
+CASES_VERSIONS = [
+    ("catalogue_current_state", versions.catalogue_current_state,
+     versions.CATALOGUE_CURRENT_STATE_SQL),
+    ("repeated_show_records", versions.repeated_show_records, versions.REPEATED_SHOW_RECORDS_SQL),
+    ("snapshot_change_summary", versions.snapshot_change_summary,
+     versions.SNAPSHOT_CHANGE_SUMMARY_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", CASES_VERSIONS, ids=[c[0] for c in CASES_VERSIONS])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_version_job_matches_sql(spark, data_root, name, job, sql, scale):
+    data_dir = f"{data_root}/{scale}"
+    got = job(spark, data_dir).collect()
+    assert_same_rows([tuple(r) for r in got], duckdb_rows(data_dir, sql))
+
+from reelscope.plans import people
+
+CASES_PEOPLE = [
+    ("top_cast_members", people.top_cast_members, people.TOP_CAST_MEMBERS_SQL),
+    ("top_directors_per_country", people.top_directors_per_country,
+     people.TOP_DIRECTORS_PER_COUNTRY_SQL),
+    ("shared_directors_across_platforms", people.shared_directors_across_platforms,
+     people.SHARED_DIRECTORS_ACROSS_PLATFORMS_SQL),
+    ("director_country_reach", people.director_country_reach, people.DIRECTOR_COUNTRY_REACH_SQL),
+    ("country_concentration_index", people.country_concentration_index,
+     people.COUNTRY_CONCENTRATION_INDEX_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", CASES_PEOPLE, ids=[c[0] for c in CASES_PEOPLE])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_people_job_matches_sql(spark, data_root, name, job, sql, scale):
+    data_dir = f"{data_root}/{scale}"
+    got = job(spark, data_dir).collect()
+    assert_same_rows([tuple(r) for r in got], duckdb_rows(data_dir, sql))
