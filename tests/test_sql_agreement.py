@@ -147,3 +147,23 @@ def test_people_job_matches_sql(spark, data_root, name, job, sql, scale):
     data_dir = f"{data_root}/{scale}"
     got = job(spark, data_dir).collect()
     assert_same_rows([tuple(r) for r in got], duckdb_rows(data_dir, sql))
+
+from reelscope.plans import topics
+
+CASES_TOPICS = [
+    ("keyword_coverage_all_topics", topics.keyword_coverage_all_topics,
+     topics.KEYWORD_COVERAGE_ALL_TOPICS_SQL),
+    ("topic_coverage_by_year_added", topics.topic_coverage_by_year_added,
+     topics.TOPIC_COVERAGE_BY_YEAR_ADDED_SQL),
+    ("topic_coverage_by_country", topics.topic_coverage_by_country,
+     topics.TOPIC_COVERAGE_BY_COUNTRY_SQL),
+    ("topic_cooccurrence", topics.topic_cooccurrence, topics.TOPIC_COOCCURRENCE_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", CASES_TOPICS, ids=[c[0] for c in CASES_TOPICS])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_topic_job_matches_sql(spark, data_root, name, job, sql, scale):
+    data_dir = f"{data_root}/{scale}"
+    got = job(spark, data_dir).collect()
+    assert_same_rows([tuple(r) for r in got], duckdb_rows(data_dir, sql))
