@@ -167,3 +167,40 @@ def test_topic_job_matches_sql(spark, data_root, name, job, sql, scale):
     data_dir = f"{data_root}/{scale}"
     got = job(spark, data_dir).collect()
     assert_same_rows([tuple(r) for r in got], duckdb_rows(data_dir, sql))
+
+from reelscope.plans import loading
+
+CASES_LOADING = [
+    ("import_json_catalogue", loading.import_json_catalogue, loading.IMPORT_JSON_CATALOGUE_SQL),
+    ("import_delimited_catalogue", loading.import_delimited_catalogue,
+     loading.IMPORT_DELIMITED_CATALOGUE_SQL),
+    ("resume_json_import", loading.resume_json_import, loading.IMPORT_JSON_CATALOGUE_SQL),
+    ("director_credit_materialize", loading.director_credit_materialize,
+     loading.DIRECTOR_CREDIT_MATERIALIZE_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", CASES_LOADING, ids=[c[0] for c in CASES_LOADING])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_loading_job_matches_sql(spark, data_root, name, job, sql, scale):
+    data_dir = f"{data_root}/{scale}"
+    got = job(spark, data_dir).collect()
+    assert_same_rows([tuple(r) for r in got], duckdb_rows(data_dir, sql))
+
+from reelscope.plans import streams
+
+CASES_STREAMS = [
+    ("streaming_json_ingest", streams.streaming_json_ingest, loading.IMPORT_JSON_CATALOGUE_SQL),
+    ("streaming_titles_per_country", streams.streaming_titles_per_country,
+     streams.STREAMING_TITLES_PER_COUNTRY_SQL),
+    ("streaming_daily_arrivals", streams.streaming_daily_arrivals,
+     streams.STREAMING_DAILY_ARRIVALS_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", CASES_STREAMS, ids=[c[0] for c in CASES_STREAMS])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_stream_job_matches_sql(spark, data_root, name, job, sql, scale):
+    data_dir = f"{data_root}/{scale}"
+    got = job(spark, data_dir).collect()
+    assert_same_rows([tuple(r) for r in got], duckdb_rows(data_dir, sql))
