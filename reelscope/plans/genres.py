@@ -33,11 +33,16 @@ def _preset_predicate(platform: str, genre: str) -> Column:
 def matched_presets(df: DataFrame, genre_presets: Sequence[Preset] = presets.GENRE_PRESETS,
                     keep: Sequence[str] = ()) -> DataFrame:
     """One row per (row, matching preset) with the preset's platform, genre and stem."""
-    ids = F.array_compact(F.array(*[F.when(_preset_predicate(p, g), F.lit(i))
-                                    for i, (p, g) in enumerate(genre_presets)]))
+    preds = [_preset_predicate(p, g) for p, g in genre_presets]
+    ids = F.array_compact(F.array(*[F.when(c, F.lit(i)) for i, c in enumerate(preds)]))
     genres = F.array(*[F.lit(g) for _, g in genre_presets])
     stems = F.array(*[F.lit(genre_stem(g)) for _, g in genre_presets])
-    exploded = df.select("platform", *keep, F.explode(ids).alias("_preset"))
+    any_preset = preds[0]
+    for c in preds[1:]:
+        any_preset = any_preset | c
+    # The disjunction is pushed into the scan, so rows of no preset are
+    # dropped before the per-row preset list is built.
+    exploded = df.where(any_preset).select("platform", *keep, F.explode(ids).alias("_preset"))
     return exploded.select("platform", F.get(genres, F.col("_preset")).alias("genre"),
                            F.get(stems, F.col("_preset")).alias("stem"), *keep)
 

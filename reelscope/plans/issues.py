@@ -211,6 +211,54 @@ def _section(df: DataFrame, section: str, label, n=None, value=None) -> DataFram
         (F.col(value).cast("double") if value else F.lit(None).cast("double")).alias("value"))
 
 
+def _scalar_sections(titles: DataFrame, person: str = presets.DEFAULT_PERSON) -> DataFrame:
+    """Every per-platform count of the report from one aggregate over one scan.
+
+    Type mix, genre-mix categories (each platform's own rules), the cast
+    search, the nine topics and the missing-country count are ``count_if``
+    columns of a single aggregate; one ``stack`` turns them into rows.
+    """
+    measures = {
+        "total": F.lit(True),
+        "movie": F.col("type") == "Movie",
+        "series": F.col("type") == "TV Show",
+        "cast_hits": F.col("cast_members").contains(person),
+        "missing_country": F.col("country").isNull(),
+    }
+    for i, (_, terms) in enumerate(presets.PRESET_TOPICS):
+        measures[f"topic{i}"] = contains_all("description", terms)
+    for platform, rules in presets.GENRE_MIX_RULES.items():
+        for j, (_, must, must_not) in enumerate(rules):
+            cond = F.col("platform") == platform
+            for term in must:
+                cond = cond & F.col("listed_in").contains(term)
+            for term in must_not:
+                cond = cond & ~F.col("listed_in").contains(term)
+            measures[f"{platform}_{j}"] = cond
+    wide = agg.count_many(titles, measures)
+
+    def pct(n: str, total: str) -> str:
+        return f"CAST({n} AS DOUBLE) * 100.0 / nullif({total}, 0)"
+
+    entries = [
+        ("'type_mix'", "'Movie'", "movie", pct("movie", "movie + series")),
+        ("'type_mix'", "'TV Show'", "series", pct("series", "movie + series")),
+        ("'cast_search'", f"'{person}'", "cast_hits", "CAST(NULL AS DOUBLE)"),
+        ("'missing_country'", "'country'", "missing_country", "CAST(NULL AS DOUBLE)"),
+    ]
+    for i, (label, _) in enumerate(presets.PRESET_TOPICS):
+        entries.append(("'keywords'", f"'{label}'", f"topic{i}", "CAST(NULL AS DOUBLE)"))
+    for platform, rules in presets.GENRE_MIX_RULES.items():
+        section = f"IF(platform = '{platform}', 'genre_mix', NULL)"
+        other = " - ".join(["total"] + [f"{platform}_{j}" for j in range(len(rules))])
+        for j, (label, _, _) in enumerate(rules):
+            entries.append((section, f"'{label}'", f"{platform}_{j}", pct(f"{platform}_{j}", "total")))
+        entries.append((section, f"'{presets.OTHER_LABEL}'", f"({other})", pct(f"({other})", "total")))
+    args = ", ".join(f"{s}, {lab}, CAST({n} AS BIGINT), {v}" for s, lab, n, v in entries)
+    return (wide.selectExpr("platform", f"stack({len(entries)}, {args}) AS (section, label, n, value)")
+            .where(F.col("section").isNotNull()))
+
+
 def platform_issue_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full per-platform social-issue report in one long table.
 
@@ -219,31 +267,21 @@ def platform_issue_report(spark: SparkSession, data_dir: str) -> DataFrame:
     missing_country, country_stats / director_stats (label is the statistic),
     top_countries / top_directors (value is the rank) and
     country_histogram / director_histogram (label is the bin, value its
-    start).  Country and director counts are computed once and reused by the
-    statistics, histograms and rankings.
+    start).  The scalar sections share one aggregate; each frequency table
+    (countries, directors) is one aggregate whose shuffle output is reused by
+    its statistics, ranking and histogram.
     """
     t = catalog.titles(spark, data_dir)
-    countries = titles_per_country(t)
-    directors = titles_per_director(t)
-    parts = [
-        _section(type_mix(t), "type_mix", "type", "n", "pct"),
-        _section(cast_appearances(t).withColumn("label", F.lit(presets.DEFAULT_PERSON)),
-                 "cast_search", "label", "n"),
-        _section(keyword_coverage(t), "keywords", "topic", "n"),
-        _section(missing_country(t).withColumn("label", F.lit("country")), "missing_country",
-                 "label", "n"),
-    ]
-    for platform in presets.GENRE_MIX_RULES:
-        mix = genre_mix(t, platform).withColumn("platform", F.lit(platform))
-        parts.append(_section(mix, "genre_mix", "label", "n", "pct"))
-    for name, freq, key, bins in (("country", countries, "country", 200),
-                                  ("director", directors, "director", 20)):
+    parts = [_scalar_sections(t)]
+    for name, plural, key, bins in (("country", "countries", "country", 200),
+                                    ("director", "directors", "director", 20)):
+        freq = agg.count_pieces(t, key)
         stats = dist.frequency_stats(freq).selectExpr(
             "platform", "stack(3, 'singletons', CAST(singletons AS DOUBLE), 'median_n', median_n, "
             "'mean_n', mean_n) AS (label, value)")
         parts.append(_section(stats, f"{name}_stats", "label", value="value"))
         top = rk.top_k(freq, 10, rk.by_count_desc(key))
-        parts.append(_section(top, f"top_{name}s", key, "n", "rank"))
+        parts.append(_section(top, f"top_{plural}", key, "n", "rank"))
         hist = dist.histogram(freq, bins)
         parts.append(_section(hist, f"{name}_histogram", "bin", "n_groups", "bin_start"))
     out = parts[0]

@@ -235,3 +235,24 @@ def test_invalid_value_checks_let_nulls_pass(spark, tmp_dir):
     got = {r.check_name: r.n for r in quality.invalid_value_report(spark, d).collect()}
     assert got == {"type_unknown": 1, "date_not_dmy": 1, "year_after_added": 1,
                    "rating_is_duration": 1, "country_stray_comma": 3}
+
+
+def test_issue_report_agrees_with_its_parts(spark, data_root):
+    d = f"{data_root}/sf0.01"
+    report = issues.platform_issue_report(spark, d)
+    rows = {(r.platform, r.section, r.label): (r.n, r.value) for r in report.collect()}
+    for r in issues.type_mix_job(spark, d).collect():
+        n, v = rows[(r.platform, "type_mix", r.type)]
+        assert n == r.n and abs(v - r.pct) < 1e-9
+    for r in issues.keyword_coverage_job(spark, d).collect():
+        assert rows[(r.platform, "keywords", r.topic)][0] == r.n
+    for r in issues.genre_mix_aurora(spark, d).collect():
+        n, v = rows[("aurora", "genre_mix", r.label)]
+        assert n == r.n and abs(v - r.pct) < 1e-9
+    for r in issues.genre_mix_borealis(spark, d).collect():
+        assert rows[("borealis", "genre_mix", r.label)][0] == r.n
+    for r in issues.top_countries(spark, d).collect():
+        assert rows[(r.platform, "top_countries", r.country)] == (r.n, float(r.rank))
+    for r in issues.director_histogram(spark, d).collect():
+        assert rows[(r.platform, "director_histogram", str(r.bin))][0] == r.n_groups
+    assert not [k for k in rows if k[1] == "genre_mix" and k[0] not in ("aurora", "borealis")]
