@@ -81,7 +81,7 @@ FROM s WHERE trim(t) <> '' AND t <> '{DELIMITED_HEADER}' AND len(p) >= 12
 
 
 def resume_json_import(spark: SparkSession, data_dir: str, target: str | None = None,
-                       unit: str = "week", max_batches: int | None = None) -> DataFrame:
+                       unit: str = "4weeks", max_batches: int | None = None) -> DataFrame:
     """Resumable JSON import: run (or resume) the batches and return the committed titles.
 
     Calling it again with the same ``target`` continues after the last

@@ -1,9 +1,11 @@
 """A JSON import that can be stopped and restarted at any point.
 
-Documents are processed in batches of ``received_at`` time (one week by
-default; an hour or a day for busier feeds).  Each batch is written to its own folder of the titles and
-quarantine tables with an overwrite of that folder only, then a progress
-record naming the batch is appended.  On restart, batches with a progress
+Documents are processed in batches of ``received_at`` time (four weeks by
+default, which suits a feed of thousands of documents a month; an hour or a
+day for busier feeds).  Each batch's titles and
+quarantined documents are written together, in one job, to the batch's own
+folder with an overwrite of that folder only; then a progress record naming
+the batch is appended.  On restart, batches with a progress
 record are skipped; a batch that was interrupted part-way has no record and
 is written again from scratch, replacing whatever part of it had landed.
 Readers see only batches with a progress record, so every document is loaded
@@ -23,7 +25,9 @@ from pyspark.sql.utils import AnalysisException
 
 from reelscope.sources import json_feed
 
-UNIT_MICROS = {"hour": 3_600_000_000, "day": 86_400_000_000, "week": 7 * 86_400_000_000}
+# Batch intervals; pick one that gives batches of a useful size for the feed rate.
+UNIT_MICROS = {"hour": 3_600_000_000, "day": 86_400_000_000, "week": 7 * 86_400_000_000,
+               "4weeks": 28 * 86_400_000_000}
 
 
 def _batch_index(ts: str, unit_micros: int) -> F.Column:
@@ -39,7 +43,37 @@ def committed_batches(spark: SparkSession, target: str) -> list[int]:
     return sorted({int(r[0]) for r in progress.select("batch").distinct().collect()})
 
 
-def run_import(docs: DataFrame, target: str, unit: str = "week",
+def _batch_rows(docs: DataFrame) -> DataFrame:
+    """Titles and quarantined documents of one batch as one table with a ``kind`` column.
+
+    Writing both outputs in one job parses every body once and commits the
+    batch's output together.
+    """
+    parsed = json_feed.with_items(docs)
+    titles = (parsed.select("doc_id", "platform", "file_name", "received_at",
+                            F.posexplode(json_feed.PARSED).alias("item_no", "_item"))
+              .select("doc_id", F.col("item_no").cast("int").alias("item_no"), "platform",
+                      *json_feed.title_columns(F.col("_item")),
+                      F.lit(None).cast("string").alias("file_name"),
+                      F.lit(None).cast("timestamp").alias("received_at"),
+                      F.lit(None).cast("string").alias("reason"),
+                      F.lit("title").alias("kind")))
+    bad = (json_feed.bad_documents(parsed)
+           .select("doc_id", F.lit(None).cast("int").alias("item_no"), "platform",
+                   *[F.lit(None).cast(f.dataType).alias(f.name)
+                     for f in json_feed.IMPORTED_SCHEMA.fields[3:]],
+                   "file_name", "received_at", "reason", F.lit("bad").alias("kind")))
+    return titles.unionByName(bad)
+
+
+BATCH_SCHEMA = T.StructType(
+    json_feed.IMPORTED_SCHEMA.fields
+    + [T.StructField("file_name", T.StringType()), T.StructField("received_at", T.TimestampType()),
+       T.StructField("reason", T.StringType()), T.StructField("kind", T.StringType()),
+       T.StructField("batch", T.LongType())])
+
+
+def run_import(docs: DataFrame, target: str, unit: str = "4weeks",
                max_batches: int | None = None) -> int:
     """Import the batches not yet committed; return how many batches this call wrote.
 
@@ -60,36 +94,29 @@ def run_import(docs: DataFrame, target: str, unit: str = "week",
         lo = F.timestamp_micros(F.lit(key * unit_micros))
         hi = F.timestamp_micros(F.lit((key + 1) * unit_micros))
         part = docs.where((F.col("received_at") >= lo) & (F.col("received_at") < hi))
-        parsed = json_feed.with_items(part).persist()
-        try:
-            (json_feed.explode_titles(parsed).write.mode("overwrite").partitionBy("platform")
-             .parquet(f"{target}/titles/batch={key}"))
-            (json_feed.bad_documents(parsed).write.mode("overwrite").partitionBy("platform")
-             .parquet(f"{target}/quarantine/batch={key}"))
-        finally:
-            parsed.unpersist()
+        (_batch_rows(part).write.mode("overwrite").partitionBy("kind", "platform")
+         .parquet(f"{target}/batches/batch={key}"))
         spark.createDataFrame([(key,)], "batch long").write.mode("append").json(f"{target}/_progress")
         written += 1
     return written
 
 
-def _read_committed(spark: SparkSession, target: str, table: str, schema: T.StructType,
-                    columns: list[str]) -> DataFrame:
+def _read_committed(spark: SparkSession, target: str, kind: str, columns: list[str],
+                    schema: T.StructType) -> DataFrame:
     done = committed_batches(spark, target)
-    full = T.StructType(schema.fields + [T.StructField("batch", T.LongType())])
     if not done:
         return spark.createDataFrame([], schema).select(*columns)
-    df = spark.read.schema(full).parquet(f"{target}/{table}")
-    return df.where(F.col("batch").isin(done)).select(*columns)
+    df = spark.read.schema(BATCH_SCHEMA).parquet(f"{target}/batches")
+    return df.where(F.col("batch").isin(done) & (F.col("kind") == kind)).select(*columns)
 
 
 def read_titles(spark: SparkSession, target: str) -> DataFrame:
     """The committed titles of a resumable import."""
-    return _read_committed(spark, target, "titles", json_feed.IMPORTED_SCHEMA,
-                           json_feed.IMPORTED_COLUMNS)
+    return _read_committed(spark, target, "title", json_feed.IMPORTED_COLUMNS,
+                           json_feed.IMPORTED_SCHEMA)
 
 
 def read_quarantine(spark: SparkSession, target: str) -> DataFrame:
     """The committed quarantine of a resumable import."""
-    return _read_committed(spark, target, "quarantine", json_feed.QUARANTINE_SCHEMA,
-                           json_feed.QUARANTINE_COLUMNS)
+    return _read_committed(spark, target, "bad", json_feed.QUARANTINE_COLUMNS,
+                           json_feed.QUARANTINE_SCHEMA)

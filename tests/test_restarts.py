@@ -31,8 +31,9 @@ def test_resumable_import_after_stops_and_a_broken_batch(spark, data_root, tmp_d
     keys = sorted({int(r[0]) for r in docs.select(
         F.floor(F.unix_micros("received_at") / F.lit(7 * 86_400_000_000))).collect()})
     broken = [k for k in keys if k not in done][0]
-    loading.import_json_catalogue(spark, d).limit(5).write.mode("overwrite").partitionBy(
-        "platform").parquet(f"{target}/titles/batch={broken}")
+    (loading.import_json_catalogue(spark, d).limit(5).withColumn("kind", F.lit("title"))
+     .write.mode("overwrite").partitionBy("kind", "platform")
+     .parquet(f"{target}/batches/batch={broken}"))
     assert resumable.run_import(docs, target, "week", max_batches=1) == 1
     loading.resume_json_import(spark, d, target=target)
     assert _rows(resumable.read_titles(spark, target)) == expected
