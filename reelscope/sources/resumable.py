@@ -34,13 +34,17 @@ def _batch_index(ts: str, unit_micros: int) -> F.Column:
     return F.floor(F.unix_micros(F.col(ts)) / F.lit(unit_micros)).cast("long")
 
 
-def committed_batches(spark: SparkSession, target: str) -> list[int]:
-    """Batch numbers whose output is complete (bounded by the number of time intervals)."""
+def _progress(spark: SparkSession, target: str) -> list[tuple[int, str]]:
     try:
-        progress = spark.read.schema("batch long").json(f"{target}/_progress")
+        progress = spark.read.schema("batch long, unit string").json(f"{target}/_progress")
     except AnalysisException:
         return []
-    return sorted({int(r[0]) for r in progress.select("batch").distinct().collect()})
+    return [(int(r[0]), r[1]) for r in progress.distinct().collect()]
+
+
+def committed_batches(spark: SparkSession, target: str) -> list[int]:
+    """Batch numbers whose output is complete (bounded by the number of time intervals)."""
+    return sorted({b for b, _ in _progress(spark, target)})
 
 
 def _batch_rows(docs: DataFrame) -> DataFrame:
@@ -82,7 +86,11 @@ def run_import(docs: DataFrame, target: str, unit: str = "4weeks",
     """
     spark = docs.sparkSession
     unit_micros = UNIT_MICROS[unit]
-    done = set(committed_batches(spark, target))
+    progress = _progress(spark, target)
+    units = {u for _, u in progress}
+    if units - {unit}:
+        raise ValueError(f"{target} was written with batch unit {sorted(units)}, not {unit!r}")
+    done = {b for b, _ in progress}
     keys = sorted(int(r[0]) for r in
                   docs.select(_batch_index("received_at", unit_micros).alias("b")).distinct().collect())
     written = 0
@@ -96,7 +104,8 @@ def run_import(docs: DataFrame, target: str, unit: str = "4weeks",
         part = docs.where((F.col("received_at") >= lo) & (F.col("received_at") < hi))
         (_batch_rows(part).write.mode("overwrite").partitionBy("kind", "platform")
          .parquet(f"{target}/batches/batch={key}"))
-        spark.createDataFrame([(key,)], "batch long").write.mode("append").json(f"{target}/_progress")
+        (spark.createDataFrame([(key, unit)], "batch long, unit string")
+         .write.mode("append").json(f"{target}/_progress"))
         written += 1
     return written
 

@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from reelscope.operators import versions as ver
@@ -35,7 +36,9 @@ def test_resumable_import_after_stops_and_a_broken_batch(spark, data_root, tmp_d
      .write.mode("overwrite").partitionBy("kind", "platform")
      .parquet(f"{target}/batches/batch={broken}"))
     assert resumable.run_import(docs, target, "week", max_batches=1) == 1
-    loading.resume_json_import(spark, d, target=target)
+    with pytest.raises(ValueError):
+        resumable.run_import(docs, target, "day")
+    loading.resume_json_import(spark, d, target=target, unit="week")
     assert _rows(resumable.read_titles(spark, target)) == expected
     assert resumable.run_import(docs, target, "week") == 0
     bad = resumable.read_quarantine(spark, target)
