@@ -128,16 +128,40 @@ def utc_day(ts: str) -> F.Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(F.col(ts)) / F.lit(86_400_000_000)).cast("int"))
 
 
-def snapshot_changes(rows: DataFrame) -> DataFrame:
+def snapshot_changes(rows: DataFrame, partitions: int | None = None) -> DataFrame:
     """Per platform and load day: rows that are new, unchanged re-imports or changed versions.
 
     Each row is compared with the previous row of its key in
-    (loaded_at, record_id) order.
+    (loaded_at, record_id) order.  A window partitioned by the key would put
+    a key holding a large share of the rows into one task, so the rows are
+    range-partitioned on the full order (key, loaded_at, record_id) instead:
+    a hot key is spread over several partitions.  Within a partition the
+    previous row comes from a window over the partition; the first row of a
+    partition takes the last row of the nearest non-empty earlier partition,
+    found in a table with one row per partition.
     """
-    w = Window.partitionBy(*KEY).orderBy("loaded_at", "record_id")
-    version = F.struct(*VERSION_FIELDS)
-    prev = F.lag(version).over(w)
-    first = F.row_number().over(w) == 1
-    status = (F.when(first, "new").when(version.eqNullSafe(prev), "same").otherwise("changed"))
-    return (rows.select("platform", utc_day("loaded_at").alias("load_day"), status.alias("status"))
+    spark = rows.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = [F.col(c).asc_nulls_first() for c in KEY + ["loaded_at", "record_id"]]
+    item = F.struct(F.struct(*KEY).alias("key"), F.struct(*VERSION_FIELDS).alias("version"))
+    ranged = (rows.select(*KEY, "loaded_at", "record_id", *VERSION_FIELDS)
+              .repartitionByRange(n, *order)
+              .withColumn("part", F.spark_partition_id())
+              .select("part", "platform", "loaded_at", "record_id", item.alias("item")))
+    w = Window.partitionBy("part").orderBy(F.col("item.key"), F.col("loaded_at"), F.col("record_id"))
+    within = ranged.select("part", "platform", "loaded_at", "record_id", "item",
+                           F.lag("item").over(w).alias("prev"),
+                           (F.row_number().over(w) == 1).alias("first"))
+    lasts = (ranged.groupBy("part")
+             .agg(F.max_by("item", F.struct(F.col("item.key"), F.col("loaded_at"), F.col("record_id")))
+                  .alias("last")))
+    carried = lasts.select("part", F.lag("last").over(Window.orderBy("part")).alias("carried"))
+    resolved = (within.join(carried, "part", "left")
+                .select("platform", "loaded_at", "item",
+                        F.when(F.col("first"), F.col("carried")).otherwise(F.col("prev")).alias("before")))
+    same_key = F.col("before").isNotNull() & (F.col("before.key") == F.col("item.key"))
+    status = (F.when(~same_key, "new")
+              .when(F.col("item.version").eqNullSafe(F.col("before.version")), "same")
+              .otherwise("changed"))
+    return (resolved.select("platform", utc_day("loaded_at").alias("load_day"), status.alias("status"))
             .groupBy("platform", "load_day", "status").agg(F.count(F.lit(1)).alias("n")))

@@ -256,3 +256,44 @@ def test_issue_report_agrees_with_its_parts(spark, data_root):
     for r in issues.director_histogram(spark, d).collect():
         assert rows[(r.platform, "director_histogram", str(r.bin))][0] == r.n_groups
     assert not [k for k in rows if k[1] == "genre_mix" and k[0] not in ("aurora", "borealis")]
+
+
+def _snapshot_brute_force(specs):
+    from collections import Counter
+    rows = sorted(specs, key=lambda r: (r["platform"], r["show_id"], r["loaded_at"], r["record_id"]))
+    out = Counter()
+    prev = None
+    for r in rows:
+        key = (r["platform"], r["show_id"])
+        if prev is None or prev[0] != key:
+            status = "new"
+        else:
+            status = "same" if prev[1] == r["description"] else "changed"
+        out[(r["platform"], r["loaded_at"].date(), status)] += 1
+        prev = (key, r["description"])
+    return out
+
+
+@pytest.mark.parametrize("partitions", [1, 3, 7, 40])
+def test_snapshot_changes_split_a_hot_key(spark, tmp_dir, partitions):
+    from reelscope.operators import versions as ver
+    base = dt.datetime(2026, 3, 1)
+    specs = []
+    # A hot key stored 300 times with a few edits, plus small keys around it.
+    for i in range(300):
+        specs.append({"show_id": "s500", "description": f"v{i // 40}",
+                      "loaded_at": base + dt.timedelta(hours=i)})
+    for k in range(30):
+        for j in range(k % 4 + 1):
+            specs.append({"show_id": f"s{k:03d}", "description": None if j == 1 else f"d{j % 2}",
+                          "loaded_at": base + dt.timedelta(days=j)})
+    for i, s in enumerate(specs, start=1):
+        s["record_id"] = i
+        s["title"] = "Same title"
+        s["platform"] = "aurora" if i % 5 else "borealis"
+        if s["show_id"] == "s500":
+            s["platform"] = "aurora"
+    d = write_titles(spark, tmp_dir, specs)
+    got = {(r.platform, r.load_day, r.status): r.n for r in
+           ver.snapshot_changes(spark.read.parquet(f"{d}/catalog_titles.parquet"), partitions).collect()}
+    assert got == dict(_snapshot_brute_force(specs))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from reelscope.plans import genres, loading, people, quality, streams, topics, versions
 from reelscope.plans import basics, issues
 from tests.compare import assert_same_rows, duckdb_rows
 
@@ -64,7 +65,6 @@ def test_job_matches_sql(spark, data_root, name, job, sql, scale):
     got = job(spark, data_dir).collect()
     assert_same_rows([tuple(r) for r in got], duckdb_rows(data_dir, sql))
 
-from reelscope.plans import genres
 
 CASES_GENRES = [
     ("genre_title_count", genres.genre_title_count_job, genres.GENRE_TITLE_COUNT_SQL),
@@ -87,7 +87,6 @@ def test_genre_job_matches_sql(spark, data_root, name, job, sql, scale):
     got = job(spark, data_dir).collect()
     assert_same_rows([tuple(r) for r in got], duckdb_rows(data_dir, sql))
 
-from reelscope.plans import quality
 
 CASES_QUALITY = [
     ("field_completeness", quality.field_completeness_job, quality.FIELD_COMPLETENESS_SQL),
@@ -109,7 +108,6 @@ def test_quality_job_matches_sql(spark, data_root, name, job, sql, scale):
     got = job(spark, data_dir).collect()
     assert_same_rows([tuple(r) for r in got], duckdb_rows(data_dir, sql))
 
-from reelscope.plans import versions
 
 CASES_VERSIONS = [
     ("catalogue_current_state", versions.catalogue_current_state,
@@ -127,7 +125,6 @@ def test_version_job_matches_sql(spark, data_root, name, job, sql, scale):
     got = job(spark, data_dir).collect()
     assert_same_rows([tuple(r) for r in got], duckdb_rows(data_dir, sql))
 
-from reelscope.plans import people
 
 CASES_PEOPLE = [
     ("top_cast_members", people.top_cast_members, people.TOP_CAST_MEMBERS_SQL),
@@ -148,7 +145,6 @@ def test_people_job_matches_sql(spark, data_root, name, job, sql, scale):
     got = job(spark, data_dir).collect()
     assert_same_rows([tuple(r) for r in got], duckdb_rows(data_dir, sql))
 
-from reelscope.plans import topics
 
 CASES_TOPICS = [
     ("keyword_coverage_all_topics", topics.keyword_coverage_all_topics,
@@ -168,7 +164,6 @@ def test_topic_job_matches_sql(spark, data_root, name, job, sql, scale):
     got = job(spark, data_dir).collect()
     assert_same_rows([tuple(r) for r in got], duckdb_rows(data_dir, sql))
 
-from reelscope.plans import loading
 
 CASES_LOADING = [
     ("import_json_catalogue", loading.import_json_catalogue, loading.IMPORT_JSON_CATALOGUE_SQL),
@@ -187,7 +182,6 @@ def test_loading_job_matches_sql(spark, data_root, name, job, sql, scale):
     got = job(spark, data_dir).collect()
     assert_same_rows([tuple(r) for r in got], duckdb_rows(data_dir, sql))
 
-from reelscope.plans import streams
 
 CASES_STREAMS = [
     ("streaming_json_ingest", streams.streaming_json_ingest, loading.IMPORT_JSON_CATALOGUE_SQL),
