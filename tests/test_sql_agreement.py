@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from reelscope.plans import genres, loading, people, quality, streams, topics, versions
-from reelscope.plans import basics, issues
+from reelscope.plans import (basics, genres, issues, loading, people, quality, streams, topics,
+                             versions)
 from tests.compare import assert_same_rows, duckdb_rows
 
 CASES = [
@@ -55,18 +55,6 @@ CASES = [
     ("director_histogram", issues.director_histogram, issues.DIRECTOR_HISTOGRAM_SQL),
     ("top_countries", issues.top_countries, issues.TOP_COUNTRIES_SQL),
     ("top_directors", issues.top_directors, issues.TOP_DIRECTORS_SQL),
-]
-
-
-@pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_job_matches_sql(spark, data_root, name, job, sql, scale):
-    data_dir = f"{data_root}/{scale}"
-    got = job(spark, data_dir).collect()
-    assert_same_rows([tuple(r) for r in got], duckdb_rows(data_dir, sql))
-
-
-CASES_GENRES = [
     ("genre_title_count", genres.genre_title_count_job, genres.GENRE_TITLE_COUNT_SQL),
     ("genre_by_year_added", genres.genre_by_year_added_job, genres.GENRE_BY_YEAR_ADDED_SQL),
     ("genre_by_release_year", genres.genre_by_release_year_job, genres.GENRE_BY_RELEASE_YEAR_SQL),
@@ -77,18 +65,6 @@ CASES_GENRES = [
     ("documentary_share_by_year_added", genres.documentary_share_by_year_added,
      genres.DOCUMENTARY_SHARE_BY_YEAR_ADDED_SQL),
     ("genre_terms_tfidf", genres.genre_terms_tfidf, genres.GENRE_TERMS_TFIDF_SQL),
-]
-
-
-@pytest.mark.parametrize("name,job,sql", CASES_GENRES, ids=[c[0] for c in CASES_GENRES])
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_genre_job_matches_sql(spark, data_root, name, job, sql, scale):
-    data_dir = f"{data_root}/{scale}"
-    got = job(spark, data_dir).collect()
-    assert_same_rows([tuple(r) for r in got], duckdb_rows(data_dir, sql))
-
-
-CASES_QUALITY = [
     ("field_completeness", quality.field_completeness_job, quality.FIELD_COMPLETENESS_SQL),
     ("invalid_value_report", quality.invalid_value_report, quality.INVALID_VALUE_REPORT_SQL),
     ("duration_summary_by_type", quality.duration_summary_by_type,
@@ -98,35 +74,11 @@ CASES_QUALITY = [
      quality.ADDITION_LAG_DISTRIBUTION_SQL),
     ("monthly_additions_running_total", quality.monthly_additions_running_total,
      quality.MONTHLY_ADDITIONS_RUNNING_TOTAL_SQL),
-]
-
-
-@pytest.mark.parametrize("name,job,sql", CASES_QUALITY, ids=[c[0] for c in CASES_QUALITY])
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_quality_job_matches_sql(spark, data_root, name, job, sql, scale):
-    data_dir = f"{data_root}/{scale}"
-    got = job(spark, data_dir).collect()
-    assert_same_rows([tuple(r) for r in got], duckdb_rows(data_dir, sql))
-
-
-CASES_VERSIONS = [
     ("catalogue_current_state", versions.catalogue_current_state,
      versions.CATALOGUE_CURRENT_STATE_SQL),
     ("repeated_show_records", versions.repeated_show_records, versions.REPEATED_SHOW_RECORDS_SQL),
     ("snapshot_change_summary", versions.snapshot_change_summary,
      versions.SNAPSHOT_CHANGE_SUMMARY_SQL),
-]
-
-
-@pytest.mark.parametrize("name,job,sql", CASES_VERSIONS, ids=[c[0] for c in CASES_VERSIONS])
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_version_job_matches_sql(spark, data_root, name, job, sql, scale):
-    data_dir = f"{data_root}/{scale}"
-    got = job(spark, data_dir).collect()
-    assert_same_rows([tuple(r) for r in got], duckdb_rows(data_dir, sql))
-
-
-CASES_PEOPLE = [
     ("top_cast_members", people.top_cast_members, people.TOP_CAST_MEMBERS_SQL),
     ("top_directors_per_country", people.top_directors_per_country,
      people.TOP_DIRECTORS_PER_COUNTRY_SQL),
@@ -135,18 +87,6 @@ CASES_PEOPLE = [
     ("director_country_reach", people.director_country_reach, people.DIRECTOR_COUNTRY_REACH_SQL),
     ("country_concentration_index", people.country_concentration_index,
      people.COUNTRY_CONCENTRATION_INDEX_SQL),
-]
-
-
-@pytest.mark.parametrize("name,job,sql", CASES_PEOPLE, ids=[c[0] for c in CASES_PEOPLE])
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_people_job_matches_sql(spark, data_root, name, job, sql, scale):
-    data_dir = f"{data_root}/{scale}"
-    got = job(spark, data_dir).collect()
-    assert_same_rows([tuple(r) for r in got], duckdb_rows(data_dir, sql))
-
-
-CASES_TOPICS = [
     ("keyword_coverage_all_topics", topics.keyword_coverage_all_topics,
      topics.KEYWORD_COVERAGE_ALL_TOPICS_SQL),
     ("topic_coverage_by_year_added", topics.topic_coverage_by_year_added,
@@ -154,36 +94,12 @@ CASES_TOPICS = [
     ("topic_coverage_by_country", topics.topic_coverage_by_country,
      topics.TOPIC_COVERAGE_BY_COUNTRY_SQL),
     ("topic_cooccurrence", topics.topic_cooccurrence, topics.TOPIC_COOCCURRENCE_SQL),
-]
-
-
-@pytest.mark.parametrize("name,job,sql", CASES_TOPICS, ids=[c[0] for c in CASES_TOPICS])
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_topic_job_matches_sql(spark, data_root, name, job, sql, scale):
-    data_dir = f"{data_root}/{scale}"
-    got = job(spark, data_dir).collect()
-    assert_same_rows([tuple(r) for r in got], duckdb_rows(data_dir, sql))
-
-
-CASES_LOADING = [
     ("import_json_catalogue", loading.import_json_catalogue, loading.IMPORT_JSON_CATALOGUE_SQL),
     ("import_delimited_catalogue", loading.import_delimited_catalogue,
      loading.IMPORT_DELIMITED_CATALOGUE_SQL),
     ("resume_json_import", loading.resume_json_import, loading.IMPORT_JSON_CATALOGUE_SQL),
     ("director_credit_materialize", loading.director_credit_materialize,
      loading.DIRECTOR_CREDIT_MATERIALIZE_SQL),
-]
-
-
-@pytest.mark.parametrize("name,job,sql", CASES_LOADING, ids=[c[0] for c in CASES_LOADING])
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_loading_job_matches_sql(spark, data_root, name, job, sql, scale):
-    data_dir = f"{data_root}/{scale}"
-    got = job(spark, data_dir).collect()
-    assert_same_rows([tuple(r) for r in got], duckdb_rows(data_dir, sql))
-
-
-CASES_STREAMS = [
     ("streaming_json_ingest", streams.streaming_json_ingest, loading.IMPORT_JSON_CATALOGUE_SQL),
     ("streaming_titles_per_country", streams.streaming_titles_per_country,
      streams.STREAMING_TITLES_PER_COUNTRY_SQL),
@@ -192,9 +108,9 @@ CASES_STREAMS = [
 ]
 
 
-@pytest.mark.parametrize("name,job,sql", CASES_STREAMS, ids=[c[0] for c in CASES_STREAMS])
+@pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_stream_job_matches_sql(spark, data_root, name, job, sql, scale):
+def test_job_matches_sql(spark, data_root, name, job, sql, scale):
     data_dir = f"{data_root}/{scale}"
     got = job(spark, data_dir).collect()
     assert_same_rows([tuple(r) for r in got], duckdb_rows(data_dir, sql))
