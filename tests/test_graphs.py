@@ -111,3 +111,11 @@ def test_pagerank_local_and_distributed_paths_agree(spark, data_root, limit):
     got = {r.node: r.score for r in graph.pagerank(nodes, edges, local_limit=limit).collect()}
     for k, v in expected.items():
         assert abs(got[k] - v) <= 1e-6 * v
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_components_match_sql(spark, data_root, scale):
+    from tests.compare import assert_same_rows, duckdb_rows
+    d = f"{data_root}/{scale}"
+    got = graphs.co_director_components(spark, d).collect()
+    assert_same_rows([tuple(r) for r in got], duckdb_rows(d, graphs.CO_DIRECTOR_COMPONENTS_SQL))
