@@ -115,9 +115,13 @@ def share_of_total(freq: DataFrame, by: Sequence[str] = BY, name: str = "pct") -
 
 
 def sum_by(df: DataFrame, key: Column, value: Column, key_name: str = "key",
-           value_name: str = "value") -> DataFrame:
-    """User-defined map and reduce: emit (key, value) per row and sum per key."""
-    return df.groupBy(key.alias(key_name)).agg(F.sum(value).alias(value_name))
+           value_name: str = "value", by: Sequence[str] = ()) -> DataFrame:
+    """User-defined map and reduce: emit (key, value) per row and sum per key.
+
+    The map step is any ``Column`` expression for the key and the value, the
+    reduce step is a sum, which Spark runs partially before the shuffle.
+    """
+    return df.groupBy(*by, key.alias(key_name)).agg(F.sum(value).alias(value_name))
 
 
 def measure_summary(df: DataFrame, value: str, keys: Sequence[str], sample_id: str) -> DataFrame:

@@ -357,6 +357,20 @@ FROM d GROUP BY run_label, platform
 """
 
 
+def map_reduce_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Titles per whole director credit as a user map/reduce: key = director, value = 1, summed.
+
+    Credits are not split; a missing director is one group with key null.
+    """
+    t = catalog.titles(spark, data_dir)
+    return agg.sum_by(t, F.col("director"), F.lit(1).cast("long"), "director", "n", by=["platform"])
+
+
+MAP_REDUCE_SUM_SQL = """
+SELECT platform, director, CAST(sum(1) AS BIGINT) AS n FROM catalog_titles GROUP BY platform, director
+"""
+
+
 # -- orderings --------------------------------------------------------------
 
 def sort_by_count(spark: SparkSession, data_dir: str) -> DataFrame:

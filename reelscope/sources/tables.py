@@ -9,6 +9,7 @@ for, because a second import would otherwise double every title.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -48,3 +49,14 @@ def materialize(df: DataFrame, path: str, partition_by: str | None = None) -> Da
 def append_table(df: DataFrame, path: str, partition_by: str | None = "platform") -> None:
     """Append rows to a table without deduplication (insert semantics)."""
     write_titles(df, path, append=True, partition_by=partition_by)
+
+
+def scan_titles(spark: SparkSession, path: str, schema: T.StructType,
+                platform: str | None = None) -> DataFrame:
+    """Open a stored, platform-partitioned titles table, optionally one platform only.
+
+    The platform filter is a partition filter: only that platform's folders
+    are listed and read.
+    """
+    df = spark.read.schema(schema).parquet(path)
+    return df.where(F.col("platform") == platform) if platform is not None else df

@@ -297,3 +297,34 @@ def test_snapshot_changes_split_a_hot_key(spark, tmp_dir, partitions):
     got = {(r.platform, r.load_day, r.status): r.n for r in
            ver.snapshot_changes(spark.read.parquet(f"{d}/catalog_titles.parquet"), partitions).collect()}
     assert got == dict(_snapshot_brute_force(specs))
+
+
+def test_json_files_array_or_single_object(spark, tmp_dir):
+    import json
+    import os
+
+    from reelscope.sources.json_files import read_json_files
+    # Made-up catalogue files: a pretty-printed array of five titles and a
+    # file holding one title object.
+    os.makedirs(f"{tmp_dir}/many")
+    with open(f"{tmp_dir}/many/titles.json", "w") as fh:
+        json.dump([{"show_id": f"s{i}", "cast": "X", "release_year": 2000 + i} for i in range(5)],
+                  fh, indent=2)
+    os.makedirs(f"{tmp_dir}/one")
+    with open(f"{tmp_dir}/one/title.json", "w") as fh:
+        json.dump({"show_id": "solo", "country": "", "release_year": " 1999"}, fh, indent=2)
+    many = read_json_files(spark, f"{tmp_dir}/many", platform="aurora").collect()
+    assert sorted(r.show_id for r in many) == [f"s{i}" for i in range(5)]
+    assert {r.cast_members for r in many} == {"X"} and {r.platform for r in many} == {"aurora"}
+    one = read_json_files(spark, f"{tmp_dir}/one").collect()
+    assert len(one) == 1 and one[0].country == "" and one[0].release_year == 1999
+
+
+def test_platform_scan_of_a_stored_table(spark, data_root):
+    from reelscope.sources import delimited, tables
+    d = f"{data_root}/sf0.001"
+    stored = loading.import_delimited_catalogue(spark, d)
+    path = stored.inputFiles()[0].split("/platform=")[0]
+    one = tables.scan_titles(spark, path, delimited.IMPORTED_SCHEMA, "aurora")
+    assert one.count() == stored.where("platform = 'aurora'").count()
+    assert "PartitionFilters: [isnotnull(platform" in one._jdf.queryExecution().executedPlan().toString()

@@ -41,6 +41,7 @@ CASES = [
     ("unnest_list", basics.unnest_list, basics.UNNEST_LIST_SQL),
     ("date_year_token", basics.date_year_token, basics.DATE_YEAR_TOKEN_SQL),
     ("cast_year", basics.cast_year, basics.CAST_YEAR_SQL),
+    ("map_reduce_sum", basics.map_reduce_sum, basics.MAP_REDUCE_SUM_SQL),
     ("type_mix", issues.type_mix_job, issues.TYPE_MIX_SQL),
     ("genre_mix_aurora", issues.genre_mix_aurora, issues.GENRE_MIX_AURORA_SQL),
     ("genre_mix_borealis", issues.genre_mix_borealis, issues.GENRE_MIX_BOREALIS_SQL),
