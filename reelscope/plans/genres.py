@@ -229,7 +229,19 @@ def _long(df: DataFrame, section: str, genre, key, n: str = "n") -> DataFrame:
                      F.col(n).cast("long").alias("n"))
 
 
-def genre_trend_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def _with_every_preset(counts: DataFrame, genre_presets: Sequence[Preset]) -> DataFrame:
+    """Counts per preset with a zero row for every preset that matched nothing."""
+    spark = counts.sparkSession
+    listed = spark.createDataFrame([(i, p, g, genre_stem(g)) for i, (p, g) in enumerate(genre_presets)],
+                                   "preset int, platform string, genre string, stem string")
+    found = counts.select(F.col("preset").cast("int").alias("preset"), "n")
+    return (listed.join(found, "preset", "left")
+            .select("platform", "genre", "stem", F.coalesce(F.col("n"), F.lit(0)).alias("n")))
+
+
+def genre_trend_report(spark: SparkSession, data_dir: str,
+                       genre_presets: Sequence[Preset] = presets.GENRE_PRESETS,
+                       prolific_genre: str = presets.DEFAULT_GENRE, k: int = 2) -> DataFrame:
     """The genre-trend job over the delimited exports, in one long table.
 
     Lines are read as the line splitter sees them (every non-blank line,
@@ -239,23 +251,57 @@ def genre_trend_report(spark: SparkSession, data_dir: str) -> DataFrame:
     * ``lines``: non-blank lines per platform (load check);
     * ``genre_titles``: rows matching each genre preset;
     * ``by_year_added`` / ``by_release_year``: preset rows per year (key);
-    * ``prolific_directors``: whole credits with two or more documentary rows;
+    * ``prolific_directors``: whole credits with ``k`` or more rows of the
+      prolific genre's stem;
     * ``distinct_credits`` / ``prolific_credit_count``: director totals.
+
+    All sections come from one scan and one aggregate with grouping sets:
+    every line is paired with the presets it matches plus an "all lines"
+    entry, and the grouping sets (platform, preset), (platform, preset, year
+    added), (platform, preset, production year) and (platform, preset,
+    director) are counted together; the sections are then read off the
+    small aggregated table, which is checkpointed once.
     """
     rows = delimited.scan_lines(catalog.lines(spark, data_dir))
-    rows = rows.withColumn("release_year", digits_to_int("release_year"))
-    prolific = prolific_credit_counts(rows)
+    preds = [_preset_predicate(p, g) for p, g in genre_presets]
+    ids = F.array_compact(F.array(*[F.when(c, F.lit(i)) for i, c in enumerate(preds)]))
+    entries = rows.select(
+        "platform", "director", year_token("date_added").alias("year_added"),
+        digits_to_int("release_year").alias("release_year"),
+        F.explode(F.concat(F.array(F.lit(-1)), ids)).alias("preset"))
+    sets = [["platform", "preset"], ["platform", "preset", "year_added"],
+            ["platform", "preset", "release_year"], ["platform", "preset", "director"]]
+    counts = (entries.groupingSets(sets, "platform", "preset", "year_added", "release_year",
+                                   "director")
+              .agg(F.count(F.lit(1)).alias("n"), F.grouping_id().alias("gid")))
+    # grouping_id bits (year_added, release_year, director); 1 marks a column
+    # that is not part of the set.
+    only_preset, by_added, by_release, by_director = 7, 3, 5, 6
+    genre_of = F.get(F.array(*[F.lit(g) for _, g in genre_presets]), F.col("preset"))
+    stem_of = F.get(F.array(*[F.lit(genre_stem(g)) for _, g in genre_presets]), F.col("preset"))
+    # The aggregated table is small and feeds seven sections; checkpointing it
+    # computes the scan and the aggregate once and cuts the lineage.
+    counts = counts.withColumn("genre", genre_of).withColumn("stem", stem_of).checkpoint()
+    preset_rows = F.col("preset") >= 0
+    prolific_presets = [i for i, (_, g) in enumerate(genre_presets)
+                        if genre_stem(g) == genre_stem(prolific_genre)]
+    credits = counts.where((F.col("gid") == by_director))
+    prolific = credits.where(F.col("preset").isin(prolific_presets) & (F.col("n") >= k))
     parts = [
-        _long(agg.count_rows(rows), "lines", None, None),
-        _long(genre_title_count(rows), "genre_titles", "genre", "stem"),
-        _long(genre_by_year_added(rows), "by_year_added", "genre", "year_added"),
-        _long(genre_by_release_year(rows), "by_release_year", "genre", "release_year"),
-        _long(prolific.withColumn("genre", F.lit(presets.DEFAULT_GENRE)), "prolific_directors",
+        _long(counts.where((F.col("gid") == only_preset) & (F.col("preset") == -1)), "lines",
+              None, None),
+        _long(_with_every_preset(counts.where((F.col("gid") == only_preset) & preset_rows),
+                                 genre_presets), "genre_titles", "genre", "stem"),
+        _long(counts.where((F.col("gid") == by_added) & preset_rows), "by_year_added",
+              "genre", "year_added"),
+        _long(counts.where((F.col("gid") == by_release) & preset_rows), "by_release_year",
+              "genre", "release_year"),
+        _long(prolific.withColumn("genre", F.lit(prolific_genre)), "prolific_directors",
               "genre", "director"),
-        _long(agg.count_distinct_values(rows, "director", name="n"), "distinct_credits", None, None),
-        _long(agg.count_groups_at_least(genre_credit_counts(rows, presets.DEFAULT_GENRE), 2, name="n")
-              .withColumn("genre", F.lit(presets.DEFAULT_GENRE)), "prolific_credit_count",
-              "genre", None),
+        _long(credits.where(F.col("preset") == -1).groupBy("platform")
+              .agg(F.count(F.lit(1)).alias("n")), "distinct_credits", None, None),
+        _long(prolific.groupBy("platform").agg(F.count(F.lit(1)).alias("n"))
+              .withColumn("genre", F.lit(prolific_genre)), "prolific_credit_count", "genre", None),
     ]
     out = parts[0]
     for p in parts[1:]:

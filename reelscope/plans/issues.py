@@ -268,14 +268,16 @@ def platform_issue_report(spark: SparkSession, data_dir: str) -> DataFrame:
     top_countries / top_directors (value is the rank) and
     country_histogram / director_histogram (label is the bin, value its
     start).  The scalar sections share one aggregate; each frequency table
-    (countries, directors) is one aggregate whose shuffle output is reused by
+    (countries, directors) is computed once and checkpointed, then read by
     its statistics, ranking and histogram.
     """
     t = catalog.titles(spark, data_dir)
     parts = [_scalar_sections(t)]
     for name, plural, key, bins in (("country", "countries", "country", 200),
                                     ("director", "directors", "director", 20)):
-        freq = agg.count_pieces(t, key)
+        # A frequency table has one row per key; checkpointing it lets the
+        # statistics, ranking and histogram read it without a new scan.
+        freq = agg.count_pieces(t, key).checkpoint()
         stats = dist.frequency_stats(freq).selectExpr(
             "platform", "stack(3, 'singletons', CAST(singletons AS DOUBLE), 'median_n', median_n, "
             "'mean_n', mean_n) AS (label, value)")

@@ -328,3 +328,30 @@ def test_platform_scan_of_a_stored_table(spark, data_root):
     one = tables.scan_titles(spark, path, delimited.IMPORTED_SCHEMA, "aurora")
     assert one.count() == stored.where("platform = 'aurora'").count()
     assert "PartitionFilters: [isnotnull(platform" in one._jdf.queryExecution().executedPlan().toString()
+
+
+def test_genre_trend_report_agrees_with_its_parts(spark, data_root):
+    from reelscope.sources import catalog, delimited
+    d = f"{data_root}/sf0.01"
+    rows = delimited.scan_lines(catalog.lines(spark, d)).withColumn(
+        "release_year", digits_to_int("release_year"))
+    report = {(r.platform, r.section, r.genre, r.key): r.n
+              for r in genres.genre_trend_report(spark, d).collect()}
+    expected = {}
+    for r in genres.genre_title_count(rows).collect():
+        expected[(r.platform, "genre_titles", r.genre, r.stem)] = r.n
+    for r in genres.genre_by_year_added(rows).collect():
+        expected[(r.platform, "by_year_added", r.genre, r.year_added)] = r.n
+    for r in genres.genre_by_release_year(rows).collect():
+        key = None if r.release_year is None else str(r.release_year)
+        expected[(r.platform, "by_release_year", r.genre, key)] = r.n
+    for r in basics.prolific_credit_counts(rows).collect():
+        expected[(r.platform, "prolific_directors", "Documentaries", r.director)] = r.n
+    for r in rows.groupBy("platform").count().collect():
+        expected[(r.platform, "lines", None, None)] = r["count"]
+    for r in rows.select("platform", "director").distinct().groupBy("platform").count().collect():
+        expected[(r.platform, "distinct_credits", None, None)] = r["count"]
+    prolific = basics.prolific_credit_counts(rows)
+    for r in prolific.groupBy("platform").count().collect():
+        expected[(r.platform, "prolific_credit_count", "Documentaries", None)] = r["count"]
+    assert report == expected
