@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelscope.functions.text import pieces
+from reelscope.session import reliable_checkpoint
 
 
 def pairs_of(items: Column) -> Column:
@@ -65,7 +66,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
                    .select("node", F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label")))
                            .alias("label")))
             if checkpoint_every and (i + 1) % checkpoint_every == 0:
-                nxt = nxt.checkpoint()
+                nxt = reliable_checkpoint(nxt)
             before = labels.select("node", F.col("label").alias("before"))
             changed = (nxt.join(before, "node")
                        .where(F.col("label") != F.col("before")).limit(1).count())
@@ -94,7 +95,7 @@ def _power_iteration(weighted: DataFrame, x: DataFrame, damping: float, tol: flo
                 .agg((F.lit(1.0) + F.lit(damping) * F.sum(F.col("x") * F.col("w"))).alias("x"),
                      F.max(F.when(F.col("own"), F.col("x"))).alias("old")))
         if (i + 1) % checkpoint_every == 0:
-            step = step.checkpoint()
+            step = reliable_checkpoint(step)
             delta = step.agg(F.max(F.abs(F.col("x") - F.col("old")) / F.col("x"))).first()[0]
             x = step.select("node", "x")
             if delta is None or delta < tol:
@@ -179,12 +180,12 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
                 # its current value, so one join per round yields the new and
                 # the old value.
                 start = degree.select(F.col("src").alias("node"), F.lit(1.0).alias("x"))
-                x_big = _power_iteration(weighted, start, damping, tol, max_rounds,
-                                         checkpoint_every).checkpoint()
+                x_big = reliable_checkpoint(_power_iteration(weighted, start, damping, tol,
+                                                             max_rounds, checkpoint_every))
         finally:
             weighted.unpersist()
         isolated = comps.where(F.col("size") == 1).select("node", F.lit(1.0).alias("x"))
-        everything = x_small.unionByName(x_big).unionByName(isolated).checkpoint()
+        everything = reliable_checkpoint(x_small.unionByName(x_big).unionByName(isolated))
         total = everything.agg(F.sum("x")).first()[0]
         return everything.select("node", (F.col("x") / F.lit(total)).alias("score"))
     finally:

@@ -21,6 +21,7 @@ from reelscope.operators import aggregates as agg
 from reelscope.operators import filters as flt
 from reelscope.operators import ranking as rk
 from reelscope.plans.basics import genre_credit_counts, prolific_credit_counts
+from reelscope.session import reliable_checkpoint
 from reelscope.sources import catalog, delimited
 
 Preset = tuple[str, str]
@@ -281,7 +282,7 @@ def genre_trend_report(spark: SparkSession, data_dir: str,
     stem_of = F.get(F.array(*[F.lit(genre_stem(g)) for _, g in genre_presets]), F.col("preset"))
     # The aggregated table is small and feeds seven sections; checkpointing it
     # computes the scan and the aggregate once and cuts the lineage.
-    counts = counts.withColumn("genre", genre_of).withColumn("stem", stem_of).checkpoint()
+    counts = reliable_checkpoint(counts.withColumn("genre", genre_of).withColumn("stem", stem_of))
     preset_rows = F.col("preset") >= 0
     prolific_presets = [i for i, (_, g) in enumerate(genre_presets)
                         if genre_stem(g) == genre_stem(prolific_genre)]

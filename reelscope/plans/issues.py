@@ -17,6 +17,7 @@ from reelscope.operators import aggregates as agg
 from reelscope.operators import distribution as dist
 from reelscope.operators import ranking as rk
 from reelscope.plans.basics import COUNTRY_COUNTS_CTE, genre_mix, genre_mix_sql, histogram_sql
+from reelscope.session import reliable_checkpoint
 from reelscope.sources import catalog
 
 DIRECTOR_COUNTS_CTE = """
@@ -277,7 +278,7 @@ def platform_issue_report(spark: SparkSession, data_dir: str) -> DataFrame:
                                     ("director", "directors", "director", 20)):
         # A frequency table has one row per key; checkpointing it lets the
         # statistics, ranking and histogram read it without a new scan.
-        freq = agg.count_pieces(t, key).checkpoint()
+        freq = reliable_checkpoint(agg.count_pieces(t, key))
         stats = dist.frequency_stats(freq).selectExpr(
             "platform", "stack(3, 'singletons', CAST(singletons AS DOUBLE), 'median_n', median_n, "
             "'mean_n', mean_n) AS (label, value)")

@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "reelscope",
@@ -57,6 +57,19 @@ def work_root(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
 
 
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """``df.checkpoint()`` into the shared work folder, setting it up if needed.
+
+    A reliable checkpoint writes the rows to ``spark.checkpoint.dir`` and cuts
+    the lineage, so a lost executor does not force recomputation from the
+    source (a local checkpoint would be lost with the executor).
+    """
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(f"{work_root(spark)}/reelscope/checkpoints")
+    return df.checkpoint()
+
+
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder path under the work root for one run of a job."""
     return f"{work_root(spark)}/reelscope/{purpose}/{uuid.uuid4().hex}"
