@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelscope import presets
-from reelscope.functions.text import digits_to_int, genre_stem, word_list, year_token
+from reelscope.functions.text import digits_to_int, genre_stem, split_literal, word_list, year_token
 from reelscope.operators import aggregates as agg
 from reelscope.operators import filters as flt
 from reelscope.operators import ranking as rk
@@ -223,6 +223,43 @@ SELECT platform, genre, rank, word, score FROM (
 """
 
 
+_KEEP = "\u0001"
+
+
+def genre_label_list(column: str = "listed_in") -> Column:
+    """The distinct genre labels of a title: ``listed_in`` split on ", ", except
+    that labels which contain ", " themselves stay whole; empty pieces dropped."""
+    protected = F.col(column)
+    for label in presets.COMMA_LABELS:
+        protected = F.replace(protected, F.lit(label), F.lit(label.replace(", ", _KEEP)))
+    labels = F.transform(split_literal(protected), lambda p: F.replace(p, F.lit(_KEEP), F.lit(", ")))
+    return F.array_remove(F.array_distinct(labels), "")
+
+
+def genre_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Titles per individual genre label per platform."""
+    t = catalog.titles(spark, data_dir)
+    return (t.select("platform", F.explode(genre_label_list()).alias("genre"))
+            .groupBy("platform", "genre").agg(F.count(F.lit(1)).alias("n")))
+
+
+def _genre_label_counts_sql() -> str:
+    text = "listed_in"
+    for label in presets.COMMA_LABELS:
+        kept = label.replace(", ", "' || chr(1) || '")
+        text = f"replace({text}, '{label}', '{kept}')"
+    return f"""
+SELECT platform, genre, count(*) AS n FROM (
+  SELECT platform, unnest(list_distinct(list_transform(string_split({text}, ', '),
+                                                       lambda x: replace(x, chr(1), ', ')))) AS genre
+  FROM catalog_titles)
+WHERE genre <> '' GROUP BY ALL
+"""
+
+
+GENRE_LABEL_COUNTS_SQL = _genre_label_counts_sql()
+
+
 def _long(df: DataFrame, section: str, genre, key, n: str = "n") -> DataFrame:
     return df.select("platform", F.lit(section).alias("section"),
                      (F.col(genre) if genre else F.lit(None)).cast("string").alias("genre"),

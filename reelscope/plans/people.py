@@ -144,3 +144,29 @@ SELECT t.platform, t.n_countries,
        100.0 * (SELECT sum(r.n) FROM r WHERE r.platform = t.platform AND r.rk <= 10) / t.total AS top_ten_share
 FROM t
 """
+
+
+def director_type_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Films against series per individual director, per platform.
+
+    A title counts once per distinct director piece; types other than
+    ``Movie`` and ``TV Show`` count in neither column.
+    """
+    t = catalog.titles(spark, data_dir)
+    rows = t.select("platform", "type",
+                    F.explode(F.array_distinct(pieces("director", keep_empty=False))).alias("director"))
+    counts = rows.groupBy("platform", "director").agg(
+        F.count_if(F.col("type") == "Movie").alias("movies"),
+        F.count_if(F.col("type") == "TV Show").alias("series"))
+    return counts.withColumn("pct_series", F.try_divide(F.col("series") * F.lit(100.0),
+                                                        F.col("movies") + F.col("series")))
+
+
+DIRECTOR_TYPE_MIX_SQL = """
+SELECT platform, director, count(*) FILTER (WHERE type = 'Movie') AS movies,
+       count(*) FILTER (WHERE type = 'TV Show') AS series,
+       CASE WHEN movies + series > 0 THEN 100.0 * series / (movies + series) END AS pct_series
+FROM (SELECT platform, type, unnest(list_distinct(string_split(director, ', '))) AS director
+      FROM catalog_titles)
+WHERE director <> '' GROUP BY ALL
+"""

@@ -83,3 +83,29 @@ SELECT a.platform, a.topic_id AS topic_a, b.topic_id AS topic_b, count(*) AS n
 FROM m a JOIN m b ON a.record_id = b.record_id AND a.topic_id < b.topic_id
 GROUP BY ALL
 """
+
+
+def topic_share_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per platform, type (films, series) and topic: matching titles and their share of the type."""
+    titles, topics = _inputs(spark, data_dir)
+    typed = titles.where(F.col("type").isin("Movie", "TV Show"))
+    ids = tp.with_topic_ids(typed, topics, keep=["platform", "type"])
+    counts = (ids.select("platform", "type", F.explode("topic_ids").alias("topic_id"))
+              .groupBy("platform", "type", "topic_id").agg(F.count(F.lit(1)).alias("n")))
+    sizes = typed.groupBy("platform", "type").agg(F.count(F.lit(1)).alias("titles"))
+    grid = tp.topic_grid(sizes, topics)
+    return (grid.join(counts, ["platform", "type", "topic_id"], "left")
+            .select("platform", "type", "topic_id", "topic",
+                    F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
+                    (F.coalesce(F.col("n"), F.lit(0)) * F.lit(100.0) / F.col("titles")).alias("pct")))
+
+
+TOPIC_SHARE_BY_TYPE_SQL = MATCHES_CTE + """
+, g AS (SELECT platform, type, count(*) AS titles FROM catalog_titles
+        WHERE type IN ('Movie', 'TV Show') GROUP BY ALL)
+, c AS (SELECT g.platform, g.type, k.topic_id, k.topic, g.titles,
+              (SELECT count(*) FROM m WHERE m.platform = g.platform AND m.type = g.type
+                                        AND m.topic_id = k.topic_id) AS n
+       FROM g CROSS JOIN topic_terms k)
+SELECT platform, type, topic_id, topic, n, 100.0 * n / titles AS pct FROM c
+"""

@@ -45,3 +45,7 @@ GENRE_MIX_RULES = {
 
 DEFAULT_PERSON = "Orin Maleck"
 OTHER_LABEL = "Other"
+
+# Genre labels that themselves contain the list separator ", "; they are kept
+# whole when listed_in is split into labels.
+COMMA_LABELS = ["Arts, Entertainment, and Culture"]

@@ -42,6 +42,9 @@ CASES = [
     ("date_year_token", basics.date_year_token, basics.DATE_YEAR_TOKEN_SQL),
     ("cast_year", basics.cast_year, basics.CAST_YEAR_SQL),
     ("map_reduce_sum", basics.map_reduce_sum, basics.MAP_REDUCE_SUM_SQL),
+    ("genre_label_counts", genres.genre_label_counts, genres.GENRE_LABEL_COUNTS_SQL),
+    ("director_type_mix", people.director_type_mix, people.DIRECTOR_TYPE_MIX_SQL),
+    ("topic_share_by_type", topics.topic_share_by_type, topics.TOPIC_SHARE_BY_TYPE_SQL),
     ("type_mix", issues.type_mix_job, issues.TYPE_MIX_SQL),
     ("genre_mix_aurora", issues.genre_mix_aurora, issues.GENRE_MIX_AURORA_SQL),
     ("genre_mix_borealis", issues.genre_mix_borealis, issues.GENRE_MIX_BOREALIS_SQL),
