@@ -35,7 +35,7 @@ QUARANTINE_COLUMNS = ["doc_id", "platform", "file_name", "received_at", "reason"
 def parse_items(body: str | Column) -> Column:
     """Array of title structs, empty for ``[]``, null when the body is not valid JSON."""
     col = F.col(body) if isinstance(body, str) else body
-    return F.from_json(col, T.ArrayType(JSON_TITLE_SCHEMA))
+    return F.from_json(col, T.ArrayType(JSON_TITLE_SCHEMA), {"allowSingleQuotes": "false"})
 
 
 def with_items(docs: DataFrame, body: str = "body") -> DataFrame:

@@ -355,3 +355,11 @@ def test_genre_trend_report_agrees_with_its_parts(spark, data_root):
     for r in prolific.groupBy("platform").count().collect():
         expected[(r.platform, "prolific_credit_count", "Documentaries", None)] = r["count"]
     assert report == expected
+
+
+def test_single_quoted_json_is_not_valid(spark):
+    from reelscope.sources.json_feed import parse_items
+    # Made-up bodies: one with single quotes, one proper.
+    df = spark.createDataFrame([("{'show_id': 'x'}",), ('{"show_id": "x"}',)], "body string")
+    got = [r[0] for r in df.select(parse_items("body")).collect()]
+    assert got[0] is None and got[1][0].show_id == "x"
