@@ -29,7 +29,7 @@ MAX_INLINE_TOPICS = 256
 Topic = tuple[int, str, str, str | None]
 
 
-def load_topics(topics: DataFrame, limit: int = 1_000_000) -> list[Topic]:
+def load_topics(topics: DataFrame, limit: int = 100_000) -> list[Topic]:
     """The topic dictionary as (topic_id, topic, term_a, term_b), sorted by id.
 
     The dictionary is a small dimension table; its size is checked before it
