@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelscope import presets
-from reelscope.functions.text import digits_to_int, genre_stem, split_literal, year_token
+from reelscope.functions.text import split_literal, year_token
 from reelscope.operators import aggregates as agg
 from reelscope.operators import distribution as dist
 from reelscope.operators import filters as flt
@@ -499,6 +499,3 @@ SELECT line_id, string_split(t, ';')[8] AS year_text,
             THEN TRY_CAST(trim(string_split(t, ';')[8]) AS INTEGER) END AS release_year
 FROM l WHERE t <> ''
 """
-
-# Stem used by the genre jobs, exported for callers.
-DEFAULT_STEM = genre_stem(presets.DEFAULT_GENRE)

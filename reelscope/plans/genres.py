@@ -20,7 +20,7 @@ from reelscope.functions.text import digits_to_int, genre_stem, split_literal, w
 from reelscope.operators import aggregates as agg
 from reelscope.operators import filters as flt
 from reelscope.operators import ranking as rk
-from reelscope.plans.basics import genre_credit_counts, prolific_credit_counts
+from reelscope.plans.basics import prolific_credit_counts
 from reelscope.session import reliable_checkpoint
 from reelscope.sources import catalog, delimited
 
