@@ -10,14 +10,23 @@ import duckdb
 TABLES = ["catalog_titles", "catalog_lines", "catalog_json_docs", "timing_samples", "topic_terms"]
 
 
-def duckdb_rows(data_dir: str, sql: str) -> list[tuple]:
+def _connect(data_dir: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in TABLES:
         path = os.path.join(data_dir, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).fetchall()
+    return con
+
+
+def duckdb_rows(data_dir: str, sql: str) -> list[tuple]:
+    return _connect(data_dir).execute(sql).fetchall()
+
+
+def duckdb_schema(data_dir: str, sql: str) -> tuple[list[str], list[str]]:
+    rel = _connect(data_dir).sql(sql)
+    return list(rel.columns), [str(t) for t in rel.types]
 
 
 def _norm(v):

@@ -6,7 +6,7 @@ import pytest
 
 from reelscope.plans import (basics, genres, issues, loading, people, quality, streams, topics,
                              versions)
-from tests.compare import assert_same_rows, duckdb_rows
+from tests.compare import assert_same_rows, duckdb_rows, duckdb_schema
 
 CASES = [
     ("delimited_scan", basics.delimited_scan, basics.DELIMITED_SCAN_SQL),
@@ -118,3 +118,18 @@ def test_job_matches_sql(spark, data_root, name, job, sql, scale):
     data_dir = f"{data_root}/{scale}"
     got = job(spark, data_dir).collect()
     assert_same_rows([tuple(r) for r in got], duckdb_rows(data_dir, sql))
+
+
+SPARK_TO_DUCKDB = {"bigint": "BIGINT", "int": "INTEGER", "string": "VARCHAR", "double": "DOUBLE",
+                   "date": "DATE", "timestamp": "TIMESTAMP WITH TIME ZONE",
+                   "array<string>": "VARCHAR[]"}
+
+
+@pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
+def test_job_schema_matches_sql(spark, data_root, name, job, sql):
+    data_dir = f"{data_root}/sf0.001"
+    names, types = duckdb_schema(data_dir, sql)
+    fields = job(spark, data_dir).schema.fields
+    assert [f.name for f in fields] == names
+    assert [SPARK_TO_DUCKDB.get(f.dataType.simpleString(), f.dataType.simpleString())
+            for f in fields] == types
