@@ -44,36 +44,37 @@ def _both_ways(edges: DataFrame) -> DataFrame:
                                                                F.col("src").alias("dst")))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100,
-                         checkpoint_every: int = 1) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Label every node with the least node of its connected component.
 
     Each round a node takes the least label among itself and its neighbours
     (a min-aggregate with partial aggregation, so a node with many
     neighbours is reduced per task), then jumps to its label's label
-    (pointer jumping), which shortens long chains quickly.  Rounds stop when
-    no label changes.
+    (pointer jumping), which shortens long chains quickly; the number of
+    rounds grows with the logarithm of the longest shortest path.  Every
+    round is checkpointed (it reads the previous labels several times).
+    Rounds stop when no label changes; not converging within ``max_rounds``
+    is an error rather than a partial answer.
     """
     arcs = _both_ways(edges).persist()
     labels = nodes.select("node", F.col("node").alias("label"))
     try:
-        for i in range(max_rounds):
+        for _ in range(max_rounds):
             offers = (arcs.join(labels.withColumnRenamed("node", "src"), "src")
                       .select(F.col("dst").alias("node"), "label"))
             best = (labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label")))
             parents = best.select(F.col("node").alias("label"), F.col("label").alias("grand"))
-            nxt = (best.join(parents, "label", "left")
-                   .select("node", F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label")))
-                           .alias("label")))
-            if checkpoint_every and (i + 1) % checkpoint_every == 0:
-                nxt = reliable_checkpoint(nxt)
+            nxt = reliable_checkpoint(
+                best.join(parents, "label", "left")
+                .select("node", F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label")))
+                        .alias("label")))
             before = labels.select("node", F.col("label").alias("before"))
             changed = (nxt.join(before, "node")
                        .where(F.col("label") != F.col("before")).limit(1).count())
             labels = nxt
             if changed == 0:
-                break
-        return labels
+                return labels
+        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     finally:
         arcs.unpersist()
 
@@ -88,7 +89,11 @@ def components_with_size(nodes: DataFrame, edges: DataFrame, **kw) -> DataFrame:
 
 def _power_iteration(weighted: DataFrame, x: DataFrame, damping: float, tol: float,
                      max_rounds: int, checkpoint_every: int) -> DataFrame:
-    """Iterate ``x = 1 + d * P x`` over weighted arcs (src, dst, w, own) until stable."""
+    """Iterate ``x = 1 + d * P x`` over weighted arcs (src, dst, w, own) until stable.
+
+    The largest relative change is checked at every checkpoint; not reaching
+    ``tol`` within ``max_rounds`` is an error.
+    """
     for i in range(max_rounds):
         step = (weighted.join(x.withColumnRenamed("node", "src"), "src")
                 .groupBy(F.col("dst").alias("node"))
@@ -99,10 +104,10 @@ def _power_iteration(weighted: DataFrame, x: DataFrame, damping: float, tol: flo
             delta = step.agg(F.max(F.abs(F.col("x") - F.col("old")) / F.col("x"))).first()[0]
             x = step.select("node", "x")
             if delta is None or delta < tol:
-                break
+                return x
         else:
             x = step.select("node", "x")
-    return x
+    raise RuntimeError(f"PageRank did not converge to {tol} in {max_rounds} rounds")
 
 
 def _solve_component(damping: float, tol: float):
