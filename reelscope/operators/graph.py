@@ -130,8 +130,8 @@ def _solve_component(damping: float, tol: float):
             done = np.max(np.abs(new - x) / new) < tol
             x = new
             if done:
-                break
-        return pd.DataFrame({"node": names, "x": x})
+                return pd.DataFrame({"node": names, "x": x})
+        raise RuntimeError(f"PageRank did not converge to {tol} in a component of {n} nodes")
 
     return solve
 
