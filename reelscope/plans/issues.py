@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelscope import presets
-from reelscope.functions.text import contains_all
+from reelscope.functions.text import contains_all, year_token
 from reelscope.operators import aggregates as agg
 from reelscope.operators import distribution as dist
 from reelscope.operators import ranking as rk
@@ -136,6 +136,20 @@ def titles_per_director_job(spark: SparkSession, data_dir: str) -> DataFrame:
 TITLES_PER_DIRECTOR_SQL = DIRECTOR_COUNTS_CTE + "SELECT platform, director, n FROM f"
 
 
+def country_by_year_added(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Titles per individual country and year added (text after the last ``/``), per platform,
+    to see whether a platform's country mix shifts over time."""
+    t = catalog.titles(spark, data_dir).withColumn("year_added", year_token("date_added"))
+    return agg.count_pieces(t, "country", by=("platform", "year_added"))
+
+
+COUNTRY_BY_YEAR_ADDED_SQL = """
+SELECT platform, string_split(date_added, '/')[-1] AS year_added, country, count(*) AS n
+FROM (SELECT platform, date_added, unnest(string_split(country, ', ')) AS country FROM catalog_titles)
+GROUP BY ALL
+"""
+
+
 def missing_country(titles: DataFrame) -> DataFrame:
     return agg.count_matching(titles, F.col("country").isNull())
 

@@ -42,6 +42,7 @@ CASES = [
     ("date_year_token", basics.date_year_token, basics.DATE_YEAR_TOKEN_SQL),
     ("cast_year", basics.cast_year, basics.CAST_YEAR_SQL),
     ("map_reduce_sum", basics.map_reduce_sum, basics.MAP_REDUCE_SUM_SQL),
+    ("country_by_year_added", issues.country_by_year_added, issues.COUNTRY_BY_YEAR_ADDED_SQL),
     ("genre_label_counts", genres.genre_label_counts, genres.GENRE_LABEL_COUNTS_SQL),
     ("director_type_mix", people.director_type_mix, people.DIRECTOR_TYPE_MIX_SQL),
     ("topic_share_by_type", topics.topic_share_by_type, topics.TOPIC_SHARE_BY_TYPE_SQL),
