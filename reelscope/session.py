@@ -32,6 +32,9 @@ def build_session(master: str | None = None, app_name: str = "reelscope",
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+               # iterative jobs checkpoint every few rounds; drop the files of
+               # checkpoints that are no longer referenced
+               .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
                .config("spark.ui.enabled", "false"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
