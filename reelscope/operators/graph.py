@@ -60,18 +60,20 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     labels = nodes.select("node", F.col("node").alias("label"))
     try:
         for _ in range(max_rounds):
+            # The node's own row carries its current label, so the previous
+            # label is known without joining the previous round again.
             offers = (arcs.join(labels.withColumnRenamed("node", "src"), "src")
-                      .select(F.col("dst").alias("node"), "label"))
-            best = (labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label")))
+                      .select(F.col("dst").alias("node"), "label", F.lit(None).alias("before")))
+            own = labels.select("node", "label", F.col("label").alias("before"))
+            best = (own.unionByName(offers).groupBy("node")
+                    .agg(F.min("label").alias("label"), F.max("before").alias("before")))
             parents = best.select(F.col("node").alias("label"), F.col("label").alias("grand"))
             nxt = reliable_checkpoint(
                 best.join(parents, "label", "left")
                 .select("node", F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label")))
-                        .alias("label")))
-            before = labels.select("node", F.col("label").alias("before"))
-            changed = (nxt.join(before, "node")
-                       .where(F.col("label") != F.col("before")).limit(1).count())
-            labels = nxt
+                        .alias("label"), "before"))
+            changed = nxt.where(F.col("label") != F.col("before")).limit(1).count()
+            labels = nxt.select("node", "label")
             if changed == 0:
                 return labels
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
