@@ -6,8 +6,9 @@ director list, so no join or grouping pairs up titles.
 
 Both algorithms iterate joins and aggregates over node and edge tables.  The
 lineage is cut with reliable checkpoints (``DataFrame.checkpoint`` into the
-cluster's checkpoint folder) every few rounds, so a lost executor recomputes
-at most a few rounds, and every round's convergence test is a single scalar.
+cluster's checkpoint folder) -- every round for components, every ten rounds
+for PageRank -- so a lost executor recomputes at most a few rounds, and each
+convergence test is a single scalar read from the checkpoint.
 """
 
 from __future__ import annotations
