@@ -1,25 +1,42 @@
 """Streaming jobs run over the stored feed table until it is fully consumed.
 
-Each job streams ``catalog_json_docs`` from ``data_dir`` (only that file
-name), runs an available-now trigger to the end of the input, and returns
+Each job streams the ``catalog_json_docs`` table of ``data_dir``, runs an
+available-now trigger to the end of the input, and returns
 its sink as read back from storage.  A later run with the same ``target``
 resumes from the checkpoint and processes only new files.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelscope.plans.loading import IMPORT_JSON_CATALOGUE_SQL
 from reelscope.session import fresh_dir
+from reelscope.sources import catalog
 from reelscope.streaming import feed
 
-FEED_FILE = "catalog_json_docs.parquet"
+FEED_TABLE = "catalog_json_docs"
+
+
+def feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the feed table of ``data_dir``.
+
+    A table stored as a folder of Parquet files is streamed as that folder;
+    a table stored as a single local Parquet file is streamed from its parent
+    folder with a file-name filter (a file stream source needs a folder).
+    """
+    path = catalog.table_path(data_dir, FEED_TABLE)
+    local = path.startswith("file:") or "://" not in path
+    if local and os.path.isfile(path.removeprefix("file:")):
+        return feed.read_feed(spark, data_dir, os.path.basename(path))
+    return feed.read_feed(spark, path)
 
 
 def streaming_json_ingest(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     target = target or fresh_dir(spark, "stream_ingest")
-    docs = feed.read_feed(spark, data_dir, FEED_FILE)
+    docs = feed_stream(spark, data_dir)
     feed.start_ingest(docs, target, f"{target}/_checkpoint").awaitTermination()
     return feed.read_ingested(spark, target)
 
@@ -27,9 +44,9 @@ def streaming_json_ingest(spark: SparkSession, data_dir: str, target: str | None
 def streaming_titles_per_country(spark: SparkSession, data_dir: str,
                                  target: str | None = None) -> DataFrame:
     target = target or fresh_dir(spark, "stream_country_counts")
-    docs = feed.read_feed(spark, data_dir, FEED_FILE)
-    feed.start_titles_per_country(docs, f"{target}/result", f"{target}/_checkpoint").awaitTermination()
-    return spark.read.parquet(f"{target}/result")
+    result = feed.titles_per_country_stream(feed_stream(spark, data_dir))
+    feed.start_aggregate(result, f"{target}/result", f"{target}/_checkpoint").awaitTermination()
+    return feed.read_aggregate(spark, f"{target}/result", result)
 
 
 STREAMING_TITLES_PER_COUNTRY_SQL = f"""
@@ -43,9 +60,9 @@ GROUP BY platform, country
 def streaming_daily_arrivals(spark: SparkSession, data_dir: str,
                              target: str | None = None) -> DataFrame:
     target = target or fresh_dir(spark, "stream_daily_arrivals")
-    docs = feed.read_feed(spark, data_dir, FEED_FILE)
-    feed.start_daily_arrivals(docs, f"{target}/result", f"{target}/_checkpoint").awaitTermination()
-    return spark.read.parquet(f"{target}/result")
+    result = feed.daily_arrivals_stream(feed_stream(spark, data_dir))
+    feed.start_aggregate(result, f"{target}/result", f"{target}/_checkpoint").awaitTermination()
+    return feed.read_aggregate(spark, f"{target}/result", result)
 
 
 STREAMING_DAILY_ARRIVALS_SQL = """

@@ -130,6 +130,15 @@ def start_aggregate(result: DataFrame, target: str, checkpoint: str,
     return _run(writer, available_now)
 
 
+def read_aggregate(spark: SparkSession, target: str, result: DataFrame) -> DataFrame:
+    """The stored result of a streaming aggregate; empty (same columns) before the first batch."""
+    schema = T.StructType([T.StructField(f.name, f.dataType, True) for f in result.schema.fields])
+    try:
+        return spark.read.schema(schema).parquet(target)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
 def start_titles_per_country(docs: DataFrame, target: str, checkpoint: str,
                              available_now: bool = True) -> StreamingQuery:
     return start_aggregate(titles_per_country_stream(docs), target, checkpoint, available_now)

@@ -129,3 +129,24 @@ def test_upsert_is_idempotent_and_order_free(spark, data_root, tmp_dir):
     ver.upsert_current_state(early, split)
     ver.upsert_current_state(late, split)
     assert _rows(ver.read_current_state(spark, split)) == expected
+
+
+def test_streaming_jobs_on_an_empty_feed(spark, tmp_dir):
+    from reelscope.plans import streams
+    # An empty feed table: the jobs return empty results with their columns.
+    empty = spark.createDataFrame([], "doc_id long, platform string, file_name string, "
+                                      "received_at timestamp, body string")
+    empty.write.parquet(f"{tmp_dir}/data/catalog_json_docs.parquet")
+    d = f"{tmp_dir}/data"
+    assert streams.streaming_titles_per_country(spark, d).columns == ["platform", "country", "n"]
+    assert streams.streaming_daily_arrivals(spark, d).count() == 0
+    assert streams.streaming_json_ingest(spark, d).count() == 0
+
+
+def test_streaming_jobs_read_a_folder_table(spark, data_root, tmp_dir):
+    from reelscope.plans import streams
+    d = f"{data_root}/sf0.001"
+    spark.read.parquet(f"{d}/catalog_json_docs.parquet").repartition(3).write.parquet(
+        f"{tmp_dir}/data/catalog_json_docs.parquet")
+    expected = _rows(loading.import_json_catalogue(spark, d))
+    assert _rows(streams.streaming_json_ingest(spark, f"{tmp_dir}/data")) == expected
