@@ -8,6 +8,8 @@ read back from storage.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelscope.operators import aggregates as agg
@@ -93,9 +95,16 @@ def resume_json_import(spark: SparkSession, data_dir: str, target: str | None =
 
 
 def director_credit_materialize(spark: SparkSession, data_dir: str,
-                                name: str = "director_credits") -> DataFrame:
+                                name: str | None = None) -> DataFrame:
     """Titles per whole director credit, stored under ``name`` (replacing earlier
-    contents) and read back from the stored table."""
+    contents) and read back from the stored table.
+
+    The default name is derived from ``data_dir``, so rerunning on the same
+    catalogue replaces its result while other catalogues keep theirs.
+    """
+    if name is None:
+        digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+        name = f"director_credits_{digest}"
     counts = agg.count_by(catalog.titles(spark, data_dir), ["director"])
     return tables.materialize(counts, named_dir(spark, "results", name))
 
