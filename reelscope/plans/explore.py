@@ -91,16 +91,31 @@ def sample_titles_by_platform(spark: SparkSession, data_dir: str, fraction: floa
     return sample_titles(t, fraction, seed).select("record_id", "platform", "show_id", "title")
 
 
+def _is_ascii(c: F.Column) -> F.Column:
+    """True for ASCII text (one UTF-8 byte per character); null counts as ASCII."""
+    return F.coalesce(F.length(c) == F.octet_length(c), F.lit(True))
+
+
 def search_titles(titles: DataFrame, phrase: str) -> DataFrame:
     """Rows whose title or description contains ``phrase``, ignoring case and accents.
 
     Text is normalised by NFKD decomposition, removal of combining marks and
-    full case folding; the phrase is normalised once on the driver.
+    full case folding; the phrase is normalised once on the driver.  For
+    ASCII text that normalisation is plain lower-casing, so rows whose title
+    and description are both ASCII are matched by JVM expressions, and only
+    the other rows go through the Python normalisation.  (Spark would call a
+    Python function for every row even inside a conditional, hence two
+    filtered branches rather than one ``CASE``.)
     """
     needle = fold_for_search_text(phrase)
-    hit = (F.coalesce(fold_for_search(F.col("title")).contains(needle), F.lit(False))
-           | F.coalesce(fold_for_search(F.col("description")).contains(needle), F.lit(False)))
-    return titles.where(hit)
+    title, description = F.col("title"), F.col("description")
+    plain = _is_ascii(title) & _is_ascii(description)
+    fast = titles.where(plain & (F.coalesce(F.lower(title).contains(needle), F.lit(False))
+                                 | F.coalesce(F.lower(description).contains(needle), F.lit(False))))
+    slow = titles.where(~plain).where(
+        F.coalesce(fold_for_search(title).contains(needle), F.lit(False))
+        | F.coalesce(fold_for_search(description).contains(needle), F.lit(False)))
+    return fast.unionByName(slow)
 
 
 def title_search(spark: SparkSession, data_dir: str, phrase: str = "cafe") -> DataFrame:

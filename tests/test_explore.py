@@ -123,3 +123,13 @@ def test_cross_platform_matches_brute_force(spark, data_root, scale):
                       for k, v in ids.items() if "aurora" in v and "borealis" in v)
     got = sorted(tuple(r) for r in explore.cross_platform_title_matches(spark, d).collect())
     assert got == expected
+
+
+def test_search_folds_case_accents_and_compatibility_forms(spark):
+    from tests.helpers import TITLE_SCHEMA, title_rows
+    # Made-up titles: plain, upper-case, accented, decomposed, full-width, a near miss.
+    titles = ["the cafe", "CAFE NOIR", "Café", unicodedata.normalize("NFD", "Café"),
+              "\\uff23\\uff21\\uff26\\uff25".encode().decode("unicode_escape"), "caf e"]
+    df = spark.createDataFrame(title_rows([{"title": t} for t in titles]), TITLE_SCHEMA)
+    got = sorted(r.record_id for r in explore.search_titles(df, "cafe").collect())
+    assert got == [1, 2, 3, 4, 5]
