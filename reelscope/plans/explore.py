@@ -91,6 +91,10 @@ def sample_titles_by_platform(spark: SparkSession, data_dir: str, fraction: floa
     return sample_titles(t, fraction, seed).select("record_id", "platform", "show_id", "title")
 
 
+# A run of ASCII characters that Python's str.split() treats as white space.
+ASCII_WHITESPACE_RUN = r"[\t\n\x0B\f\r\x1C-\x1F ]+"
+
+
 def _is_ascii(c: F.Column) -> F.Column:
     """True for ASCII text (one UTF-8 byte per character); null counts as ASCII."""
     return F.coalesce(F.length(c) == F.octet_length(c), F.lit(True))
@@ -126,12 +130,19 @@ def title_search(spark: SparkSession, data_dir: str, phrase: str = "cafe") -> Da
 def cross_platform_matches(titles: DataFrame, first: str = "aurora",
                            second: str = "borealis") -> DataFrame:
     """(normalised title, year) pairs offered on both platforms with distinct show ids on each."""
-    keyed = (titles.where(F.col("title").isNotNull() & F.col("release_year").isNotNull()
-                          & F.col("platform").isin(first, second))
-             .select(normalize_title("title").alias("norm_title"), "release_year", "platform",
-                     "show_id")
-             .where(F.col("norm_title") != "")
-             .distinct())
+    rows = titles.where(F.col("title").isNotNull() & F.col("release_year").isNotNull()
+                        & F.col("platform").isin(first, second))
+    # ASCII titles are normalised by JVM expressions (lower-case, white-space
+    # runs collapsed, ends trimmed, with Python's set of white-space
+    # characters); only the others go through the Python normalisation.
+    collapsed = F.regexp_replace(F.lower("title"), ASCII_WHITESPACE_RUN, " ")
+    fast = (rows.where(_is_ascii(F.col("title")))
+            .select(F.regexp_replace(collapsed, "^ | $", "").alias("norm_title"), "release_year",
+                    "platform", "show_id"))
+    slow = (rows.where(~_is_ascii(F.col("title")))
+            .select(normalize_title("title").alias("norm_title"), "release_year", "platform",
+                    "show_id"))
+    keyed = fast.unionByName(slow).where(F.col("norm_title") != "").distinct()
     counts = keyed.groupBy("norm_title", "release_year").agg(
         F.count_if(F.col("platform") == first).alias(f"n_{first}"),
         F.count_if(F.col("platform") == second).alias(f"n_{second}"))

@@ -133,3 +133,21 @@ def test_search_folds_case_accents_and_compatibility_forms(spark):
     df = spark.createDataFrame(title_rows([{"title": t} for t in titles]), TITLE_SCHEMA)
     got = sorted(r.record_id for r in explore.search_titles(df, "cafe").collect())
     assert got == [1, 2, 3, 4, 5]
+
+
+def test_title_normalisation_on_both_paths(spark):
+    from tests.helpers import TITLE_SCHEMA, title_rows
+    # Made-up titles: ASCII ones normalise to "le cafe" (tabs, information
+    # separators and padding included), the others to "le café" (upper case,
+    # decomposed accent, an em space).
+    ascii_titles = ["  Le\tCAFE ", "le cafe", "LE\x1c\x1dCAFE"]
+    accented = ["Le  CAFÉ", unicodedata.normalize("NFD", "le café"), "le\u2003café"]
+    specs = [{"platform": "aurora", "title": t, "release_year": 2001} for t in ascii_titles]
+    specs += [{"platform": "borealis", "title": t, "release_year": 2001}
+              for t in ["le cafe"] + accented]
+    specs += [{"platform": "aurora", "title": "LE CAFÉ", "release_year": 2001}]
+    df = spark.createDataFrame(title_rows(specs), TITLE_SCHEMA)
+    got = sorted(tuple(r) for r in explore.cross_platform_matches(df).collect())
+    assert got == [("le cafe", 2001, 3, 1), ("le café", 2001, 1, 3)]
+    assert {normalize_title_text(t) for t in ascii_titles} == {"le cafe"}
+    assert {normalize_title_text(t) for t in accented} == {"le café"}
