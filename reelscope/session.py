@@ -9,6 +9,7 @@ private temporary folder.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -79,5 +80,11 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
 
 
 def named_dir(spark: SparkSession, purpose: str, name: str) -> str:
-    """A stable folder path under the work root, reused by later runs."""
+    """A stable folder path under the work root, reused by later runs.
+
+    The name must be a plain folder name, so a job that replaces a named
+    result can only ever touch its own folder under the work root.
+    """
+    if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_.-]*", name):
+        raise ValueError(f"result name {name!r} must be letters, digits, '_', '.' or '-'")
     return f"{work_root(spark)}/reelscope/{purpose}/{name}"

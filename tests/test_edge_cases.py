@@ -363,3 +363,9 @@ def test_single_quoted_json_is_not_valid(spark):
     df = spark.createDataFrame([("{'show_id': 'x'}",), ('{"show_id": "x"}',)], "body string")
     got = [r[0] for r in df.select(parse_items("body")).collect()]
     assert got[0] is None and got[1][0].show_id == "x"
+
+
+def test_result_names_cannot_leave_the_results_folder(spark, data_root):
+    for bad in ["../elsewhere", "a/b", "", ".hidden"]:
+        with pytest.raises(ValueError):
+            loading.director_credit_materialize(spark, f"{data_root}/sf0.001", bad)
