@@ -15,9 +15,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from reelscope.schema import VERSION_FIELDS
+from reelscope.sources import commits
 
 KEY = ["platform", "show_id"]
 STATE_COLUMNS = KEY + ["record_id", "loaded_at"] + VERSION_FIELDS + ["versions"]
@@ -59,36 +59,41 @@ def _combine(old: DataFrame, new: DataFrame) -> DataFrame:
                     F.col("_versions").cast("long").alias("versions")))
 
 
-def _latest_version(spark: SparkSession, table: str) -> int:
-    try:
-        commits = spark.read.schema("version long").json(f"{table}/_commits")
-    except AnalysisException:
-        return 0
-    got = commits.agg(F.max("version")).first()[0]
-    return int(got) if got is not None else 0
+_COMMITS = "version long, attempt string"
+
+
+def _committed(spark: SparkSession, table: str) -> dict[int, str]:
+    return commits.first_attempts(commits.records(spark, f"{table}/_commits", _COMMITS), "version")
 
 
 def read_current_state(spark: SparkSession, table: str) -> DataFrame | None:
     """The latest committed state of a current-state table, or None if it has none."""
-    v = _latest_version(spark, table)
-    if v == 0:
+    done = _committed(spark, table)
+    if not done:
         return None
-    return spark.read.parquet(f"{table}/state/v={v}").select(*STATE_COLUMNS)
+    v = max(done)
+    return spark.read.parquet(f"{table}/state/v={v}/attempt={done[v]}").select(*STATE_COLUMNS)
 
 
 def upsert_current_state(rows: DataFrame, table: str) -> int:
     """Merge stored rows into the current-state table at ``table``; return its version.
 
     Rows whose ``record_id`` was merged before are skipped, so rerunning a
-    merge on the same input leaves the table unchanged (no new version).  A
-    version is visible only after its commit record is written, so a merge
-    interrupted part-way leaves the previous version in place.
+    merge on the same input leaves the table unchanged (no new version).
+    Each merge writes the new state and its ledger entries into a new attempt
+    folder and then appends a commit record; only committed versions are
+    read, so a merge interrupted part-way leaves the previous version in
+    place and nothing is overwritten.
     """
     spark = rows.sparkSession
-    version = _latest_version(spark, table)
+    done = _committed(spark, table)
+    version = max(done, default=0)
     rows = rows.dropDuplicates(["record_id"])
     if version:
-        ledger = spark.read.parquet(f"{table}/ledger").where(F.col("v") <= version)
+        keys = [f"{v}/{a}" for v, a in done.items()]
+        ledger = (spark.read.schema("record_id long, platform string, show_id string, "
+                                    "v long, attempt string").parquet(f"{table}/ledger")
+                  .where(F.concat_ws("/", F.col("v").cast("string"), F.col("attempt")).isin(keys)))
         fresh = rows.join(ledger.select("record_id"), "record_id", "left_anti")
     else:
         fresh = rows
@@ -100,10 +105,11 @@ def upsert_current_state(rows: DataFrame, table: str) -> int:
         if version:
             state = _combine(read_current_state(spark, table), state)
         nxt = version + 1
-        state.write.mode("overwrite").parquet(f"{table}/state/v={nxt}")
-        (fresh.select("record_id", *KEY).write.mode("overwrite")
-         .parquet(f"{table}/ledger/v={nxt}"))
-        spark.createDataFrame([(nxt,)], "version long").write.mode("append").json(f"{table}/_commits")
+        attempt = commits.new_attempt()
+        state.write.mode("errorifexists").parquet(f"{table}/state/v={nxt}/attempt={attempt}")
+        (fresh.select("record_id", *KEY).write.mode("errorifexists")
+         .parquet(f"{table}/ledger/v={nxt}/attempt={attempt}"))
+        commits.record(spark, f"{table}/_commits", (nxt, attempt), _COMMITS)
         return nxt
     finally:
         fresh.unpersist()

@@ -107,3 +107,31 @@ def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
 def count_items(items: Column) -> Column:
     """Number of title objects of a parsed body; 0 for an invalid one."""
     return F.coalesce(F.size(items), F.lit(0))
+
+
+def titles_and_bad(docs: DataFrame) -> DataFrame:
+    """Titles and quarantined documents as one table with a ``kind`` column.
+
+    Writing both outputs in one job parses every body once and commits them
+    together; readers select ``kind = 'title'`` or ``kind = 'bad'``.
+    """
+    parsed = with_items(docs)
+    titles = (parsed.select("doc_id", "platform", "file_name", "received_at",
+                            F.posexplode(PARSED).alias("item_no", "_item"))
+              .select("doc_id", F.col("item_no").cast("int").alias("item_no"), "platform",
+                      *title_columns(F.col("_item")),
+                      F.lit(None).cast("string").alias("file_name"),
+                      F.lit(None).cast("timestamp").alias("received_at"),
+                      F.lit(None).cast("string").alias("reason"),
+                      F.lit("title").alias("kind")))
+    bad = (bad_documents(parsed)
+           .select("doc_id", F.lit(None).cast("int").alias("item_no"), "platform",
+                   *[F.lit(None).cast(f.dataType).alias(f.name) for f in IMPORTED_SCHEMA.fields[3:]],
+                   "file_name", "received_at", "reason", F.lit("bad").alias("kind")))
+    return titles.unionByName(bad)
+
+
+COMBINED_SCHEMA = T.StructType(
+    IMPORTED_SCHEMA.fields
+    + [T.StructField("file_name", T.StringType()), T.StructField("received_at", T.TimestampType()),
+       T.StructField("reason", T.StringType()), T.StructField("kind", T.StringType())])

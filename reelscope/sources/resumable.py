@@ -2,14 +2,13 @@
 
 Documents are processed in batches of ``received_at`` time (four weeks by
 default, which suits a feed of thousands of documents a month; an hour or a
-day for busier feeds).  Each batch's titles and
-quarantined documents are written together, in one job, to the batch's own
-folder with an overwrite of that folder only; then a progress record naming
-the batch is appended.  On restart, batches with a progress
-record are skipped; a batch that was interrupted part-way has no record and
-is written again from scratch, replacing whatever part of it had landed.
-Readers see only batches with a progress record, so every document is loaded
-exactly once however often the job is stopped.
+day for busier feeds).  Each batch's titles and quarantined documents are
+written together, in one job, to a new attempt folder of the batch; then a
+progress record naming the batch and the attempt is appended.  On restart,
+batches with a progress record are skipped; a batch that was interrupted
+part-way has no record and is written again into a new attempt folder.
+Readers see only recorded attempts, so every document is loaded exactly once
+however often the job is stopped, and nothing is deleted or overwritten.
 
 Batch boundaries are fixed intervals of UTC time, so the same input always
 gives the same batches; each batch reads its interval with a range filter
@@ -21,9 +20,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
-from reelscope.sources import json_feed
+from reelscope.sources import commits, json_feed
 
 # Batch intervals; pick one that gives batches of a useful size for the feed rate.
 UNIT_MICROS = {"hour": 3_600_000_000, "day": 86_400_000_000, "week": 7 * 86_400_000_000,
@@ -34,47 +32,21 @@ def _batch_index(ts: str, unit_micros: int) -> F.Column:
     return F.floor(F.unix_micros(F.col(ts)) / F.lit(unit_micros)).cast("long")
 
 
-def _progress(spark: SparkSession, target: str) -> list[tuple[int, str]]:
-    try:
-        progress = spark.read.schema("batch long, unit string").json(f"{target}/_progress")
-    except AnalysisException:
-        return []
-    return [(int(r[0]), r[1]) for r in progress.distinct().collect()]
+_PROGRESS = "batch long, unit string, attempt string"
 
 
-def committed_batches(spark: SparkSession, target: str) -> list[int]:
-    """Batch numbers whose output is complete (bounded by the number of time intervals)."""
-    return sorted({b for b, _ in _progress(spark, target)})
-
+def _progress(spark: SparkSession, target: str) -> list:
+    return commits.records(spark, f"{target}/_progress", _PROGRESS)
 
-def _batch_rows(docs: DataFrame) -> DataFrame:
-    """Titles and quarantined documents of one batch as one table with a ``kind`` column.
 
-    Writing both outputs in one job parses every body once and commits the
-    batch's output together.
-    """
-    parsed = json_feed.with_items(docs)
-    titles = (parsed.select("doc_id", "platform", "file_name", "received_at",
-                            F.posexplode(json_feed.PARSED).alias("item_no", "_item"))
-              .select("doc_id", F.col("item_no").cast("int").alias("item_no"), "platform",
-                      *json_feed.title_columns(F.col("_item")),
-                      F.lit(None).cast("string").alias("file_name"),
-                      F.lit(None).cast("timestamp").alias("received_at"),
-                      F.lit(None).cast("string").alias("reason"),
-                      F.lit("title").alias("kind")))
-    bad = (json_feed.bad_documents(parsed)
-           .select("doc_id", F.lit(None).cast("int").alias("item_no"), "platform",
-                   *[F.lit(None).cast(f.dataType).alias(f.name)
-                     for f in json_feed.IMPORTED_SCHEMA.fields[3:]],
-                   "file_name", "received_at", "reason", F.lit("bad").alias("kind")))
-    return titles.unionByName(bad)
+def committed_batches(spark: SparkSession, target: str) -> list[int]:
+    """Batch numbers whose output is complete (bounded by the number of time intervals)."""
+    return sorted({int(r["batch"]) for r in _progress(spark, target)})
 
 
 BATCH_SCHEMA = T.StructType(
-    json_feed.IMPORTED_SCHEMA.fields
-    + [T.StructField("file_name", T.StringType()), T.StructField("received_at", T.TimestampType()),
-       T.StructField("reason", T.StringType()), T.StructField("kind", T.StringType()),
-       T.StructField("batch", T.LongType())])
+    json_feed.COMBINED_SCHEMA.fields
+    + [T.StructField("batch", T.LongType()), T.StructField("attempt", T.StringType())])
 
 
 def run_import(docs: DataFrame, target: str, unit: str = "4weeks",
@@ -87,10 +59,10 @@ def run_import(docs: DataFrame, target: str, unit: str = "4weeks",
     spark = docs.sparkSession
     unit_micros = UNIT_MICROS[unit]
     progress = _progress(spark, target)
-    units = {u for _, u in progress}
+    units = {r["unit"] for r in progress}
     if units - {unit}:
         raise ValueError(f"{target} was written with batch unit {sorted(units)}, not {unit!r}")
-    done = {b for b, _ in progress}
+    done = {int(r["batch"]) for r in progress}
     keys = sorted(int(r[0]) for r in
                   docs.select(_batch_index("received_at", unit_micros).alias("b")).distinct().collect())
     written = 0
@@ -102,21 +74,23 @@ def run_import(docs: DataFrame, target: str, unit: str = "4weeks",
         lo = F.timestamp_micros(F.lit(key * unit_micros))
         hi = F.timestamp_micros(F.lit((key + 1) * unit_micros))
         part = docs.where((F.col("received_at") >= lo) & (F.col("received_at") < hi))
-        (_batch_rows(part).write.mode("overwrite").partitionBy("kind", "platform")
-         .parquet(f"{target}/batches/batch={key}"))
-        (spark.createDataFrame([(key, unit)], "batch long, unit string")
-         .write.mode("append").json(f"{target}/_progress"))
+        attempt = commits.new_attempt()
+        (json_feed.titles_and_bad(part).write.mode("errorifexists").partitionBy("kind", "platform")
+         .parquet(f"{target}/batches/batch={key}/attempt={attempt}"))
+        commits.record(spark, f"{target}/_progress", (key, unit, attempt), _PROGRESS)
         written += 1
     return written
 
 
 def _read_committed(spark: SparkSession, target: str, kind: str, columns: list[str],
                     schema: T.StructType) -> DataFrame:
-    done = committed_batches(spark, target)
-    if not done:
+    chosen = commits.first_attempts(_progress(spark, target), "batch")
+    if not chosen:
         return spark.createDataFrame([], schema).select(*columns)
     df = spark.read.schema(BATCH_SCHEMA).parquet(f"{target}/batches")
-    return df.where(F.col("batch").isin(done) & (F.col("kind") == kind)).select(*columns)
+    keys = [f"{b}/{a}" for b, a in chosen.items()]
+    committed = F.concat_ws("/", F.col("batch").cast("string"), F.col("attempt")).isin(keys)
+    return df.where(committed & (F.col("kind") == kind)).select(*columns)
 
 
 def read_titles(spark: SparkSession, target: str) -> DataFrame:

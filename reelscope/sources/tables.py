@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reelscope.sources import commits
+
 
 def write_titles(df: DataFrame, path: str, append: bool = False,
                  partition_by: str | None = "platform") -> None:
@@ -33,17 +35,38 @@ def read_back(spark: SparkSession, path: str, schema: T.StructType,
     return df.select(*(columns or schema.fieldNames()))
 
 
-def materialize(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+def materialize(df: DataFrame, folder: str, partition_by: str | None = None) -> DataFrame:
     """Store a result under a name, replacing earlier contents, and read it back.
 
-    The returned DataFrame reads the stored table, so the lineage of the
-    computation is cut and reruns see the same rows once.
+    Each run writes a new version folder and then records it as the current
+    one; readers of the name see only the latest recorded version, so the
+    result is replaced without deleting anything and an interrupted run
+    leaves the previous result in place.  The returned DataFrame reads the
+    stored table, so the lineage of the computation is cut.
     """
-    writer = df.write.mode("overwrite")
+    spark = df.sparkSession
+    attempt = commits.new_attempt()
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(partition_by)
-    writer.parquet(path)
-    return read_back(df.sparkSession, path, df.schema, df.columns)
+    writer.parquet(f"{folder}/v={attempt}")
+    seq = 1 + max((r["seq"] for r in commits.records(spark, f"{folder}/_versions", _VERSIONS)),
+                  default=0)
+    commits.record(spark, f"{folder}/_versions", (seq, attempt), _VERSIONS)
+    return read_materialized(spark, folder, df.schema, df.columns)
+
+
+_VERSIONS = "seq long, attempt string"
+
+
+def read_materialized(spark: SparkSession, folder: str, schema: T.StructType,
+                      columns: list[str] | None = None) -> DataFrame:
+    """The current version of a materialised result."""
+    versions = commits.records(spark, f"{folder}/_versions", _VERSIONS)
+    if not versions:
+        raise ValueError(f"no result has been stored at {folder}")
+    latest = max(versions, key=lambda r: (r["seq"], r["attempt"]))
+    return read_back(spark, f"{folder}/v={latest['attempt']}", schema, columns)
 
 
 def append_table(df: DataFrame, path: str, partition_by: str | None = "platform") -> None:

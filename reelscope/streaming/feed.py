@@ -12,8 +12,10 @@ streaming jobs read it:
 
 Every job keeps its progress (and its aggregation state) in a checkpoint, so
 a restart resumes exactly where the last completed micro-batch ended.  Sinks
-are written with ``foreachBatch`` in an idempotent way: a micro-batch that is
-replayed after a failure overwrites what its first attempt wrote.  No
+are written with ``foreachBatch`` into a new attempt folder per micro-batch,
+followed by a commit record; readers use one recorded attempt per
+micro-batch, so a micro-batch replayed after a failure is never counted
+twice and nothing is overwritten.  No
 watermark is set by default, so no document is dropped for arriving late;
 the aggregation state is one row per key (platform and country, or platform
 and day), which stays small.
@@ -25,12 +27,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from reelscope.functions.text import pieces
 from reelscope.operators.versions import utc_day
 from reelscope.schema import JSON_DOC_SCHEMA
-from reelscope.sources import json_feed
+from reelscope.sources import commits, json_feed
 
 
 def read_feed(spark: SparkSession, folder: str, file_glob: str | None = None,
@@ -49,44 +50,56 @@ def _run(writer, available_now: bool) -> StreamingQuery:
     return writer.start()
 
 
+_DONE = "epoch long, attempt string"
+
+EPOCH_SCHEMA = T.StructType(
+    json_feed.COMBINED_SCHEMA.fields
+    + [T.StructField("epoch", T.LongType()), T.StructField("attempt", T.StringType())])
+
+
 def ingest_batch(batch: DataFrame, epoch_id: int, target: str) -> None:
-    """Write one micro-batch: typed titles and quarantined documents, each in the
-    epoch's own folder, replaced if the epoch is replayed."""
-    parsed = json_feed.with_items(batch).persist()
-    try:
-        (json_feed.explode_titles(parsed).write.mode("overwrite").partitionBy("platform")
-         .parquet(f"{target}/titles/epoch={epoch_id}"))
-        (json_feed.bad_documents(parsed).write.mode("overwrite")
-         .parquet(f"{target}/quarantine/epoch={epoch_id}"))
-    finally:
-        parsed.unpersist()
+    """Write one micro-batch: typed titles and quarantined documents in one job,
+    into a new attempt folder of the epoch, then record the attempt.
+
+    A micro-batch replayed after a failure writes another attempt with the
+    same rows; readers use one recorded attempt per epoch.
+    """
+    spark = batch.sparkSession
+    attempt = commits.new_attempt()
+    (json_feed.titles_and_bad(batch).write.mode("errorifexists").partitionBy("kind", "platform")
+     .parquet(f"{target}/epochs/epoch={epoch_id}/attempt={attempt}"))
+    commits.record(spark, f"{target}/_done", (int(epoch_id), attempt), _DONE)
 
 
 def start_ingest(docs: DataFrame, target: str, checkpoint: str,
                  available_now: bool = True) -> StreamingQuery:
-    """Start appending the feed's title rows to ``<target>/titles``."""
+    """Start appending the feed's title rows (and quarantined documents) under ``target``."""
     writer = (docs.writeStream
               .foreachBatch(lambda df, epoch: ingest_batch(df, epoch, target))
               .option("checkpointLocation", checkpoint))
     return _run(writer, available_now)
 
 
-def _read_epochs(spark: SparkSession, path: str, schema: T.StructType,
+def _read_epochs(spark: SparkSession, target: str, kind: str, schema: T.StructType,
                  columns: list[str]) -> DataFrame:
-    full = T.StructType(schema.fields + [T.StructField("epoch", T.LongType())])
-    try:
-        return spark.read.schema(full).parquet(path).select(*columns)
-    except AnalysisException:
+    chosen = commits.first_attempts(commits.records(spark, f"{target}/_done", _DONE), "epoch")
+    if not chosen:
         return spark.createDataFrame([], schema).select(*columns)
+    df = spark.read.schema(EPOCH_SCHEMA).parquet(f"{target}/epochs")
+    keys = [f"{e}/{a}" for e, a in chosen.items()]
+    committed = F.concat_ws("/", F.col("epoch").cast("string"), F.col("attempt")).isin(keys)
+    return df.where(committed & (F.col("kind") == kind)).select(*columns)
 
 
 def read_ingested(spark: SparkSession, target: str) -> DataFrame:
-    return _read_epochs(spark, f"{target}/titles", json_feed.IMPORTED_SCHEMA,
+    """The title rows ingested so far."""
+    return _read_epochs(spark, target, "title", json_feed.IMPORTED_SCHEMA,
                         json_feed.IMPORTED_COLUMNS)
 
 
 def read_ingest_quarantine(spark: SparkSession, target: str) -> DataFrame:
-    return _read_epochs(spark, f"{target}/quarantine", json_feed.QUARANTINE_SCHEMA,
+    """The documents quarantined so far."""
+    return _read_epochs(spark, target, "bad", json_feed.QUARANTINE_SCHEMA,
                         json_feed.QUARANTINE_COLUMNS)
 
 
@@ -119,24 +132,32 @@ def daily_arrivals_stream(docs: DataFrame, watermark: str | None = None) -> Data
 
 def start_aggregate(result: DataFrame, target: str, checkpoint: str,
                     available_now: bool = True) -> StreamingQuery:
-    """Keep a small streaming aggregate's full, current result at ``target``.
+    """Keep a small streaming aggregate's full, current result under ``target``.
 
-    The state lives in the checkpoint; each micro-batch replaces the table
-    with the complete result, so a replayed batch rewrites the same rows.
+    The state lives in the checkpoint; each micro-batch writes the complete
+    result (one row per key) to a new attempt folder of its epoch and records
+    it.  Readers take the latest recorded epoch, so a replayed micro-batch
+    simply records the same rows again.
     """
-    writer = (result.writeStream.outputMode("complete")
-              .foreachBatch(lambda df, epoch: df.write.mode("overwrite").parquet(target))
+    def write(df: DataFrame, epoch: int) -> None:
+        attempt = commits.new_attempt()
+        df.write.mode("errorifexists").parquet(f"{target}/epoch={epoch}/attempt={attempt}")
+        commits.record(df.sparkSession, f"{target}/_done", (int(epoch), attempt), _DONE)
+
+    writer = (result.writeStream.outputMode("complete").foreachBatch(write)
               .option("checkpointLocation", checkpoint))
     return _run(writer, available_now)
 
 
 def read_aggregate(spark: SparkSession, target: str, result: DataFrame) -> DataFrame:
-    """The stored result of a streaming aggregate; empty (same columns) before the first batch."""
+    """The latest stored result of a streaming aggregate; empty (same columns) before the
+    first micro-batch."""
     schema = T.StructType([T.StructField(f.name, f.dataType, True) for f in result.schema.fields])
-    try:
-        return spark.read.schema(schema).parquet(target)
-    except AnalysisException:
+    done = commits.first_attempts(commits.records(spark, f"{target}/_done", _DONE), "epoch")
+    if not done:
         return spark.createDataFrame([], schema)
+    epoch = max(done)
+    return spark.read.schema(schema).parquet(f"{target}/epoch={epoch}/attempt={done[epoch]}")
 
 
 def start_titles_per_country(docs: DataFrame, target: str, checkpoint: str,

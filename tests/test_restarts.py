@@ -33,8 +33,8 @@ def test_resumable_import_after_stops_and_a_broken_batch(spark, data_root, tmp_d
         F.floor(F.unix_micros("received_at") / F.lit(7 * 86_400_000_000))).collect()})
     broken = [k for k in keys if k not in done][0]
     (loading.import_json_catalogue(spark, d).limit(5).withColumn("kind", F.lit("title"))
-     .write.mode("overwrite").partitionBy("kind", "platform")
-     .parquet(f"{target}/batches/batch={broken}"))
+     .write.partitionBy("kind", "platform")
+     .parquet(f"{target}/batches/batch={broken}/attempt=interrupted"))
     assert resumable.run_import(docs, target, "week", max_batches=1) == 1
     with pytest.raises(ValueError):
         resumable.run_import(docs, target, "day")
@@ -93,7 +93,8 @@ def test_streaming_counts_resume_without_recounting(spark, data_root, tmp_dir):
         pq.write_table(table, path)
         feed.start_titles_per_country(feed.read_feed(spark, source), f"{target}/result",
                                       f"{target}/_checkpoint").awaitTermination()
-    got = spark.read.parquet(f"{target}/result").select("platform", "country", "n")
+    result = feed.titles_per_country_stream(feed.read_feed(spark, source))
+    got = feed.read_aggregate(spark, f"{target}/result", result).select("platform", "country", "n")
     assert _rows(got) == expected
 
 
@@ -109,7 +110,8 @@ def test_daily_arrivals_count_late_documents(spark, data_root, tmp_dir):
         pq.write_table(table, path)
         feed.start_daily_arrivals(feed.read_feed(spark, source), f"{target}/result",
                                   f"{target}/_checkpoint").awaitTermination()
-    got = spark.read.parquet(f"{target}/result")
+    got = feed.read_aggregate(spark, f"{target}/result",
+                              feed.daily_arrivals_stream(feed.read_feed(spark, source)))
     assert got.agg(F.sum("docs")).first()[0] == catalog.json_docs(spark, d).count()
     assert got.count() == got.select("platform", "arrival_day").distinct().count()
 
