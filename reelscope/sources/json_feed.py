@@ -112,23 +112,24 @@ def count_items(items: Column) -> Column:
 def titles_and_bad(docs: DataFrame) -> DataFrame:
     """Titles and quarantined documents as one table with a ``kind`` column.
 
-    Writing both outputs in one job parses every body once and commits them
-    together; readers select ``kind = 'title'`` or ``kind = 'bad'``.
+    One generator handles both: a valid body yields one row per title object
+    (none for ``[]``), an invalid body yields a single ``bad`` row.  Every
+    body is parsed once and both outputs are written together; readers
+    select ``kind = 'title'`` or ``kind = 'bad'``.
     """
     parsed = with_items(docs)
-    titles = (parsed.select("doc_id", "platform", "file_name", "received_at",
-                            F.posexplode(PARSED).alias("item_no", "_item"))
-              .select("doc_id", F.col("item_no").cast("int").alias("item_no"), "platform",
-                      *title_columns(F.col("_item")),
-                      F.lit(None).cast("string").alias("file_name"),
-                      F.lit(None).cast("timestamp").alias("received_at"),
-                      F.lit(None).cast("string").alias("reason"),
-                      F.lit("title").alias("kind")))
-    bad = (bad_documents(parsed)
-           .select("doc_id", F.lit(None).cast("int").alias("item_no"), "platform",
-                   *[F.lit(None).cast(f.dataType).alias(f.name) for f in IMPORTED_SCHEMA.fields[3:]],
-                   "file_name", "received_at", "reason", F.lit("bad").alias("kind")))
-    return titles.unionByName(bad)
+    bad = F.col(PARSED).isNull()
+    entries = F.when(bad, F.array(F.lit(None).cast(JSON_TITLE_SCHEMA))).otherwise(F.col(PARSED))
+    rows = parsed.select("doc_id", "platform", "file_name", "received_at", bad.alias("_bad"),
+                         F.posexplode(entries).alias("item_no", "_item"))
+    is_bad = F.col("_bad")
+    return rows.select(
+        "doc_id", F.when(~is_bad, F.col("item_no")).cast("int").alias("item_no"), "platform",
+        *title_columns(F.col("_item")),
+        F.when(is_bad, F.col("file_name")).alias("file_name"),
+        F.when(is_bad, F.col("received_at")).alias("received_at"),
+        F.when(is_bad, F.lit("invalid_json")).alias("reason"),
+        F.when(is_bad, "bad").otherwise("title").alias("kind"))
 
 
 COMBINED_SCHEMA = T.StructType(

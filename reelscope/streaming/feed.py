@@ -11,11 +11,11 @@ streaming jobs read it:
   documents per platform and arrival day in one-day event-time windows.
 
 Every job keeps its progress (and its aggregation state) in a checkpoint, so
-a restart resumes exactly where the last completed micro-batch ended.  Sinks
-are written with ``foreachBatch`` into a new attempt folder per micro-batch,
-followed by a commit record; readers use one recorded attempt per
-micro-batch, so a micro-batch replayed after a failure is never counted
-twice and nothing is overwritten.  No
+a restart resumes exactly where the last completed micro-batch ended.  The
+ingest uses Spark's file sink, whose log of committed files makes a replayed
+micro-batch a no-op; the aggregates use ``foreachBatch`` into a new attempt
+folder per micro-batch followed by a commit record, and readers take the
+latest recorded result.  Nothing is overwritten.  No
 watermark is set by default, so no document is dropped for arriving late;
 the aggregation state is one row per key (platform and country, or platform
 and day), which stays small.
@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
 from reelscope.functions.text import pieces
 from reelscope.operators.versions import utc_day
@@ -52,55 +53,42 @@ def _run(writer, available_now: bool) -> StreamingQuery:
 
 _DONE = "epoch long, attempt string"
 
-EPOCH_SCHEMA = T.StructType(
-    json_feed.COMBINED_SCHEMA.fields
-    + [T.StructField("epoch", T.LongType()), T.StructField("attempt", T.StringType())])
-
-
-def ingest_batch(batch: DataFrame, epoch_id: int, target: str) -> None:
-    """Write one micro-batch: typed titles and quarantined documents in one job,
-    into a new attempt folder of the epoch, then record the attempt.
-
-    A micro-batch replayed after a failure writes another attempt with the
-    same rows; readers use one recorded attempt per epoch.
-    """
-    spark = batch.sparkSession
-    attempt = commits.new_attempt()
-    (json_feed.titles_and_bad(batch).write.mode("errorifexists").partitionBy("kind", "platform")
-     .parquet(f"{target}/epochs/epoch={epoch_id}/attempt={attempt}"))
-    commits.record(spark, f"{target}/_done", (int(epoch_id), attempt), _DONE)
-
 
 def start_ingest(docs: DataFrame, target: str, checkpoint: str,
                  available_now: bool = True) -> StreamingQuery:
-    """Start appending the feed's title rows (and quarantined documents) under ``target``."""
-    writer = (docs.writeStream
-              .foreachBatch(lambda df, epoch: ingest_batch(df, epoch, target))
+    """Start appending the feed's title rows and quarantined documents to ``<target>/feed``.
+
+    Spark's file sink keeps a log of committed files next to the data, so a
+    micro-batch replayed after a failure is not written twice and readers
+    see committed files only.  Titles and bad documents share one table
+    (partitioned by kind and platform), so each body is parsed once.
+    """
+    writer = (json_feed.titles_and_bad(docs).writeStream.format("parquet")
+              .partitionBy("kind", "platform")
+              .option("path", f"{target}/feed")
               .option("checkpointLocation", checkpoint))
     return _run(writer, available_now)
 
 
-def _read_epochs(spark: SparkSession, target: str, kind: str, schema: T.StructType,
-                 columns: list[str]) -> DataFrame:
-    chosen = commits.first_attempts(commits.records(spark, f"{target}/_done", _DONE), "epoch")
-    if not chosen:
+def _read_feed_table(spark: SparkSession, target: str, kind: str, schema: T.StructType,
+                     columns: list[str]) -> DataFrame:
+    try:
+        df = spark.read.schema(json_feed.COMBINED_SCHEMA).parquet(f"{target}/feed")
+    except AnalysisException:
         return spark.createDataFrame([], schema).select(*columns)
-    df = spark.read.schema(EPOCH_SCHEMA).parquet(f"{target}/epochs")
-    keys = [f"{e}/{a}" for e, a in chosen.items()]
-    committed = F.concat_ws("/", F.col("epoch").cast("string"), F.col("attempt")).isin(keys)
-    return df.where(committed & (F.col("kind") == kind)).select(*columns)
+    return df.where(F.col("kind") == kind).select(*columns)
 
 
 def read_ingested(spark: SparkSession, target: str) -> DataFrame:
     """The title rows ingested so far."""
-    return _read_epochs(spark, target, "title", json_feed.IMPORTED_SCHEMA,
-                        json_feed.IMPORTED_COLUMNS)
+    return _read_feed_table(spark, target, "title", json_feed.IMPORTED_SCHEMA,
+                            json_feed.IMPORTED_COLUMNS)
 
 
 def read_ingest_quarantine(spark: SparkSession, target: str) -> DataFrame:
     """The documents quarantined so far."""
-    return _read_epochs(spark, target, "bad", json_feed.QUARANTINE_SCHEMA,
-                        json_feed.QUARANTINE_COLUMNS)
+    return _read_feed_table(spark, target, "bad", json_feed.QUARANTINE_SCHEMA,
+                            json_feed.QUARANTINE_COLUMNS)
 
 
 def titles_per_country_stream(docs: DataFrame) -> DataFrame:
