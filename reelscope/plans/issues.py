@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelscope import presets
-from reelscope.functions.text import contains_all, year_token
+from reelscope.functions.text import contains_all, pieces, year_token
 from reelscope.operators import aggregates as agg
 from reelscope.operators import distribution as dist
 from reelscope.operators import ranking as rk
@@ -282,17 +282,30 @@ def platform_issue_report(spark: SparkSession, data_dir: str) -> DataFrame:
     missing_country, country_stats / director_stats (label is the statistic),
     top_countries / top_directors (value is the rank) and
     country_histogram / director_histogram (label is the bin, value its
-    start).  The scalar sections share one aggregate; each frequency table
-    (countries, directors) is computed once and checkpointed, then read by
-    its statistics, ranking and histogram.
+    start).  The scalar sections share one aggregate; the country and director
+    frequency tables come from a second aggregate over one more scan and are
+    checkpointed, then read by their statistics, rankings and histograms.
     """
     t = catalog.titles(spark, data_dir)
     parts = [_scalar_sections(t)]
+    # Country and director pieces are counted in one pass: each row emits
+    # (kind, piece) entries for both lists.  The combined frequency table has
+    # one row per key; checkpointing it lets the statistics, rankings and
+    # histograms read it without another scan of the titles.
+    def tagged(column: str):
+        # A missing list contributes no entries (concat of a null is null).
+        entry = F.transform(pieces(column), lambda p: F.struct(F.lit(column).alias("kind"),
+                                                               p.alias("piece")))
+        return F.coalesce(entry, F.array().cast("array<struct<kind:string,piece:string>>"))
+
+    entries = F.concat(tagged("country"), tagged("director"))
+    both = reliable_checkpoint(
+        t.select("platform", F.explode(entries).alias("e"))
+        .groupBy("platform", F.col("e.kind").alias("kind"), F.col("e.piece").alias("piece"))
+        .agg(F.count(F.lit(1)).alias("n")))
     for name, plural, key, bins in (("country", "countries", "country", 200),
                                     ("director", "directors", "director", 20)):
-        # A frequency table has one row per key; checkpointing it lets the
-        # statistics, ranking and histogram read it without a new scan.
-        freq = reliable_checkpoint(agg.count_pieces(t, key))
+        freq = both.where(F.col("kind") == name).select("platform", F.col("piece").alias(key), "n")
         stats = dist.frequency_stats(freq).selectExpr(
             "platform", "stack(3, 'singletons', CAST(singletons AS DOUBLE), 'median_n', median_n, "
             "'mean_n', mean_n) AS (label, value)")

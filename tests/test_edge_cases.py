@@ -255,6 +255,20 @@ def test_issue_report_agrees_with_its_parts(spark, data_root):
         assert rows[(r.platform, "top_countries", r.country)] == (r.n, float(r.rank))
     for r in issues.director_histogram(spark, d).collect():
         assert rows[(r.platform, "director_histogram", str(r.bin))][0] == r.n_groups
+    for r in issues.country_histogram(spark, d).collect():
+        assert rows[(r.platform, "country_histogram", str(r.bin))] == (r.n_groups, r.bin_start)
+    for r in issues.top_directors(spark, d).collect():
+        assert rows[(r.platform, "top_directors", r.director)] == (r.n, float(r.rank))
+    for job, section in ((issues.country_stats, "country_stats"),
+                         (issues.director_stats, "director_stats")):
+        for r in job(spark, d).collect():
+            assert rows[(r.platform, section, "singletons")][1] == r.singletons
+            assert rows[(r.platform, section, "median_n")][1] == r.median_n
+            assert abs(rows[(r.platform, section, "mean_n")][1] - r.mean_n) < 1e-9
+    for r in issues.missing_country_job(spark, d).collect():
+        assert rows[(r.platform, "missing_country", "country")][0] == r.n
+    for r in issues.cast_appearances_job(spark, d).collect():
+        assert rows[(r.platform, "cast_search", "Orin Maleck")][0] == r.n
     assert not [k for k in rows if k[1] == "genre_mix" and k[0] not in ("aurora", "borealis")]
 
 
