@@ -21,6 +21,10 @@ _BYTE_CODES[IS_SPACE] = 0
 _LOWER_CODES = _BYTE_CODES.copy()
 _LOWER_CODES[65:91] = _BYTE_CODES[97:123]
 
+#: Separators of normalised words: every ASCII character but letters and digits.
+_NOT_ALPHANUMERIC = np.array([i < 128 and not chr(i).isalnum() for i in range(256)])
+_PLAIN_CODES = np.where(_NOT_ALPHANUMERIC, np.uint64(0), _LOWER_CODES)
+
 _BASE = 0x9E3779B97F4A7C15
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 _powers = {True: np.ones(1, np.uint64), False: np.ones(1, np.uint64)}
@@ -67,8 +71,11 @@ def slices_by_bytes(texts: pa.Array, limit: int = 1 << 20) -> Iterator[tuple[int
         row = stop
 
 
-def words_of(texts: pa.Array, fold_case: bool = False) -> Words:
-    """Words of a slice from ``slices_by_bytes``; ``fold_case`` hashes A-Z as a-z."""
+def words_of(texts: pa.Array, fold_case: bool = False, plain: bool = False) -> Words:
+    """Words of a slice from ``slices_by_bytes``; ``fold_case`` hashes A-Z as a-z.
+
+    ``plain`` also folds case, and ASCII punctuation separates words as white space does.
+    """
     bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
     body = texts.buffers()[2]
     data = np.frombuffer(body, np.uint8)[bounds[0]:bounds[-1]] if body else np.zeros(0, np.uint8)
@@ -76,7 +83,7 @@ def words_of(texts: pa.Array, fold_case: bool = False) -> Words:
     if not len(data):
         none = np.zeros(0, np.int64)
         return Words(data, none, none, np.zeros(len(texts) + 1, np.int64), none.view(np.uint64))
-    inside = ~IS_SPACE[data]
+    inside = ~(_NOT_ALPHANUMERIC if plain else IS_SPACE)[data]
     opens, closes = inside.copy(), inside.copy()
     opens[1:] &= ~inside[:-1]
     closes[:-1] &= ~inside[1:]
@@ -86,7 +93,7 @@ def words_of(texts: pa.Array, fold_case: bool = False) -> Words:
     start, end = np.flatnonzero(opens), np.flatnonzero(closes) + 1
     hashes = np.zeros(0, np.uint64)
     if len(start):
-        codes = (_LOWER_CODES if fold_case else _BYTE_CODES)[data]
+        codes = (_PLAIN_CODES if plain else _LOWER_CODES if fold_case else _BYTE_CODES)[data]
         sums = np.add.reduceat(codes * _powers_of_base(len(data)), start)
         hashes = mix(sums * _powers_of_base(len(data), inverse=True)[start])
     return Words(data, start, end, np.searchsorted(start, bounds), hashes)
