@@ -17,6 +17,7 @@ from array import array
 from collections import deque
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +45,7 @@ class WordTokenizer:
         self._tokenizer = Tokenizer.from_str(definition)
         self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._words: dict[bytes, bytes] = {}
+        self._marks = dict(zip((b".", b","), self._encode_all([".", ","])))
         vocabulary = self._tokenizer.get_vocab()
         self.ends_sentence = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_sentence[[i for t, i in vocabulary.items() if t.endswith((".</w>", "!</w>", "?</w>"))]] = True
@@ -54,16 +56,32 @@ class WordTokenizer:
         whole = {i for i, t in enumerate(texts) if "<|" in t and any(s in t.lower() for s in self._special)}
         split = [[] if i in whole else t.encode("utf-8", "replace").lower().split() for i, t in enumerate(texts)]
         known = self._words
-        new = list({w for words in split for w in words if w not in known})
-        if len(known) + len(new) > _CACHED_WORDS:
+        words = set(chain.from_iterable(split))
+        if len(known) + len(words) > _CACHED_WORDS:
             known.clear()
-            new = list({w for words in split for w in words})
-        for at in range(0, len(new), 10_000):
-            part = new[at:at + 10_000]
-            known.update(zip(part, self._encode_all([w.decode() for w in part])))
+        self._learn(words.difference(known))
         return [self._encode_all([t])[0] if i in whole else b"".join([known[w] for w in words])
                 for i, (t, words) in enumerate(zip(texts, split))]
 
+    def _learn(self, words: set[bytes]) -> None:
+        """Add the ids of new words.
+
+        A run of ASCII letters is one unit for the tokenizer's model, and a full stop or comma after
+        it is another, so most words need no normalising and splitting.
+        """
+        known, tokenize, rest = self._words, self._tokenizer.model.tokenize, []
+        for word in words:
+            mark = word[-1:] if word[-1:] in self._marks else b""
+            letters = word[:len(word) - len(mark)]
+            if not letters.isalpha():
+                rest.append(word)
+                continue
+            if letters not in known:
+                known[letters] = array("I", [t.id for t in tokenize(letters.decode())]).tobytes()
+            if mark:
+                known[word] = known[letters] + self._marks[mark]
+        known.update(zip(rest, self._encode_all([w.decode() for w in rest])))
+
     def _encode_all(self, texts: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes()
                 for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
