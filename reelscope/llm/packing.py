@@ -30,7 +30,7 @@ MIDDLE_PENALTY = 200
 #: Tokens packed together; bounds the memory of a task.
 BLOCK_TOKENS = 1_000_000
 _MIDDLE_STEP = 64
-_CACHED_WORDS = 1_000_000
+_CACHED_WORDS = 2_000_000
 
 
 class WordTokenizer:
