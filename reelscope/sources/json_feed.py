@@ -33,9 +33,19 @@ QUARANTINE_COLUMNS = ["doc_id", "platform", "file_name", "received_at", "reason"
 
 
 def parse_items(body: str | Column) -> Column:
-    """Array of title structs, empty for ``[]``, null when the body is not valid JSON."""
+    """Array of title structs, null when the body is not one valid JSON value.
+
+    Spark's reader stops after the first complete value, so text behind it is found by
+    reading the body as the first of two elements.  Valid values that hold no title
+    object, such as ``[]``, ``null`` or ``5``, give an empty array.
+    """
     col = F.col(body) if isinstance(body, str) else body
-    return F.from_json(col, T.ArrayType(JSON_TITLE_SCHEMA), {"allowSingleQuotes": "false"})
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    pair = F.from_json(F.concat(F.lit("["), col, F.lit(',"end"]')), T.ArrayType(T.StringType()), strict)
+    valid = (F.size(pair) == 2) & (F.get(pair, F.lit(1)) == "end")
+    titles = F.from_json(col, T.ArrayType(JSON_TITLE_SCHEMA), strict)
+    return F.when(valid, F.filter(F.coalesce(titles, F.array().cast(T.ArrayType(JSON_TITLE_SCHEMA))),
+                                  lambda item: item.isNotNull()))
 
 
 def with_items(docs: DataFrame, body: str = "body") -> DataFrame:

@@ -2,17 +2,13 @@
 
 Documents are processed in batches of ``received_at`` time (four weeks by
 default, which suits a feed of thousands of documents a month; an hour or a
-day for busier feeds).  Each batch's titles and quarantined documents are
-written together, in one job, to a new attempt folder of the batch; then a
-progress record naming the batch and the attempt is appended.  On restart,
-batches with a progress record are skipped; a batch that was interrupted
-part-way has no record and is written again into a new attempt folder.
-Readers see only recorded attempts, so every document is loaded exactly once
-however often the job is stopped, and nothing is deleted or overwritten.
-
-Batch boundaries are fixed intervals of UTC time, so the same input always
-gives the same batches; each batch reads its interval with a range filter
-that Parquet row-group statistics can prune.
+day for busier feeds).  Each batch writes its titles and quarantined documents,
+then the ids of all its documents, to new attempt folders; a
+progress record naming the attempt is appended last.  On restart, every document whose id is not under a
+recorded attempt is loaded, whatever its time, so documents that arrive late
+in an interval that was loaded before are not missed.  Readers see only recorded attempts, so every document
+is loaded exactly once however often the job is stopped, and nothing is
+deleted or overwritten.
 """
 
 from __future__ import annotations
@@ -44,6 +40,12 @@ def committed_batches(spark: SparkSession, target: str) -> list[int]:
     return sorted({int(r["batch"]) for r in _progress(spark, target)})
 
 
+def _recorded(spark: SparkSession, target: str, rows: DataFrame) -> DataFrame:
+    """Rows of the attempts that have a progress record."""
+    log = spark.read.schema(_PROGRESS).json(f"{target}/_progress")
+    return rows.join(log.select("attempt"), "attempt", "left_semi")
+
+
 BATCH_SCHEMA = T.StructType(
     json_feed.COMBINED_SCHEMA.fields
     + [T.StructField("batch", T.LongType()), T.StructField("attempt", T.StringType())])
@@ -51,7 +53,7 @@ BATCH_SCHEMA = T.StructType(
 
 def run_import(docs: DataFrame, target: str, unit: str = "4weeks",
                max_batches: int | None = None) -> int:
-    """Import the batches not yet committed; return how many batches this call wrote.
+    """Import the documents not yet loaded; return how many batches this call wrote.
 
     ``max_batches`` stops the run early (as an operator stopping the job
     would); calling again resumes where it stopped.
@@ -62,13 +64,12 @@ def run_import(docs: DataFrame, target: str, unit: str = "4weeks",
     units = {r["unit"] for r in progress}
     if units - {unit}:
         raise ValueError(f"{target} was written with batch unit {sorted(units)}, not {unit!r}")
-    done = {int(r["batch"]) for r in progress}
+    if progress:
+        docs = docs.join(_recorded(spark, target, spark.read.parquet(f"{target}/loaded")), "doc_id", "left_anti")
     keys = sorted(int(r[0]) for r in
                   docs.select(_batch_index("received_at", unit_micros).alias("b")).distinct().collect())
     written = 0
     for key in keys:
-        if key in done:
-            continue
         if max_batches is not None and written >= max_batches:
             break
         lo = F.timestamp_micros(F.lit(key * unit_micros))
@@ -77,6 +78,7 @@ def run_import(docs: DataFrame, target: str, unit: str = "4weeks",
         attempt = commits.new_attempt()
         (json_feed.titles_and_bad(part).write.mode("errorifexists").partitionBy("kind", "platform")
          .parquet(f"{target}/batches/batch={key}/attempt={attempt}"))
+        part.select("doc_id").write.parquet(f"{target}/loaded/attempt={attempt}")
         commits.record(spark, f"{target}/_progress", (key, unit, attempt), _PROGRESS)
         written += 1
     return written
@@ -84,13 +86,10 @@ def run_import(docs: DataFrame, target: str, unit: str = "4weeks",
 
 def _read_committed(spark: SparkSession, target: str, kind: str, columns: list[str],
                     schema: T.StructType) -> DataFrame:
-    chosen = commits.first_attempts(_progress(spark, target), "batch")
-    if not chosen:
+    if not _progress(spark, target):
         return spark.createDataFrame([], schema).select(*columns)
     df = spark.read.schema(BATCH_SCHEMA).parquet(f"{target}/batches")
-    keys = [f"{b}/{a}" for b, a in chosen.items()]
-    committed = F.concat_ws("/", F.col("batch").cast("string"), F.col("attempt")).isin(keys)
-    return df.where(committed & (F.col("kind") == kind)).select(*columns)
+    return _recorded(spark, target, df).where(F.col("kind") == kind).select(*columns)
 
 
 def read_titles(spark: SparkSession, target: str) -> DataFrame:

@@ -56,6 +56,20 @@ def _split_feed(spark, data_dir, folder, parts):
     return paths
 
 
+def test_resumed_import_loads_documents_that_arrive_late(spark, tmp_dir):
+    """Made-up feed: a second document arrives within an interval that was loaded before."""
+    import datetime as dt
+    at = dt.datetime(2026, 3, 2, 9)
+    schema = "doc_id long, platform string, file_name string, received_at timestamp, body string"
+    rows = [(1, "aurora", "f", at, '{"show_id": "a"}'), (2, "aurora", "f", at, "[]"), (3, "aurora", "f", at, "{"),
+            (4, "aurora", "f", at + dt.timedelta(hours=3), '{"show_id": "b"}')]
+    for seen, written in ((3, 1), (4, 1), (4, 0)):
+        docs = spark.createDataFrame(rows[:seen], schema)
+        assert resumable.run_import(docs, f"{tmp_dir}/out") == written
+        assert sorted(r.doc_id for r in resumable.read_titles(spark, f"{tmp_dir}/out").collect()) == [1, 4][:seen - 2]
+        assert [r.doc_id for r in resumable.read_quarantine(spark, f"{tmp_dir}/out").collect()] == [3]
+
+
 def test_streaming_ingest_resumes_without_loss_or_duplicates(spark, data_root, tmp_dir):
     d = f"{data_root}/sf0.01"
     expected = _rows(loading.import_json_catalogue(spark, d))
