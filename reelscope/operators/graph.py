@@ -113,92 +113,41 @@ def _power_iteration(weighted: DataFrame, x: DataFrame, damping: float, tol: flo
     raise RuntimeError(f"PageRank did not converge to {tol} in {max_rounds} rounds")
 
 
-def _solve_component(damping: float, tol: float):
-    """pandas function: solve ``x = 1 + d * P x`` for one small component."""
-    import numpy as np
-    import pandas as pd
-
-    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        names = pdf.loc[pdf["kind"] == "n", "a"].to_numpy()
-        index = {n: i for i, n in enumerate(names)}
-        e = pdf.loc[pdf["kind"] == "e"]
-        src = np.array([index[v] for v in e["a"]] + [index[v] for v in e["b"]], dtype=np.int64)
-        dst = np.array([index[v] for v in e["b"]] + [index[v] for v in e["a"]], dtype=np.int64)
-        n = len(names)
-        deg = np.bincount(src, minlength=n).astype(float)
-        x = np.ones(n)
-        for _ in range(10_000):
-            share = np.where(deg > 0, x / np.where(deg > 0, deg, 1.0), 0.0)
-            new = 1.0 + damping * np.bincount(dst, weights=share[src], minlength=n)
-            done = np.max(np.abs(new - x) / new) < tol
-            x = new
-            if done:
-                return pd.DataFrame({"node": names, "x": x})
-        raise RuntimeError(f"PageRank did not converge to {tol} in a component of {n} nodes")
-
-    return solve
-
-
-def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-             max_rounds: int = 1000, checkpoint_every: int = 10,
-             local_limit: int = 20_000) -> DataFrame:
+def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, accuracy: float = 1e-7,
+             max_rounds: int = 1000, checkpoint_every: int = 10) -> DataFrame:
     """PageRank on an undirected graph; nodes without neighbours share their mass uniformly.
 
     With N nodes the scores solve
     ``s(v) = (1 - d) / N + d * (sum over neighbours u of s(u) / deg(u) + D / N)``
     where D is the total score of nodes without neighbours.  The uniform
     terms are the same for every node, so ``s = x / sum(x)`` where ``x``
-    solves ``x = 1 + d * P x``.  That system splits by connected component:
-
-    * a node without neighbours has ``x = 1``;
-    * a component of at most ``local_limit`` nodes is solved inside one task
-      (``applyInPandas`` per component, NumPy power iteration), so the many
-      small components cost one shuffle together;
-    * larger components are solved by distributed power iteration (a join and
-      an aggregate per round, checkpointed every few rounds), so no task ever
-      holds an unbounded component.
+    solves ``x = 1 + d * P x``.  A node without neighbours has ``x = 1``.  For the others the
+    equation is iterated with a join and an aggregate per round.  The sum of ``x`` over a component of n
+    nodes is known to be n / (1 - d); starting from it, spread by degree, saves rounds.
+    ``accuracy`` bounds the relative error of ``x``.
     """
     comps = components_with_size(nodes, edges).persist()
+    arcs = _both_ways(edges)
+    degree = arcs.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
+    # Each linked node also gets a weight-0 arc to itself carrying its current value, so one
+    # join per round yields the new and the old value.
+    weighted = (arcs.join(degree, "src")
+                .select("src", "dst", (F.lit(1.0) / F.col("deg")).alias("w"), F.lit(False).alias("own"))
+                .unionByName(degree.select("src", F.col("src").alias("dst"), F.lit(0.0).alias("w"),
+                                           F.lit(True).alias("own")))
+                .repartition("src").persist())
     try:
-        linked = comps.where(F.col("size") > 1)
-        small = linked.where(F.col("size") <= local_limit)
-        small_edges = (edges.join(small.select(F.col("node").alias("src"), "component"), "src")
-                       .select("component", F.lit("e").alias("kind"), F.col("src").alias("a"),
-                               F.col("dst").alias("b")))
-        small_rows = small.select("component", F.lit("n").alias("kind"), F.col("node").alias("a"),
-                                  F.lit(None).cast("string").alias("b")).unionByName(small_edges)
-        x_small = small_rows.groupBy("component").applyInPandas(
-            _solve_component(damping, tol), "node string, x double")
-
-        big = linked.where(F.col("size") > local_limit).select("node")
-        big_edges = edges.join(big.withColumnRenamed("node", "src"), "src")
-        arcs = _both_ways(big_edges)
-        degree = arcs.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
-        weighted = (arcs.join(degree, "src")
-                    .select("src", "dst", (F.lit(1.0) / F.col("deg")).alias("w"),
-                            F.lit(False).alias("own"))
-                    .unionByName(degree.select("src", F.col("src").alias("dst"),
-                                               F.lit(0.0).alias("w"), F.lit(True).alias("own")))
-                    .repartition("src").persist())
-        try:
-            if weighted.isEmpty():
-                x_big = spark_empty(nodes)
-            else:
-                # Each linked node also gets a weight-0 arc to itself carrying
-                # its current value, so one join per round yields the new and
-                # the old value.
-                start = degree.select(F.col("src").alias("node"), F.lit(1.0).alias("x"))
-                x_big = reliable_checkpoint(_power_iteration(weighted, start, damping, tol,
-                                                             max_rounds, checkpoint_every))
-        finally:
-            weighted.unpersist()
-        isolated = comps.where(F.col("size") == 1).select("node", F.lit(1.0).alias("x"))
-        everything = reliable_checkpoint(x_small.unionByName(x_big).unionByName(isolated))
-        total = everything.agg(F.sum("x")).first()[0]
-        return everything.select("node", (F.col("x") / F.lit(total)).alias("score"))
+        scores = comps.where(F.col("size") == 1).select("node", F.lit(1.0).alias("x"))
+        if not weighted.isEmpty():
+            linked = comps.join(degree.withColumnRenamed("src", "node"), "node")
+            ends = linked.groupBy("component").agg(F.sum("deg").alias("ends"))
+            start = reliable_checkpoint(linked.join(ends, "component").select(
+                "node", (F.col("deg") * F.col("size") / F.col("ends") / F.lit(1 - damping)).alias("x")))
+            change = accuracy * (1 - damping) / damping
+            scores = scores.unionByName(_power_iteration(weighted, start, damping, change, max_rounds, checkpoint_every))
+        scores = reliable_checkpoint(scores)
+        total = scores.agg(F.sum("x")).first()[0]
+        return scores.select("node", (F.col("x") / F.lit(total)).alias("score"))
     finally:
+        weighted.unpersist()
         comps.unpersist()
-
-
-def spark_empty(like: DataFrame) -> DataFrame:
-    return like.sparkSession.createDataFrame([], "node string, x double")

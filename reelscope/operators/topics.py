@@ -6,94 +6,36 @@ substrings, any order or distance).  :func:`with_topic_ids` adds to every
 row the sorted list of topic ids it matches, which the coverage, country,
 year and co-occurrence jobs then explode and count.
 
-Two strategies, chosen by the dictionary size (checked with a count):
-
-* up to :data:`MAX_INLINE_TOPICS` topics, every test is a JVM ``contains``
-  inside one generated expression -- no join, no Python;
-* beyond that, an Aho-Corasick automaton over all phrases scans each
-  description once in a vectorised ``mapInPandas`` task, so the cost per
-  row does not grow with the number of topics.
+The dictionary becomes one constant array of topics that each row filters, so any
+number of topics takes the same path.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-MAX_INLINE_TOPICS = 256
 
 Topic = tuple[int, str, str, str | None]
 
 
-def load_topics(topics: DataFrame, limit: int = 100_000) -> list[Topic]:
-    """The topic dictionary as (topic_id, topic, term_a, term_b), sorted by id.
-
-    The dictionary is a small dimension table; its size is checked before it
-    is brought to the driver.
-    """
-    n = topics.count()
-    if n > limit:
-        raise ValueError(f"topic dictionary has {n} rows, more than the {limit} supported")
+def load_topics(topics: DataFrame) -> list[Topic]:
+    """The topic dictionary as (topic_id, topic, term_a, term_b), sorted by id."""
     rows = topics.select("topic_id", "topic", "term_a", "term_b").collect()
     return sorted((int(r[0]), r[1], r[2], r[3]) for r in rows)
 
 
-def _inline_ids(description: Column, topics: Sequence[Topic]) -> Column:
-    tests = []
-    for topic_id, _, a, b in topics:
-        cond = description.contains(a)
-        if b is not None:
-            cond = cond & description.contains(b)
-        tests.append(F.when(cond, F.lit(topic_id)))
-    if not tests:
-        return F.array().cast("array<int>")
-    return F.coalesce(F.array_compact(F.array(*tests)), F.array().cast("array<int>"))
-
-
-def _automaton_matcher(topics: Sequence[Topic]):
-    import ahocorasick
-
-    auto = ahocorasick.Automaton()
-    phrases = sorted({t[2] for t in topics} | {t[3] for t in topics if t[3] is not None})
-    for i, p in enumerate(phrases):
-        auto.add_word(p, i)
-    auto.make_automaton()
-    needs = [(tid, phrases.index(a), None if b is None else phrases.index(b))
-             for tid, _, a, b in topics]
-
-    def match(text):
-        if text is None:
-            return []
-        found = {idx for _, idx in auto.iter(text)}
-        if not found:
-            return []
-        return sorted(tid for tid, a, b in needs if a in found and (b is None or b in found))
-
-    return match
-
-
 def with_topic_ids(titles: DataFrame, topics: Sequence[Topic], keep: Sequence[str],
-                   column: str = "description", name: str = "topic_ids",
-                   max_inline: int = MAX_INLINE_TOPICS) -> DataFrame:
+                   column: str = "description", name: str = "topic_ids") -> DataFrame:
     """``keep`` columns plus the sorted list of topic ids each row's text matches."""
-    if len(topics) <= max_inline:
-        return titles.select(*keep, _inline_ids(F.col(column), topics).alias(name))
-    schema = T.StructType([f for f in titles.select(*keep).schema.fields]
-                          + [T.StructField(name, T.ArrayType(T.IntegerType()))])
-    topic_list = list(topics)
-
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        match = _automaton_matcher(topic_list)
-        for pdf in batches:
-            out = pdf[list(keep)].copy()
-            out[name] = [match(t) for t in pdf[column]]
-            yield out
-
-    return titles.select(*keep, column).mapInPandas(scan, schema)
+    text, none = F.col(column), F.array().cast("array<int>")
+    if not topics:
+        return titles.select(*keep, none.alias(name))
+    entries = F.array(*[F.struct(F.lit(i).alias("id"), F.lit(a).alias("a"), F.lit("" if b is None else b).alias("b"))
+                        for i, _, a, b in topics])
+    found = F.filter(entries, lambda t: text.contains(t["a"]) & text.contains(t["b"]))
+    return titles.select(*keep, F.when(text.isNull(), none).otherwise(F.transform(found, lambda t: t["id"])).alias(name))
 
 
 def topic_grid(groups: DataFrame, topics: Sequence[Topic]) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelscope.schema import VERSION_FIELDS
+from reelscope.session import reliable_checkpoint
 from reelscope.sources import commits
 
 KEY = ["platform", "show_id"]
@@ -144,16 +145,19 @@ def snapshot_changes(rows: DataFrame, partitions: int | None = None) -> DataFram
     a hot key is spread over several partitions.  Within a partition the
     previous row comes from a window over the partition; the first row of a
     partition takes the last row of the nearest non-empty earlier partition,
-    found in a table with one row per partition.
+    found in a table with one row per partition.  Range bounds are sampled anew each
+    time a plan runs, so the partitioned rows are checkpointed before they are used twice;
+    a digest stands for the compared fields.
     """
     spark = rows.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(c).asc_nulls_first() for c in KEY + ["loaded_at", "record_id"]]
-    item = F.struct(F.struct(*KEY).alias("key"), F.struct(*VERSION_FIELDS).alias("version"))
-    ranged = (rows.select(*KEY, "loaded_at", "record_id", *VERSION_FIELDS)
+    version = F.sha2(F.to_json(F.struct(*VERSION_FIELDS), {"ignoreNullFields": "false"}), 256)
+    item = F.struct(F.struct(*KEY).alias("key"), version.alias("version"))
+    ranged = reliable_checkpoint(rows.select(*KEY, "loaded_at", "record_id", item.alias("item"))
               .repartitionByRange(n, *order)
               .withColumn("part", F.spark_partition_id())
-              .select("part", "platform", "loaded_at", "record_id", item.alias("item")))
+              .select("part", "platform", "loaded_at", "record_id", "item"))
     w = Window.partitionBy("part").orderBy(F.col("item.key"), F.col("loaded_at"), F.col("record_id"))
     within = ranged.select("part", "platform", "loaded_at", "record_id", "item",
                            F.lag("item").over(w).alias("prev"),

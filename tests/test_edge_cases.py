@@ -379,6 +379,17 @@ def test_single_quoted_json_is_not_valid(spark):
     assert got[0] is None and got[1][0].show_id == "x"
 
 
+def test_only_whole_json_values_are_valid(spark):
+    from reelscope.sources.json_feed import parse_items
+    # Made-up bodies: text after the value, a second value, a non-number, a cut body, and valid ones.
+    bad = ['{"show_id":"x"} junk', '[{"show_id":"x"}] ]', '{"release_year": NaN}', '{"show_id":"x"}{"show_id":"y"}',
+           '{"show_id":"x"', "", " ", '{"show_id":"x"},{"show_id":"y"}']
+    empty = ["[]", "null", "5", "[1]", ' "x" ']
+    df = spark.createDataFrame([(b,) for b in bad + empty + ['[{"show_id":"x"}, {"show_id":"y"}]\n']], "body string")
+    got = [r[0] if r[0] is None else [x.show_id for x in r[0]] for r in df.select(parse_items("body")).collect()]
+    assert got == [None] * len(bad) + [[]] * len(empty) + [["x", "y"]]
+
+
 def test_result_names_cannot_leave_the_results_folder(spark, data_root):
     for bad in ["../elsewhere", "a/b", "", ".hidden"]:
         with pytest.raises(ValueError):

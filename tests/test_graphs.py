@@ -101,14 +101,13 @@ def test_components_on_a_chain(spark):
     assert got == {n: ("d000", 60) for n in names}
 
 
-@pytest.mark.parametrize("limit", [1, 10_000])
-def test_pagerank_local_and_distributed_paths_agree(spark, data_root, limit):
+def test_pagerank_of_given_edges(spark, data_root):
     d = f"{data_root}/sf0.001"
     nodes_py, edges_py = _graph(d)
     expected = _pagerank(nodes_py, edges_py)
     nodes = spark.createDataFrame([(n,) for n in nodes_py], "node string")
     edges = spark.createDataFrame(sorted(edges_py), "src string, dst string")
-    got = {r.node: r.score for r in graph.pagerank(nodes, edges, local_limit=limit).collect()}
+    got = {r.node: r.score for r in graph.pagerank(nodes, edges).collect()}
     for k, v in expected.items():
         assert abs(got[k] - v) <= 1e-6 * v
 

@@ -1,4 +1,4 @@
-"""Topic matching: the JVM path and the Aho-Corasick path give the same lists."""
+"""Topic matching against plain substring search."""
 
 from __future__ import annotations
 
@@ -8,17 +8,16 @@ from reelscope.operators import topics as tp
 from reelscope.sources import catalog
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_automaton_path_matches_inline_path(spark, data_root, scale):
-    d = f"{data_root}/{scale}"
-    titles = catalog.titles(spark, d)
-    topics = tp.load_topics(catalog.topic_terms(spark, d))
-    inline = tp.with_topic_ids(titles, topics, keep=["record_id"])
-    automaton = tp.with_topic_ids(titles, topics, keep=["record_id"], max_inline=0)
-    a = {r.record_id: list(r.topic_ids) for r in inline.collect()}
-    b = {r.record_id: list(r.topic_ids) for r in automaton.collect()}
-    assert a == b
-    assert sum(len(v) for v in a.values()) > 0
+@pytest.mark.parametrize("copies", [1, 40])
+def test_any_number_of_topics_matches_plain_search(spark, data_root, copies):
+    d = f"{data_root}/odd"
+    titles = catalog.titles(spark, d).select("record_id", "description")
+    given = tp.load_topics(catalog.topic_terms(spark, d))
+    topics = [(i * 100 + t, label, a, b) for i in range(copies) for t, label, a, b in given] + [(9999, "all", "", None)]
+    want = {(r.record_id, r.description): [t for t, _, a, b in topics if a in r.description and (b or "") in r.description]
+            if r.description is not None else [] for r in titles.collect()}
+    rows = tp.with_topic_ids(titles, topics, keep=["record_id", "description"]).collect()
+    assert {(r.record_id, r.description): list(r.topic_ids) for r in rows} == want
 
 
 def test_overlapping_and_two_term_topics(spark):
@@ -27,10 +26,8 @@ def test_overlapping_and_two_term_topics(spark):
               (4, "abc", "abc", None)]
     df = spark.createDataFrame([(1, "xabcx"), (2, "cd ab"), (3, None), (4, "ABC")],
                                "record_id long, description string")
-    for limit in (256, 0):
-        got = {r.record_id: list(r.topic_ids)
-               for r in tp.with_topic_ids(df, topics, ["record_id"], max_inline=limit).collect()}
-        assert got == {1: [1, 2, 4], 2: [1, 3], 3: [], 4: []}
+    got = {r.record_id: list(r.topic_ids) for r in tp.with_topic_ids(df, topics, ["record_id"]).collect()}
+    assert got == {1: [1, 2, 4], 2: [1, 3], 3: [], 4: []}
 
 
 def test_pairs_in_row(spark):
