@@ -48,12 +48,6 @@ def count_many(df: DataFrame, predicates: dict[str, Column], by: Sequence[str] =
                                  for name, p in predicates.items()])
 
 
-def unpivot_counts(wide: DataFrame, columns: Sequence[str], label: str, by: Sequence[str] = BY,
-                   value: str = "n") -> DataFrame:
-    """Turn one count column per category into (group, label, n) rows."""
-    return wide.unpivot(list(by), list(columns), label, value)
-
-
 def count_by(df: DataFrame, keys: Sequence[str], by: Sequence[str] = BY) -> DataFrame:
     """Rows per group and key; a null key is a group of its own."""
     return df.groupBy(*by, *keys).agg(F.count(F.lit(1)).alias("n"))

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelscope.session import reliable_checkpoint
+
 BY = ("platform",)
 
 
@@ -23,9 +25,21 @@ def by_count_desc(key: str, count: str = "n") -> list[Column]:
 
 def positions(df: DataFrame, order: Sequence[Column], by: Sequence[str] = BY,
               name: str = "pos") -> DataFrame:
-    """1-based position of every row within its group, without gaps or repeats."""
-    w = Window.partitionBy(*by).orderBy(*order)
-    return df.withColumn(name, F.row_number().over(w).cast("long"))
+    """1-based position of every row within its group, without gaps or repeats.
+
+    Rows are range-partitioned on the whole order, so a large group is sorted by many
+    tasks; a row's position is its place in its partition plus the group's rows in
+    earlier partitions.  The partitioned rows are checkpointed because range bounds are
+    sampled anew each time a plan runs.
+    """
+    ranged = reliable_checkpoint(df.repartitionByRange(*[F.col(c).asc_nulls_first() for c in by], *order)
+                                 .withColumn("_part", F.spark_partition_id()))
+    sizes = ranged.groupBy(*by, "_part").agg(F.count(F.lit(1)).alias("_size"))
+    earlier = Window.partitionBy(*by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*by, "_part", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"))
+    place = F.row_number().over(Window.partitionBy(*by, "_part").orderBy(*order))
+    return (ranged.withColumn(name, place).join(offsets, [*by, "_part"])
+            .select(*df.columns, (F.col(name) + F.col("_offset")).cast("long").alias(name)))
 
 
 def top_k(df: DataFrame, k: int, order: Sequence[Column], by: Sequence[str] = BY,

@@ -13,6 +13,8 @@ summed counts) is associative and commutative.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,13 +30,13 @@ def _order_key(prefix: str = "") -> F.Column:
     return F.struct(F.col(prefix + "loaded_at"), F.col(prefix + "record_id"))
 
 
-def collapse_versions(rows: DataFrame) -> DataFrame:
-    """One row per key: the latest version and the number of rows.
+def collapse_versions(rows: DataFrame, fields: Sequence[str] = VERSION_FIELDS) -> DataFrame:
+    """One row per key: ``fields`` of the latest version and the number of rows.
 
     ``max_by`` and ``count`` have partial aggregation, so a key holding a
     large share of the rows is reduced per task before the shuffle.
     """
-    latest = F.max_by(F.struct("record_id", "loaded_at", *VERSION_FIELDS), _order_key())
+    latest = F.max_by(F.struct("record_id", "loaded_at", *fields), _order_key())
     return (rows.groupBy(*KEY).agg(latest.alias("_cur"), F.count(F.lit(1)).alias("versions"))
             .select(*KEY, "_cur.*", "versions"))
 
@@ -44,6 +46,11 @@ def current_state(rows: DataFrame) -> DataFrame:
     return collapse_versions(rows).select(*STATE_COLUMNS)
 
 
+def current_titles(rows: DataFrame, *fields: str) -> DataFrame:
+    """The current version of each title, reading and shuffling only ``fields``."""
+    return collapse_versions(rows, fields).select(*KEY, *fields)
+
+
 def _combine(old: DataFrame, new: DataFrame) -> DataFrame:
     """Merge two states: the later version wins, version counts add up."""
     o = old.select(*KEY, F.struct(*[c for c in STATE_COLUMNS if c not in KEY]).alias("o"))

@@ -151,3 +151,21 @@ def cross_platform_matches(titles: DataFrame, first: str = "aurora",
 
 def cross_platform_title_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return cross_platform_matches(catalog.titles(spark, data_dir))
+
+
+WHOLE_WORDS = r"(^|[^A-Za-z])(ecology|harassment|racism)([^A-Za-z]|$)"
+
+
+def title_pattern_search(spark: SparkSession, data_dir: str, field: str = "description",
+                         pattern: str = WHOLE_WORDS) -> DataFrame:
+    """Stored titles in which ``field`` matches a regular expression anywhere, case-sensitively.
+
+    The default pattern finds three topics as whole words.
+    """
+    return (catalog.titles(spark, data_dir).where(F.col(field).rlike(pattern))
+            .select("record_id", "platform", F.col(field).alias("text")))
+
+
+TITLE_PATTERN_SEARCH_SQL = f"""
+SELECT record_id, platform, description AS text FROM catalog_titles WHERE regexp_matches(description, '{WHOLE_WORDS}')
+"""

@@ -226,13 +226,13 @@ SELECT platform, genre, rank, word, score FROM (
 _KEEP = "\u0001"
 
 
-def genre_label_list(column: str = "listed_in") -> Column:
-    """The distinct genre labels of a title: ``listed_in`` split on ", ", except
-    that labels which contain ", " themselves stay whole; empty pieces dropped."""
+def genre_label_list(column: str = "listed_in", sep: str = ", ") -> Column:
+    """The distinct genre labels of a title: ``listed_in`` split on ``sep``, except
+    that labels which contain commas themselves stay whole; empty pieces dropped."""
     protected = F.col(column)
     for label in presets.COMMA_LABELS:
-        protected = F.replace(protected, F.lit(label), F.lit(label.replace(", ", _KEEP)))
-    labels = F.transform(split_literal(protected), lambda p: F.replace(p, F.lit(_KEEP), F.lit(", ")))
+        protected = F.replace(protected, F.lit(label), F.lit(label.replace(sep, _KEEP)))
+    labels = F.transform(split_literal(protected, sep), lambda p: F.replace(p, F.lit(_KEEP), F.lit(sep)))
     return F.array_remove(F.array_distinct(labels), "")
 
 
@@ -302,6 +302,9 @@ def genre_trend_report(spark: SparkSession, data_dir: str,
     """
     rows = delimited.scan_lines(catalog.lines(spark, data_dir))
     preds = [_preset_predicate(p, g) for p, g in genre_presets]
+    # one more entry counts the credits of the prolific genre, preset or not
+    prolific_entry = len(preds)
+    preds.append(F.col("listed_in").contains(genre_stem(prolific_genre)))
     ids = F.array_compact(F.array(*[F.when(c, F.lit(i)) for i, c in enumerate(preds)]))
     entries = rows.select(
         "platform", "director", year_token("date_added").alias("year_added"),
@@ -320,11 +323,9 @@ def genre_trend_report(spark: SparkSession, data_dir: str,
     # The aggregated table is small and feeds seven sections; checkpointing it
     # computes the scan and the aggregate once and cuts the lineage.
     counts = reliable_checkpoint(counts.withColumn("genre", genre_of).withColumn("stem", stem_of))
-    preset_rows = F.col("preset") >= 0
-    prolific_presets = [i for i, (_, g) in enumerate(genre_presets)
-                        if genre_stem(g) == genre_stem(prolific_genre)]
+    preset_rows = F.col("preset").between(0, prolific_entry - 1)
     credits = counts.where((F.col("gid") == by_director))
-    prolific = credits.where(F.col("preset").isin(prolific_presets) & (F.col("n") >= k))
+    prolific = credits.where((F.col("preset") == prolific_entry) & (F.col("n") >= k))
     parts = [
         _long(counts.where((F.col("gid") == only_preset) & (F.col("preset") == -1)), "lines",
               None, None),

@@ -63,7 +63,7 @@ def _checks():
         ("type_unknown", ~F.col("type").isin("Movie", "TV Show")),
         ("date_not_dmy", ~dmy),
         ("year_after_added",
-         dmy & (F.col("release_year") > F.regexp_extract("date_added", DMY_REGEX, 3).cast("int"))),
+         dmy & (F.col("release_year") > F.regexp_extract("date_added", DMY_REGEX, 3).try_cast("int"))),
         ("rating_is_duration", F.col("rating").endswith(" min")),
         ("country_stray_comma", F.col("country").rlike(r"^,|,\z|,[^ ]")),
     ]
@@ -144,7 +144,7 @@ FROM catalog_titles GROUP BY platform, rating
 def addition_lag(titles: DataFrame) -> DataFrame:
     """Distribution of (year added - production year) per platform."""
     token = year_token("date_added")
-    lag = (token.cast("int") - F.col("release_year")).alias("lag")
+    lag = (token.try_cast("int") - F.col("release_year")).alias("lag")
     rows = titles.where(token.rlike(r"^[0-9]{4}\z") & F.col("release_year").isNotNull())
     return rows.groupBy("platform", lag).agg(F.count(F.lit(1)).alias("n"))
 

@@ -12,6 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelscope.operators.topics import load_topics
 from reelscope.plans.loading import IMPORT_JSON_CATALOGUE_SQL
 from reelscope.session import fresh_dir
 from reelscope.sources import catalog
@@ -41,12 +42,16 @@ def streaming_json_ingest(spark: SparkSession, data_dir: str, target: str | None
     return feed.read_ingested(spark, target)
 
 
+def _run_to_end(spark: SparkSession, result: DataFrame, target: str, keys: list[str]) -> DataFrame:
+    feed.start_aggregate(result, f"{target}/result", f"{target}/_checkpoint").awaitTermination()
+    return feed.read_aggregate(spark, f"{target}/result", result, keys)
+
+
 def streaming_titles_per_country(spark: SparkSession, data_dir: str,
                                  target: str | None = None) -> DataFrame:
     target = target or fresh_dir(spark, "stream_country_counts")
     result = feed.titles_per_country_stream(feed_stream(spark, data_dir))
-    feed.start_aggregate(result, f"{target}/result", f"{target}/_checkpoint").awaitTermination()
-    return feed.read_aggregate(spark, f"{target}/result", result)
+    return _run_to_end(spark, result, target, ["platform", "country"])
 
 
 STREAMING_TITLES_PER_COUNTRY_SQL = f"""
@@ -61,8 +66,7 @@ def streaming_daily_arrivals(spark: SparkSession, data_dir: str,
                              target: str | None = None) -> DataFrame:
     target = target or fresh_dir(spark, "stream_daily_arrivals")
     result = feed.daily_arrivals_stream(feed_stream(spark, data_dir))
-    feed.start_aggregate(result, f"{target}/result", f"{target}/_checkpoint").awaitTermination()
-    return feed.read_aggregate(spark, f"{target}/result", result)
+    return _run_to_end(spark, result, target, ["platform", "arrival_day"])
 
 
 STREAMING_DAILY_ARRIVALS_SQL = """
@@ -72,3 +76,22 @@ SELECT platform, CAST(received_at AS DATE) AS arrival_day, count(*) AS docs,
        CAST(sum(CASE WHEN json_valid(body) THEN 0 ELSE 1 END) AS BIGINT) AS bad_docs
 FROM catalog_json_docs GROUP BY ALL
 """
+
+
+def streaming_issue_titles(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Titles on social issues in the feed, each reported once per topic, when it first appears."""
+    target = target or fresh_dir(spark, "stream_issue_titles")
+    terms = catalog.topic_terms(spark, data_dir)
+    result = feed.issue_titles_stream(feed_stream(spark, data_dir), load_topics(terms))
+    found = _run_to_end(spark, result, target, ["platform", "show_id", "topic_id"])
+    return (found.join(terms.select("topic_id", "topic"), "topic_id")
+            .select("platform", "show_id", "topic_id", "topic", "first_received_at"))
+
+
+STREAMING_ISSUE_TITLES_SQL = f"""
+WITH imported AS ({IMPORT_JSON_CATALOGUE_SQL})
+SELECT i.platform, show_id, topic_id, topic, min(received_at) AS first_received_at
+FROM imported i JOIN catalog_json_docs d USING (doc_id)
+JOIN topic_terms k ON contains(description, term_a) AND (term_b IS NULL OR contains(description, term_b))
+WHERE show_id IS NOT NULL GROUP BY ALL
+"""

@@ -31,7 +31,9 @@ def records(spark: SparkSession, log: str, ddl: str) -> list[Row]:
     """All commit records of a log; empty when nothing was committed yet."""
     try:
         return spark.read.schema(ddl).json(log).collect()
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return []
 
 

@@ -69,11 +69,6 @@ def read_materialized(spark: SparkSession, folder: str, schema: T.StructType,
     return read_back(spark, f"{folder}/v={latest['attempt']}", schema, columns)
 
 
-def append_table(df: DataFrame, path: str, partition_by: str | None = "platform") -> None:
-    """Append rows to a table without deduplication (insert semantics)."""
-    write_titles(df, path, append=True, partition_by=partition_by)
-
-
 def scan_titles(spark: SparkSession, path: str, schema: T.StructType,
                 platform: str | None = None) -> DataFrame:
     """Open a stored, platform-partitioned titles table, optionally one platform only.

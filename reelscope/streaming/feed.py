@@ -1,21 +1,22 @@
 """Continuous ingestion of JSON feed documents with Structured Streaming.
 
 The feed is a folder of Parquet files of documents (doc_id, platform,
-file_name, received_at, body) that grows as documents arrive.  Three
+file_name, received_at, body) that grows as documents arrive.  Four
 streaming jobs read it:
 
 * :func:`start_ingest` appends typed title rows and quarantines bad bodies;
-* :func:`start_titles_per_country` keeps running counts per platform and
+* :func:`titles_per_country_stream` keeps running counts per platform and
   country token;
-* :func:`start_daily_arrivals` counts documents, title objects and bad
-  documents per platform and arrival day in one-day event-time windows.
+* :func:`daily_arrivals_stream` counts documents, title objects and bad
+  documents per platform and arrival day in one-day event-time windows;
+* :func:`issue_titles_stream` reports titles on social issues when they first appear.
 
 Every job keeps its progress (and its aggregation state) in a checkpoint, so
 a restart resumes exactly where the last completed micro-batch ended.  The
 ingest uses Spark's file sink, whose log of committed files makes a replayed
 micro-batch a no-op; the aggregates use ``foreachBatch`` into a new attempt
 folder per micro-batch followed by a commit record, and readers take the
-latest recorded result.  Nothing is overwritten.  No
+latest recorded row of each key.  Nothing is overwritten.  No
 watermark is set by default, so no document is dropped for arriving late;
 the aggregation state is one row per key (platform and country, or platform
 and day), which stays small.
@@ -23,6 +24,8 @@ and day), which stays small.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,6 +33,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from reelscope.functions.text import pieces
+from reelscope.operators.topics import Topic, with_topic_ids
 from reelscope.operators.versions import utc_day
 from reelscope.schema import JSON_DOC_SCHEMA
 from reelscope.sources import commits, json_feed
@@ -118,13 +122,21 @@ def daily_arrivals_stream(docs: DataFrame, watermark: str | None = None) -> Data
                     "bad_docs"))
 
 
+def issue_titles_stream(docs: DataFrame, topics: Sequence[Topic]) -> DataFrame:
+    """Each title once per topic its description matches, with the time it first did."""
+    items = docs.select("platform", "received_at", F.explode(json_feed.parse_items("body")).alias("item"))
+    titles = items.select("platform", "received_at", "item.show_id", "item.description").where("show_id is not null")
+    matched = with_topic_ids(titles, topics, keep=["platform", "show_id", "received_at"])
+    return (matched.select("platform", "show_id", F.explode("topic_ids").alias("topic_id"), "received_at")
+            .groupBy("platform", "show_id", "topic_id").agg(F.min("received_at").alias("first_received_at")))
+
+
 def start_aggregate(result: DataFrame, target: str, checkpoint: str,
                     available_now: bool = True) -> StreamingQuery:
-    """Keep a small streaming aggregate's full, current result under ``target``.
+    """Keep the current result of a streaming aggregate under ``target``.
 
-    The state lives in the checkpoint; each micro-batch writes the complete
-    result (one row per key) to a new attempt folder of its epoch and records
-    it.  Readers take the latest recorded epoch, so a replayed micro-batch
+    The state lives in the checkpoint; each micro-batch writes the rows that it changed
+    to a new attempt folder of its epoch and records it, so a replayed micro-batch
     simply records the same rows again.
     """
     def write(df: DataFrame, epoch: int) -> None:
@@ -132,28 +144,23 @@ def start_aggregate(result: DataFrame, target: str, checkpoint: str,
         df.write.mode("errorifexists").parquet(f"{target}/epoch={epoch}/attempt={attempt}")
         commits.record(df.sparkSession, f"{target}/_done", (int(epoch), attempt), _DONE)
 
-    writer = (result.writeStream.outputMode("complete").foreachBatch(write)
+    writer = (result.writeStream.outputMode("update").foreachBatch(write)
               .option("checkpointLocation", checkpoint))
     return _run(writer, available_now)
 
 
-def read_aggregate(spark: SparkSession, target: str, result: DataFrame) -> DataFrame:
-    """The latest stored result of a streaming aggregate; empty (same columns) before the
-    first micro-batch."""
+def read_aggregate(spark: SparkSession, target: str, result: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The latest recorded row of each key of a streaming aggregate; empty (same columns)
+    before the first micro-batch."""
     schema = T.StructType([T.StructField(f.name, f.dataType, True) for f in result.schema.fields])
-    done = commits.first_attempts(commits.records(spark, f"{target}/_done", _DONE), "epoch")
-    if not done:
+    try:
+        done = spark.read.schema(_DONE).json(f"{target}/_done").select("attempt")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
-    epoch = max(done)
-    return spark.read.schema(schema).parquet(f"{target}/epoch={epoch}/attempt={done[epoch]}")
-
-
-def start_titles_per_country(docs: DataFrame, target: str, checkpoint: str,
-                             available_now: bool = True) -> StreamingQuery:
-    return start_aggregate(titles_per_country_stream(docs), target, checkpoint, available_now)
-
-
-def start_daily_arrivals(docs: DataFrame, target: str, checkpoint: str,
-                         available_now: bool = True, watermark: str | None = None) -> StreamingQuery:
-    return start_aggregate(daily_arrivals_stream(docs, watermark), target, checkpoint,
-                           available_now)
+    stored = T.StructType(schema.fields + [T.StructField("epoch", T.LongType()), T.StructField("attempt", T.StringType())])
+    values = [c for c in result.columns if c not in keys]
+    rows = spark.read.schema(stored).parquet(target).join(done, "attempt", "left_semi")
+    return (rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "epoch").alias("latest"))
+            .select(*keys, "latest.*").select(*result.columns))

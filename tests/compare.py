@@ -7,7 +7,8 @@ import os
 
 import duckdb
 
-TABLES = ["catalog_titles", "catalog_lines", "catalog_json_docs", "timing_samples", "topic_terms"]
+TABLES = ["catalog_titles", "catalog_lines", "catalog_json_docs", "timing_samples", "topic_terms",
+          "cast_roles"]
 
 
 def _connect(data_dir: str):

@@ -105,10 +105,10 @@ def test_streaming_counts_resume_without_recounting(spark, data_root, tmp_dir):
     target = f"{tmp_dir}/counts"
     for path, table in _split_feed(spark, d, source, 3):
         pq.write_table(table, path)
-        feed.start_titles_per_country(feed.read_feed(spark, source), f"{target}/result",
-                                      f"{target}/_checkpoint").awaitTermination()
+        feed.start_aggregate(feed.titles_per_country_stream(feed.read_feed(spark, source)), f"{target}/result",
+                             f"{target}/_checkpoint").awaitTermination()
     result = feed.titles_per_country_stream(feed.read_feed(spark, source))
-    got = feed.read_aggregate(spark, f"{target}/result", result).select("platform", "country", "n")
+    got = feed.read_aggregate(spark, f"{target}/result", result, ["platform", "country"]).select("platform", "country", "n")
     assert _rows(got) == expected
 
 
@@ -122,10 +122,10 @@ def test_daily_arrivals_count_late_documents(spark, data_root, tmp_dir):
     # the second delivery is late and must still update its day.
     for path, table in reversed(parts):
         pq.write_table(table, path)
-        feed.start_daily_arrivals(feed.read_feed(spark, source), f"{target}/result",
-                                  f"{target}/_checkpoint").awaitTermination()
+        feed.start_aggregate(feed.daily_arrivals_stream(feed.read_feed(spark, source)), f"{target}/result",
+                             f"{target}/_checkpoint").awaitTermination()
     got = feed.read_aggregate(spark, f"{target}/result",
-                              feed.daily_arrivals_stream(feed.read_feed(spark, source)))
+                              feed.daily_arrivals_stream(feed.read_feed(spark, source)), ["platform", "arrival_day"])
     assert got.agg(F.sum("docs")).first()[0] == catalog.json_docs(spark, d).count()
     assert got.count() == got.select("platform", "arrival_day").distinct().count()
 

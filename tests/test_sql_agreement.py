@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from reelscope.plans import (basics, genres, issues, loading, people, quality, streams, topics,
-                             versions)
+from reelscope.plans import (basics, current, explore, genres, issues, loading, people, quality, streams,
+                             topics, versions)
 from tests.compare import assert_same_rows, duckdb_rows, duckdb_schema
 
 CASES = [
@@ -108,6 +108,15 @@ CASES = [
     ("streaming_json_ingest", streams.streaming_json_ingest, loading.IMPORT_JSON_CATALOGUE_SQL),
     ("streaming_titles_per_country", streams.streaming_titles_per_country,
      streams.STREAMING_TITLES_PER_COUNTRY_SQL),
+    ("streaming_issue_titles", streams.streaming_issue_titles, streams.STREAMING_ISSUE_TITLES_SQL),
+    ("title_pattern_search", explore.title_pattern_search, explore.TITLE_PATTERN_SEARCH_SQL),
+    ("issue_title_profile", current.issue_title_profile, current.ISSUE_TITLE_PROFILE_SQL),
+    ("platform_topic_comparison", current.platform_topic_comparison, current.PLATFORM_TOPIC_COMPARISON_SQL),
+    ("cast_role_profile", current.cast_role_profile, current.CAST_ROLE_PROFILE_SQL),
+    ("fill_missing_countries", current.fill_missing_countries, current.FILL_MISSING_COUNTRIES_SQL),
+    ("clean_catalogue", current.clean_catalogue, current.CLEAN_CATALOGUE_SQL),
+    ("export_delimited_catalogue", current.export_delimited_catalogue, current.EXPORT_DELIMITED_CATALOGUE_SQL),
+    ("unified_catalogue", current.unified_catalogue, current.UNIFIED_CATALOGUE_SQL),
     ("streaming_daily_arrivals", streams.streaming_daily_arrivals,
      streams.STREAMING_DAILY_ARRIVALS_SQL),
 ]
