@@ -51,7 +51,8 @@ def histogram(freq: DataFrame, bins: int, by: Sequence[str] = BY) -> DataFrame:
     width = F.col("hi") - F.col("lo")
     bin_of = F.when(width == 0, F.lit(bins // 2).cast("long")).otherwise(
         F.least(F.expr(f"((n - lo) * {bins}) div (hi - lo)"), F.lit(bins - 1).cast("long")))
-    counts = (freq.join(ranges, by).select(*by, bin_of.alias("bin"))
+    counts = (freq.join(F.broadcast(ranges), by)  # one row per group
+              .select(*by, bin_of.alias("bin"))
               .groupBy(*by, "bin").agg(F.count(F.lit(1)).alias("n_groups")))
     all_bins = ranges.select(*by, "lo", "hi",
                              F.explode(F.sequence(F.lit(0).cast("long"),

@@ -22,13 +22,12 @@ def import_json_catalogue(spark: SparkSession, data_dir: str, target: str | None
                           append: bool = False) -> DataFrame:
     """Load the JSON feed documents into a titles table, bad documents quarantined.
 
-    Writes ``<target>/titles`` (partitioned by platform) and
-    ``<target>/quarantine``; fails if they exist unless ``append`` is set.
+    Both are stored in ``<target>``, which ``json_feed.read_imported`` and
+    ``json_feed.read_quarantine`` read; fails if it exists unless ``append`` is set.
     """
     target = target or fresh_dir(spark, "json_import")
-    json_feed.import_json_documents(catalog.json_docs(spark, data_dir), f"{target}/titles",
-                                    f"{target}/quarantine", append=append)
-    return json_feed.read_imported(spark, f"{target}/titles")
+    json_feed.import_json_documents(catalog.json_docs(spark, data_dir), target, append=append)
+    return json_feed.read_imported(spark, target)
 
 
 _JSON_FIELDS = []
@@ -57,9 +56,8 @@ def import_delimited_catalogue(spark: SparkSession, data_dir: str, target: str |
     """Load the delimited export lines into a titles table, quarantining blank,
     header and short lines with their reason."""
     target = target or fresh_dir(spark, "delimited_import")
-    delimited.import_lines(catalog.lines(spark, data_dir), f"{target}/titles",
-                           f"{target}/quarantine", append=append)
-    return delimited.read_imported(spark, f"{target}/titles")
+    delimited.import_lines(catalog.lines(spark, data_dir), target, append=append)
+    return delimited.read_imported(spark, target)
 
 
 _DELIM_FIELDS = []

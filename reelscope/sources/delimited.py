@@ -6,12 +6,12 @@ were produced.  Two views exist:
 * :func:`scan_lines` -- every non-blank line as twelve text fields, headers
   and short lines included (what a plain line splitter sees);
 * :func:`import_lines` -- the typed titles table, with blank, header and short
-  lines sent to a quarantine table with a reason.
+  lines quarantined with a reason.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,11 +31,6 @@ IMPORTED_SCHEMA = T.StructType(
 
 QUARANTINE_COLUMNS = ["line_id", "platform", "file_name", "line_no", "reason", "line"]
 
-QUARANTINE_SCHEMA = T.StructType([
-    T.StructField("line_id", T.LongType()), T.StructField("platform", T.StringType()),
-    T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType()),
-    T.StructField("reason", T.StringType()), T.StructField("line", T.StringType())])
-
 
 def _split(lines: DataFrame) -> DataFrame:
     clean = strip_one_cr("line")
@@ -63,37 +58,44 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     return split.withColumn("reason", reason)
 
 
+def _typed_fields() -> list[Column]:
+    return [(digits_to_int(_field(i)) if f == "release_year" else _field(i)).alias(f) for i, f in enumerate(TITLE_FIELDS)]
+
+
 def typed_titles(classified: DataFrame) -> DataFrame:
     """Typed title rows of the lines that passed classification."""
-    cols = []
-    for i, f in enumerate(TITLE_FIELDS):
-        value = _field(i)
-        cols.append((digits_to_int(value) if f == "release_year" else value).alias(f))
     return (classified.where(F.col("reason").isNull())
-            .select("line_id", "platform", "file_name", "line_no", *cols))
+            .select("line_id", "platform", "file_name", "line_no", *_typed_fields()))
 
 
 def quarantined(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
 
 
-def import_lines(lines: DataFrame, titles_path: str, quarantine_path: str,
-                 append: bool = False) -> None:
-    """Load export lines into a titles table partitioned by platform, quarantining the rest."""
-    classified = classify_lines(lines).persist()
-    try:
-        tables.write_titles(typed_titles(classified), titles_path, append=append)
-        tables.write_titles(quarantined(classified), quarantine_path, append=append)
-    finally:
-        classified.unpersist()
+def import_lines(lines: DataFrame, path: str, append: bool = False) -> None:
+    """Load export lines into one table partitioned by kind (title or bad) and platform.
+
+    Titles and quarantined lines are written together, so each line is read and split once.
+    """
+    classified = classify_lines(lines)
+    bad = F.col("reason").isNotNull()
+    rows = classified.select("line_id", "platform", "file_name", "line_no", *_typed_fields(), "reason",
+                             F.when(bad, F.col("line")).alias("line"), F.when(bad, "bad").otherwise("title").alias("kind"))
+    tables.write_titles(rows, path, append, ["kind", "platform"])
+
+
+_STORED_SCHEMA = T.StructType(
+    IMPORTED_SCHEMA.fields + [T.StructField(c, T.StringType()) for c in ("reason", "line", "kind")])
 
 
 def read_imported(spark: SparkSession, path: str) -> DataFrame:
-    return tables.read_back(spark, path, IMPORTED_SCHEMA, IMPORTED_COLUMNS)
+    """The titles of an import."""
+    return tables.read_back(spark, path, _STORED_SCHEMA).where("kind = 'title'").select(*IMPORTED_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
-    return tables.read_back(spark, path, QUARANTINE_SCHEMA, QUARANTINE_COLUMNS)
+    """The blank, header and short lines of an import, with the reason."""
+    return tables.read_back(spark, path, _STORED_SCHEMA).where("kind = 'bad'").select(*QUARANTINE_COLUMNS)
 
 
 def year_text(lines: DataFrame) -> DataFrame:

@@ -83,37 +83,12 @@ def titles_from_docs(docs: DataFrame) -> DataFrame:
     return explode_titles(with_items(docs))
 
 
-def import_json_documents(docs: DataFrame, titles_path: str, quarantine_path: str,
-                          append: bool = False) -> None:
-    """Load feed documents into a titles table partitioned by platform.
-
-    Unparseable bodies go to the quarantine table with their doc_id and
-    file_name.  Nothing is deduplicated: re-sent copies are loaded again.
-    The parsed documents are persisted so the bodies are parsed once for both
-    outputs; lost blocks are recomputed from the source.
-    """
-    parsed = with_items(docs).persist()
-    try:
-        tables.write_titles(explode_titles(parsed), titles_path, append=append)
-        tables.write_titles(bad_documents(parsed), quarantine_path, append=append)
-    finally:
-        parsed.unpersist()
-
-
-def read_imported(spark: SparkSession, path: str) -> DataFrame:
-    return tables.read_back(spark, path, IMPORTED_SCHEMA, IMPORTED_COLUMNS)
-
-
 QUARANTINE_SCHEMA = T.StructType([
     T.StructField("doc_id", T.LongType()), T.StructField("platform", T.StringType()),
     T.StructField("file_name", T.StringType()), T.StructField("received_at", T.TimestampType()),
     T.StructField("reason", T.StringType())])
 
 
-def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
-    return tables.read_back(spark, path, QUARANTINE_SCHEMA, QUARANTINE_COLUMNS)
-
-
 def count_items(items: Column) -> Column:
     """Number of title objects of a parsed body; 0 for an invalid one."""
     return F.coalesce(F.size(items), F.lit(0))
@@ -146,3 +121,22 @@ COMBINED_SCHEMA = T.StructType(
     IMPORTED_SCHEMA.fields
     + [T.StructField("file_name", T.StringType()), T.StructField("received_at", T.TimestampType()),
        T.StructField("reason", T.StringType()), T.StructField("kind", T.StringType())])
+
+
+def import_json_documents(docs: DataFrame, path: str, append: bool = False) -> None:
+    """Load feed documents into one table partitioned by kind (title or bad) and platform.
+
+    Titles and quarantined documents are written together, so each body is read and parsed
+    once.  Nothing is deduplicated: re-sent copies are loaded again.
+    """
+    tables.write_titles(titles_and_bad(docs), path, append, ["kind", "platform"])
+
+
+def read_imported(spark: SparkSession, path: str) -> DataFrame:
+    """The titles of an import."""
+    return tables.read_back(spark, path, COMBINED_SCHEMA).where("kind = 'title'").select(*IMPORTED_COLUMNS)
+
+
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """The documents of an import whose body is not valid JSON."""
+    return tables.read_back(spark, path, COMBINED_SCHEMA).where("kind = 'bad'").select(*QUARANTINE_COLUMNS)

@@ -16,7 +16,7 @@ from reelscope.sources import commits
 
 
 def write_titles(df: DataFrame, path: str, append: bool = False,
-                 partition_by: str | None = "platform") -> None:
+                 partition_by: str | list[str] | None = "platform") -> None:
     """Write a titles table; fail if it exists unless ``append`` is set."""
     writer = df.write.mode("append" if append else "errorifexists")
     if partition_by:
