@@ -33,10 +33,21 @@ def credit_nodes(titles: DataFrame, column: str = "director") -> DataFrame:
             .distinct())
 
 
+def _credit_lists(titles: DataFrame, column: str) -> DataFrame:
+    """The sorted distinct pieces of each row that credits at least two."""
+    lists = titles.select(F.array_sort(F.array_distinct(pieces(column, keep_empty=False))).alias("l"))
+    return lists.where(F.size("l") > 1)
+
+
+def credit_links(titles: DataFrame, column: str = "director") -> DataFrame:
+    """Edges from the first piece of each row to its others: the same components as all pairs, with fewer edges."""
+    return (_credit_lists(titles, column)
+            .select(F.get("l", F.lit(0)).alias("src"), F.explode(F.slice("l", F.lit(2), F.size("l"))).alias("dst")).distinct())
+
+
 def credit_edges(titles: DataFrame, column: str = "director") -> DataFrame:
     """Undirected edges (src < dst) between distinct pieces credited on the same row."""
-    lists = titles.select(F.array_sort(F.array_distinct(pieces(column, keep_empty=False))).alias("l"))
-    return (lists.where(F.size("l") > 1).select(F.explode(pairs_of(F.col("l"))).alias("e"))
+    return (_credit_lists(titles, column).select(F.explode(pairs_of(F.col("l"))).alias("e"))
             .select("e.src", "e.dst").distinct())
 
 

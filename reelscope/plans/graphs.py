@@ -12,7 +12,7 @@ from reelscope.sources import catalog
 def co_director_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each director piece with its component (least linked piece) and component size."""
     t = catalog.titles(spark, data_dir).select("director")
-    out = graph.components_with_size(graph.credit_nodes(t), graph.credit_edges(t))
+    out = graph.components_with_size(graph.credit_nodes(t), graph.credit_links(t))
     return out.withColumnRenamed("node", "director")
 
 
