@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 SENTENCE_PENALTY = 12
 MIDDLE_PENALTY = 200
@@ -31,6 +32,8 @@ MIDDLE_PENALTY = 200
 BLOCK_TOKENS = 1_000_000
 _MIDDLE_STEP = 64
 _CACHED_WORDS = 1_000_000
+#: Symbols that end many words and never join the letters before them.
+_SYMBOLS = b".,;:!?%&$#*"
 
 
 class WordTokenizer:
@@ -45,7 +48,8 @@ class WordTokenizer:
         self._tokenizer = Tokenizer.from_str(definition)
         self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._words: dict[bytes, bytes] = {}
-        self._marks = dict(zip((b".", b","), self._encode_all([".", ","])))
+        to_units = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self._letters = {c: to_units(c)[0][0] for c in map(chr, range(0x250)) if c.isalpha() and c == c.lower()}
         vocabulary = self._tokenizer.get_vocab()
         self.ends_sentence = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_sentence[[i for t, i in vocabulary.items() if t.endswith((".</w>", "!</w>", "?</w>"))]] = True
@@ -66,22 +70,34 @@ class WordTokenizer:
     def _learn(self, words: set[bytes]) -> None:
         """Add the ids of new words.
 
-        A run of ASCII letters is one unit for the tokenizer's model, and a full stop or comma after
-        it is another, so most words need no normalising and splitting.
+        A run of letters is one unit for the tokenizer's model, and the symbols after it are another,
+        so most words need no normalising and splitting.
         """
         known, tokenize, rest = self._words, self._tokenizer.model.tokenize, []
         for word in words:
-            mark = word[-1:] if word[-1:] in self._marks else b""
-            letters = word[:len(word) - len(mark)]
-            if not letters.isalpha():
+            stem = word.rstrip(_SYMBOLS)
+            unit = self._unit(stem)
+            if not unit:
                 rest.append(word)
                 continue
-            if letters not in known:
-                known[letters] = array("I", [t.id for t in tokenize(letters.decode())]).tobytes()
-            if mark:
-                known[word] = known[letters] + self._marks[mark]
+            if stem not in known:
+                known[stem] = array("I", [t.id for t in tokenize(unit)]).tobytes()
+            if len(stem) < len(word):
+                symbols = word[len(stem):]
+                if symbols not in known:
+                    known[symbols] = self._encode_all([symbols.decode()])[0]
+                known[word] = known[stem] + known[symbols]
         known.update(zip(rest, self._encode_all([w.decode() for w in rest])))
 
+    def _unit(self, word: bytes) -> str:
+        """The form in which the model reads a word of lower-case Latin letters; empty for other words."""
+        if word.isalpha():
+            return word.decode()
+        try:
+            return "".join([self._letters[c] for c in word.decode()])
+        except KeyError:
+            return ""
+
     def _encode_all(self, texts: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes()
                 for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]

@@ -25,7 +25,7 @@ TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 def texts():
     """Made-up texts: accents, contractions, special-token strings, blanks, long and repeated rows."""
     rng = random.Random(3)
-    words = ["The", "it's", "Ünder", "été", "42nd", "ΣΑΣ", "end.", "stop!", "a b", "x,y", "don't,", "日本語。"]
+    words = ["The", "it's", "Ünder", "été", "42nd", "ΣΑΣ", "end.", "stop!", "a b", "x,y", "don't,", "日本語。", "œuvre***", "Maße%%%.", "a(.", "e\u0301t.", "ǆ!?"]
     prose = lambda n: " ".join(rng.choice(words) for _ in range(n))
     docs = [prose(rng.randrange(1, 900)) for _ in range(120)]
     docs += [None, "", " \n\t", "a <|endoftext|> b", "A <|ENDOFTEXT|> b", "x" * 30_000, prose(9000), docs[0], docs[0]]
