@@ -86,6 +86,7 @@ def read_current_state(spark: SparkSession, table: str) -> DataFrame | None:
 def upsert_current_state(rows: DataFrame, table: str) -> int:
     """Merge stored rows into the current-state table at ``table``; return its version.
 
+    A ``record_id`` must not occur twice in ``rows``.
     Rows whose ``record_id`` was merged before are skipped, so rerunning a
     merge on the same input leaves the table unchanged (no new version).
     Each merge writes the new state and its ledger entries into a new attempt
@@ -96,7 +97,6 @@ def upsert_current_state(rows: DataFrame, table: str) -> int:
     spark = rows.sparkSession
     done = _committed(spark, table)
     version = max(done, default=0)
-    rows = rows.dropDuplicates(["record_id"])
     if version:
         keys = [f"{v}/{a}" for v, a in done.items()]
         ledger = (spark.read.schema("record_id long, platform string, show_id string, "
@@ -105,22 +105,18 @@ def upsert_current_state(rows: DataFrame, table: str) -> int:
         fresh = rows.join(ledger.select("record_id"), "record_id", "left_anti")
     else:
         fresh = rows
-    fresh = fresh.persist()
-    try:
-        if fresh.isEmpty():
-            return version
-        state = current_state(fresh)
-        if version:
-            state = _combine(read_current_state(spark, table), state)
-        nxt = version + 1
-        attempt = commits.new_attempt()
-        state.write.mode("errorifexists").parquet(f"{table}/state/v={nxt}/attempt={attempt}")
-        (fresh.select("record_id", *KEY).write.mode("errorifexists")
-         .parquet(f"{table}/ledger/v={nxt}/attempt={attempt}"))
-        commits.record(spark, f"{table}/_commits", (nxt, attempt), _COMMITS)
-        return nxt
-    finally:
-        fresh.unpersist()
+    if fresh.isEmpty():
+        return version
+    state = current_state(fresh)
+    if version:
+        state = _combine(read_current_state(spark, table), state)
+    nxt = version + 1
+    attempt = commits.new_attempt()
+    state.write.mode("errorifexists").parquet(f"{table}/state/v={nxt}/attempt={attempt}")
+    (fresh.select("record_id", *KEY).write.mode("errorifexists")
+     .parquet(f"{table}/ledger/v={nxt}/attempt={attempt}"))
+    commits.record(spark, f"{table}/_commits", (nxt, attempt), _COMMITS)
+    return nxt
 
 
 def repeated_records(rows: DataFrame) -> DataFrame:
