@@ -104,7 +104,7 @@ def director_credit_materialize(spark: SparkSession, data_dir: str,
         digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
         name = f"director_credits_{digest}"
     counts = agg.count_by(catalog.titles(spark, data_dir), ["director"])
-    return tables.materialize(counts, named_dir(spark, "results", name))
+    return tables.materialize(counts, named_dir(spark, "results", name), name)
 
 
 DIRECTOR_CREDIT_MATERIALIZE_SQL = """

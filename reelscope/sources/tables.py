@@ -35,10 +35,11 @@ def read_back(spark: SparkSession, path: str, schema: T.StructType,
     return df.select(*(columns or schema.fieldNames()))
 
 
-def materialize(df: DataFrame, folder: str, partition_by: str | None = None) -> DataFrame:
+def materialize(df: DataFrame, folder: str, name: str, partition_by: str | None = None) -> DataFrame:
     """Store a result under a name, replacing earlier contents, and read it back.
 
-    Each run writes a new version folder and then records it as the current
+    The catalogue view ``name`` always shows the latest result alone, so it is read with
+    ``spark.table(name)``.  Each run writes a new version folder and then records it as the current
     one; readers of the name see only the latest recorded version, so the
     result is replaced without deleting anything and an interrupted run
     leaves the previous result in place.  The returned DataFrame reads the
@@ -53,7 +54,9 @@ def materialize(df: DataFrame, folder: str, partition_by: str | None = None) ->
     seq = 1 + max((r["seq"] for r in commits.records(spark, f"{folder}/_versions", _VERSIONS)),
                   default=0)
     commits.record(spark, f"{folder}/_versions", (seq, attempt), _VERSIONS)
-    return read_materialized(spark, folder, df.schema, df.columns)
+    columns = ", ".join(f"`{c}`" for c in df.columns)
+    spark.sql(f"CREATE OR REPLACE VIEW `{name}` AS SELECT {columns} FROM parquet.`{folder}/v={attempt}`")
+    return spark.table(f"`{name}`")
 
 
 _VERSIONS = "seq long, attempt string"

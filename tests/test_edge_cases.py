@@ -11,6 +11,8 @@ from pyspark.sql.utils import AnalysisException
 from reelscope.functions.text import digits_to_int, dmy_date, split_literal, year_token
 from reelscope.operators import distribution as dist
 from reelscope.plans import basics, genres, issues, loading, quality
+from reelscope.session import named_dir
+from reelscope.sources import tables
 from tests.helpers import write_table, write_titles
 
 
@@ -221,7 +223,9 @@ def test_materialised_result_is_replaced(spark, data_root):
     d = f"{data_root}/sf0.001"
     once = sorted(map(repr, loading.director_credit_materialize(spark, d, "edge_case").collect()))
     twice = sorted(map(repr, loading.director_credit_materialize(spark, d, "edge_case").collect()))
-    assert once == twice and len(once) > 0
+    assert once == twice == sorted(map(repr, spark.table("edge_case").collect())) and len(once) > 0
+    stored = tables.read_materialized(spark, named_dir(spark, "results", "edge_case"), spark.table("edge_case").schema)
+    assert sorted(map(repr, stored.collect())) == once
 
 
 def test_invalid_value_checks_let_nulls_pass(spark, tmp_dir):
