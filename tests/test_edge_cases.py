@@ -339,7 +339,7 @@ def test_json_files_array_or_single_object(spark, tmp_dir):
 
 
 def test_platform_scan_of_a_stored_table(spark, data_root):
-    from reelscope.sources import delimited, tables
+    from reelscope.sources import delimited
     d = f"{data_root}/sf0.001"
     stored = loading.import_delimited_catalogue(spark, d)
     path = stored.inputFiles()[0].split("/platform=")[0]
