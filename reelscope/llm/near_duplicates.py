@@ -58,8 +58,9 @@ def _fingerprint_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
                 sizes.append(len(shingles))
                 sketches.append(shingles[:SKETCH_SIZE])
         yield pa.RecordBatch.from_pydict({
-            "doc_id": batch.column("doc_id"), "node": pa.array(nodes, pa.int64()),
-            "n_shingles": pa.array(sizes, pa.int64()), "sketch": pa.array(sketches, pa.list_(pa.int64()))})
+            "row": batch.column("row"), "node": pa.array(nodes, pa.int64()),
+            "n_shingles": pa.array(sizes, pa.int64()), "sketch": pa.array(sketches, pa.list_(pa.int64())),
+            "carried": batch.column("carried")})
 
 
 def _least_overlap(size: Column) -> Column:
@@ -133,18 +134,21 @@ def _link_rows(table: pa.Table) -> pa.Table:
     return pa.table({"src": node[group[linked]], "dst": node[linked]})
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """Group documents connected by links of at least 75 % shingle similarity.
+def row_key(docs: DataFrame) -> Column:
+    """Hash of a row's doc_id and text; only repeated rows share it."""
+    return F.xxhash64(docs["doc_id"], docs["text"])
 
-    Returns (doc_id, n_shingles, component_id, kept) per input row.
-    component_id is the least doc_id of the group, and ``kept`` marks the
-    document that has it.  Null, empty and wordless texts have no shingles and no
-    partners.  A row with a null doc_id is kept only where it is alone.  Repeated rows of one doc_id
-    stay together.  Other input columns are ignored.
+
+def copy_groups(docs: DataFrame, carried: Column) -> DataFrame:
+    """(row, n_shingles, label, carried) per input row; near copies have the same label.
+
+    ``row`` is the ``row_key``.  A text without words has no label.
     """
-    prints = reliable_checkpoint(docs.select("doc_id", "text").mapInArrow(
-        _fingerprint_rows, "doc_id long, node long, n_shingles long, sketch array<long>"))
-    owners = prints.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+    rows = docs.select(row_key(docs).alias("row"), "text", carried.alias("carried"))
+    prints = reliable_checkpoint(rows.mapInArrow(
+        _fingerprint_rows, "row long, node long, n_shingles long, sketch array<long>, carried "
+        + rows.schema["carried"].dataType.simpleString()))
+    owners = prints.where("node is not null").groupBy("node").agg(F.min("row").alias("row"))
     sets = prints.where("node is not null").select("node", "n_shingles", "sketch").dropDuplicates(["node"])
     families = _families(sets)
     sizes = (families.join(prints.where("node is not null").groupBy("node").agg(F.max("n_shingles").alias("n")), "node")
@@ -154,14 +158,26 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     members = (families.join(sizes, "family").join(owners, "node")
                .withColumn("block", block)
                .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-               .select("doc_id", "node", "family", F.least("block", other).alias("low"),
+               .select("row", "node", "family", F.least("block", other).alias("low"),
                        F.greatest("block", other).alias("high")))
-    links = (docs.select("doc_id", "text").join(members, "doc_id").dropDuplicates(["node", "low", "high"])
+    links = (rows.select("row", "text").join(members, "row").dropDuplicates(["node", "low", "high"])
              .select("node", "family", "low", "high", "text")
              .groupBy("family", "low", "high").applyInArrow(_link_rows, "src long, dst long"))
     groups = _components(reliable_checkpoint(links))
-    placed = (prints.select("doc_id", "node", "n_shingles").join(groups, "node", "left")
-              .withColumn("label", F.coalesce("label", "node")))
+    return (prints.select("row", "node", "n_shingles", "carried").join(groups, "node", "left")
+            .select("row", "n_shingles", F.coalesce("label", "node").alias("label"), "carried"))
+
+
+def near_duplicates(docs: DataFrame) -> DataFrame:
+    """Group documents connected by links of at least 75 % shingle similarity.
+
+    Returns (doc_id, n_shingles, component_id, kept) per input row.
+    component_id is the least doc_id of the group, and ``kept`` marks the
+    document that has it.  Null, empty and wordless texts have no shingles and no
+    partners.  A row with a null doc_id is kept only where it is alone.  Repeated rows of one doc_id
+    stay together.  Other input columns are ignored.
+    """
+    placed = copy_groups(docs, F.col("doc_id")).withColumnRenamed("carried", "doc_id")
     firsts = placed.where("label is not null").groupBy("label").agg(F.min("doc_id").alias("first"))
     component = F.when(F.col("label").isNull(), F.col("doc_id")).otherwise(F.col("first"))
     return (placed.join(firsts, "label", "left")

@@ -5,9 +5,10 @@ tokens, then by their leading and closing tokens.  Tokens with digits, such as d
 counters, count as a variable field.  A leaf of the tree is a template; what lies between
 its fixed tokens may vary.
 
-A line is boilerplate if its template occurs in many different surroundings.  The lines of
-a document with many copies recur as well, but between the same neighbours; those are left
-for near-duplicate removal, which keeps one whole copy.
+A line is boilerplate if its template occurs in many documents of which no two are near
+copies.  The lines of a document with many copies recur as well, but a group of near copies
+counts once, whatever its size; those lines are left for near-duplicate removal, which keeps
+one whole copy.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelscope.llm.near_duplicates import copy_groups, row_key
+
 LEADING, CLOSING = 5, 2
 _BLANKS = " \t\u000b\f\r"
 
@@ -29,35 +32,31 @@ def _template(line: Column) -> Column:
     return F.when(F.btrim(line, F.lit(_BLANKS)) != "", path[0])
 
 
-def recurring_templates(docs: DataFrame, surroundings: int = 10, most_alike: float = 0.5) -> DataFrame:
-    """(template) of lines found between at least ``surroundings`` different pairs of neighbours.
+def recurring_templates(places: DataFrame, documents: int = 10) -> DataFrame:
+    """(template) of lines found in at least ``documents`` groups of near copies; a document without copies is a group.
 
-    No pair of neighbours may account for more than ``most_alike`` of the occurrences.
+    ``places`` has the columns template and label, the latter naming the group.
     """
-    around = lambda path: F.transform(path, lambda t, i: F.struct(
-        t.alias("template"), F.xxhash64(F.when(i > 0, F.get(path, i - 1)), F.get(path, i + 1)).alias("between")))
-    paths = F.filter(F.transform(F.split("text", "\n"), _template), lambda t: t.isNotNull())
-    places = docs.select(F.explode(F.transform(F.array(paths), around)[0]).alias("line")).select("line.*")
-    return (places.groupBy("template", "between").agg(F.count(F.lit(1)).alias("n"))
-            .groupBy("template").agg(F.count(F.lit(1)).alias("kinds"), F.max("n").alias("most"), F.sum("n").alias("total"))
-            .where((F.col("kinds") >= surroundings) & (F.col("most") <= most_alike * F.col("total"))).select("template"))
+    return (places.distinct().groupBy("template").agg(F.count(F.lit(1)).alias("n"))
+            .where(F.col("n") >= documents).select("template"))
 
 
-def drop_template_lines(docs: DataFrame, surroundings: int = 10) -> DataFrame:
+def drop_template_lines(docs: DataFrame, documents: int = 10) -> DataFrame:
     """Cut all lines whose template recurs; returns (doc_id, n_lines, n_dropped, text) per input row.
 
     Other lines stay as they are, in order.  A null text stays null with no lines; a text of
     nothing but boilerplate becomes empty.  Repeated rows get the same result.  Other input columns are ignored.
     """
-    known = recurring_templates(docs.select("text"), surroundings)
-    key = F.xxhash64("doc_id", "text")
-    found = (docs.select(key.alias("document"), F.explode(F.array_distinct(F.transform(F.split("text", "\n"), _template))).alias("template"))
-             .join(known, "template").groupBy("document").agg(F.collect_set("template").alias("drop")))
+    templates = F.array_compact(F.array_distinct(F.transform(F.split("text", "\n"), _template)))
+    places = copy_groups(docs, templates).select("row", "label", F.explode("carried").alias("template"))
+    known = recurring_templates(places.select("template", "label"), documents)
+    found = (places.select("row", "template").join(known, "template")
+             .groupBy("row").agg(F.collect_set("template").alias("drop")))
     lines = F.split("text", "\n")
     kept = F.when(F.col("drop").isNull(), lines).otherwise(
         F.filter(lines, lambda line: ~F.coalesce(F.array_contains("drop", _template(line)), F.lit(False))))
     n_lines = F.coalesce(F.size(lines), F.lit(0))
-    return (docs.select("doc_id", "text", key.alias("document")).join(found, "document", "left")
+    return (docs.select("doc_id", "text", row_key(docs).alias("row")).join(found, "row", "left")
             .select("doc_id", F.when(F.col("text").isNull(), 0).otherwise(n_lines).alias("n_lines"), "text", kept.alias("kept"))
             .select("doc_id", "n_lines", F.when(F.col("text").isNull(), 0).otherwise(F.col("n_lines") - F.size("kept")).alias("n_dropped"),
                     F.when(F.col("text").isNotNull(), F.array_join("kept", "\n")).alias("text")))

@@ -114,6 +114,17 @@ def test_template_lines_go_and_copies_stay(spark):
         assert rows[i].text == (text and "\n".join(x for x in text.split("\n") if not x.startswith("Posted")))
 
 
+def test_shared_blocks_go_whole(spark):
+    """Every line of a shared block goes, also inner lines and the last line of the text."""
+    rng = random.Random(10)
+    for size in (2, 3, 5):
+        block = [f"Shared {i} {_prose(rng, 4)}" for i in range(size)]
+        bodies = [f"{_prose(rng, 20)}\n{_prose(rng, 30)}" for _ in range(12)]
+        texts = ["\n".join([body, *block]) for body in bodies]
+        rows = drop_template_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+        assert {r.doc_id: r.text for r in rows} == dict(enumerate(bodies))
+
+
 def test_pipeline_on_odd_rows(spark, data_root):
     path = os.path.join(data_root, "odd")
     docs = spark.read.parquet(f"{path}/documents.parquet").withColumn("label", F.lit(1)).withColumn("kept", F.lit("x"))
