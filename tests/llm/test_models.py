@@ -125,6 +125,19 @@ def test_shared_blocks_go_whole(spark):
         assert {r.doc_id: r.text for r in rows} == dict(enumerate(bodies))
 
 
+def test_copies_neither_make_nor_hide_a_template(spark):
+    """A large group of near copies keeps its own lines and loses the line that unrelated documents share."""
+    rng = random.Random(11)
+    shared, page = "All of this may be used freely", [_prose(rng, 15) for _ in range(12)]
+    bodies = [_prose(rng, 30) for _ in range(12)] + ["\n".join(page)] * 40
+    for i in range(40):
+        lines = list(page)
+        lines[i % 12] = f"edit{i} " + lines[i % 12]
+        bodies.append("\n".join(lines))
+    docs = spark.createDataFrame([(i, f"{body}\n{shared}") for i, body in enumerate(bodies)], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in drop_template_lines(docs).collect()} == dict(enumerate(bodies))
+
+
 def test_pipeline_on_odd_rows(spark, data_root):
     path = os.path.join(data_root, "odd")
     docs = spark.read.parquet(f"{path}/documents.parquet").withColumn("label", F.lit(1)).withColumn("kept", F.lit("x"))
