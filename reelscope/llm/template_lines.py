@@ -19,26 +19,31 @@ from pyspark.sql import functions as F
 from reelscope.llm.near_duplicates import copy_groups, row_key
 
 LEADING, CLOSING = 5, 2
+#: A line of so many words hardly recurs by chance, so fewer documents are enough for it.
+LONG_WORDS, LONG_DOCUMENTS = 5, 5
 _BLANKS = " \t\u000b\f\r"
 
 
 def _template(line: Column) -> Column:
-    """Hash of the tree path of a line; null for a line without tokens."""
+    """Hash of the tree path of a line, odd for long lines and even for short ones; null for a line without tokens."""
     tokens = F.split(F.btrim(line, F.lit(_BLANKS)), r"[ \t\x0B\f\r]+")
     fixed = lambda t: F.concat(F.slice(t, 1, LEADING), F.when(F.size(t) > LEADING + CLOSING, F.slice(t, -CLOSING, CLOSING))
                                .otherwise(F.slice(t, LEADING + 1, CLOSING)))
-    path = F.transform(F.array(tokens), lambda t: F.xxhash64(
-        F.size(t), F.transform(fixed(t), lambda x: F.when(x.rlike("[0-9]"), "<*>").otherwise(F.lower(x)))))
+    path = F.transform(F.array(tokens), lambda t: F.shiftleft(F.xxhash64(
+        F.size(t), F.transform(fixed(t), lambda x: F.when(x.rlike("[0-9]"), "<*>").otherwise(F.lower(x)))), 1)
+        + (F.size(t) >= LONG_WORDS).cast("int"))
     return F.when(F.btrim(line, F.lit(_BLANKS)) != "", path[0])
 
 
 def recurring_templates(places: DataFrame, documents: int = 10) -> DataFrame:
     """(template) of lines found in at least ``documents`` groups of near copies; a document without copies is a group.
 
-    ``places`` has the columns template and label, the latter naming the group.
+    ``places`` has the columns template and label, the latter naming the group.  For long lines
+    ``LONG_DOCUMENTS`` groups are enough.
     """
+    least = F.when(F.col("template").bitwiseAND(1) == 1, min(documents, LONG_DOCUMENTS)).otherwise(documents)
     return (places.distinct().groupBy("template").agg(F.count(F.lit(1)).alias("n"))
-            .where(F.col("n") >= documents).select("template"))
+            .where(F.col("n") >= least).select("template"))
 
 
 def drop_template_lines(docs: DataFrame, documents: int = 10) -> DataFrame:

@@ -138,6 +138,14 @@ def test_copies_neither_make_nor_hide_a_template(spark):
     assert {r.doc_id: r.text for r in drop_template_lines(docs).collect()} == dict(enumerate(bodies))
 
 
+def test_long_lines_need_fewer_documents(spark):
+    rng = random.Random(12)
+    long, short = "This text is free for all to use", "All free"
+    bodies = [_prose(rng, 30) for _ in range(6)]
+    docs = spark.createDataFrame([(i, f"{long}\n{body}\n{short}") for i, body in enumerate(bodies)], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in drop_template_lines(docs).collect()} == {i: f"{b}\n{short}" for i, b in enumerate(bodies)}
+
+
 def test_pipeline_on_odd_rows(spark, data_root):
     path = os.path.join(data_root, "odd")
     docs = spark.read.parquet(f"{path}/documents.parquet").withColumn("label", F.lit(1)).withColumn("kept", F.lit("x"))
