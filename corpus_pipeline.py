@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from reelscope.llm import decontamination, language
 from reelscope.llm.near_duplicates import near_duplicates
 from reelscope.llm.packing import pack_documents
-from reelscope.llm.template_lines import drop_template_lines
+from reelscope.llm.template_lines import cut_template_lines
 from reelscope.session import fresh_dir
 from reelscope.sources.catalog import read_table
 
@@ -35,13 +35,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut recurring template lines; documents stay, with their other lines."""
-    cut = (drop_template_lines(docs).where("n_dropped > 0").dropDuplicates(["doc_id"])
-           .select(F.struct("doc_id", "text").alias("cut")))
-    text = F.coalesce(F.col("cut.text"), F.col("d.text"))
-    new = {"text": text, "n_chars": F.when(F.col("cut").isNull(), F.col("d.n_chars")).otherwise(F.char_length(text))
-           .cast(docs.schema["n_chars"].dataType) if "n_chars" in docs.columns else None}
-    return (docs.alias("d").join(cut, F.col("d.doc_id") == F.col("cut.doc_id"), "left")
-            .select([new[c].alias(c) if c in new else F.col(f"d.`{c}`") for c in docs.columns]))
+    new = {"text": F.col("text")}
+    if "n_chars" in docs.columns:
+        new["n_chars"] = (F.when(F.col("n_dropped") > 0, F.char_length("text")).otherwise(F.col("doc.n_chars"))
+                          .cast(docs.schema["n_chars"].dataType))
+    return cut_template_lines(docs).select([new.get(c, F.col(f"doc.`{c}`")).alias(c) for c in docs.columns])
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

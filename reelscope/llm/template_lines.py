@@ -46,22 +46,28 @@ def recurring_templates(places: DataFrame, documents: int = 10) -> DataFrame:
             .where(F.col("n") >= least).select("template"))
 
 
-def drop_template_lines(docs: DataFrame, documents: int = 10) -> DataFrame:
-    """Cut all lines whose template recurs; returns (doc_id, n_lines, n_dropped, text) per input row.
+def cut_template_lines(docs: DataFrame, documents: int = 10) -> DataFrame:
+    """Cut all lines whose template recurs; returns (doc, n_lines, n_dropped, text) per input row.
 
-    Other lines stay as they are, in order.  A null text stays null with no lines; a text of
-    nothing but boilerplate becomes empty.  Repeated rows get the same result.  Other input columns are ignored.
+    ``doc`` is the input row with all its columns.  Other lines stay as they are, in order.  A null text stays
+    null with no lines; a text of nothing but boilerplate becomes empty.  Repeated rows get the same result.
     """
     templates = F.array_compact(F.array_distinct(F.transform(F.split("text", "\n"), _template)))
     places = copy_groups(docs, templates).select("row", "label", F.explode("carried").alias("template"))
     known = recurring_templates(places.select("template", "label"), documents)
     found = (places.select("row", "template").join(known, "template")
              .groupBy("row").agg(F.collect_set("template").alias("drop")))
-    lines = F.split("text", "\n")
+    text = F.col("doc.text")
+    lines = F.split(text, "\n")
     kept = F.when(F.col("drop").isNull(), lines).otherwise(
         F.filter(lines, lambda line: ~F.coalesce(F.array_contains("drop", _template(line)), F.lit(False))))
     n_lines = F.coalesce(F.size(lines), F.lit(0))
-    return (docs.select("doc_id", "text", row_key(docs).alias("row")).join(found, "row", "left")
-            .select("doc_id", F.when(F.col("text").isNull(), 0).otherwise(n_lines).alias("n_lines"), "text", kept.alias("kept"))
-            .select("doc_id", "n_lines", F.when(F.col("text").isNull(), 0).otherwise(F.col("n_lines") - F.size("kept")).alias("n_dropped"),
-                    F.when(F.col("text").isNotNull(), F.array_join("kept", "\n")).alias("text")))
+    return (docs.select(F.struct(*docs.columns).alias("doc"), row_key(docs).alias("row")).join(found, "row", "left")
+            .select("doc", F.when(text.isNull(), 0).otherwise(n_lines).alias("n_lines"), kept.alias("kept"))
+            .select("doc", "n_lines", F.when(text.isNull(), 0).otherwise(F.col("n_lines") - F.size("kept")).alias("n_dropped"),
+                    F.when(text.isNotNull(), F.array_join("kept", "\n")).alias("text")))
+
+
+def drop_template_lines(docs: DataFrame, documents: int = 10) -> DataFrame:
+    """(doc_id, n_lines, n_dropped, text) of ``cut_template_lines``; other input columns are ignored."""
+    return cut_template_lines(docs.select("doc_id", "text"), documents).select("doc.doc_id", "n_lines", "n_dropped", "text")

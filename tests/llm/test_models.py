@@ -146,6 +146,16 @@ def test_long_lines_need_fewer_documents(spark):
     assert {r.doc_id: r.text for r in drop_template_lines(docs).collect()} == {i: f"{b}\n{short}" for i, b in enumerate(bodies)}
 
 
+def test_boilerplate_goes_from_rows_that_share_an_id_or_have_none(spark):
+    rng = random.Random(13)
+    bodies = [_prose(rng, 30) for _ in range(12)]
+    ids = [1, 1, None, None, *range(2, 10)]
+    docs = spark.createDataFrame([(i, f"{b}\nAll of this may be used freely", 0) for i, b in zip(ids, bodies)],
+                                 "doc_id long, text string, n_chars long")
+    left = corpus_pipeline.drop_boilerplate(spark, docs, "").collect()
+    assert sorted(map(tuple, left), key=str) == sorted(((i, b, len(b)) for i, b in zip(ids, bodies)), key=str)
+
+
 def test_pipeline_on_odd_rows(spark, data_root):
     path = os.path.join(data_root, "odd")
     docs = spark.read.parquet(f"{path}/documents.parquet").withColumn("label", F.lit(1)).withColumn("kept", F.lit("x"))
