@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelscope.llm import decontamination, language
-from reelscope.llm.near_duplicates import near_duplicates
+from reelscope.llm.near_duplicates import copy_groups, row_key
 from reelscope.llm.packing import pack_documents
 from reelscope.llm.template_lines import cut_template_lines
 from reelscope.session import fresh_dir
@@ -43,9 +43,14 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document, that of the least doc_id, of each group of near copies."""
-    copies = near_duplicates(docs).where("not kept and doc_id is not null").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row, that of the least doc_id, of each group of near copies; a null doc_id comes last."""
+    placed = copy_groups(docs, F.col("doc_id")).where("label is not null")
+    firsts = placed.groupBy("label").agg(F.min(F.struct(F.col("carried").isNull(), "carried", "row"))["row"].alias("first"))
+    copies = placed.join(firsts, "label").where("row != first").select("row").distinct()
+    repeated = placed.groupBy("row").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("row")
+    left = docs.select(F.struct(*docs.columns).alias("doc"), row_key(docs).alias("row")).join(copies, "row", "left_anti")
+    once = left.join(repeated, "row", "left_semi").dropDuplicates(["row"])
+    return left.join(repeated, "row", "left_anti").union(once).select("doc.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

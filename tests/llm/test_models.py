@@ -156,6 +156,17 @@ def test_boilerplate_goes_from_rows_that_share_an_id_or_have_none(spark):
     assert sorted(map(tuple, left), key=str) == sorted(((i, b, len(b)) for i, b in zip(ids, bodies)), key=str)
 
 
+def test_one_row_of_each_group_of_copies_is_left(spark):
+    rng = random.Random(14)
+    a, b, c, d = (_prose(rng, 60) for _ in range(4))
+    rows = [(1, a), (1, a), (None, a), (2, a + " end"), (None, b), (None, b), (None, b + " end"), (3, c), (3, d), (4, ""), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = [tuple(r) for r in corpus_pipeline.keep_one_copy(spark, docs, "").collect()]
+    of_b = [r for r in left if r[1] and r[1].startswith(b)]
+    assert len(of_b) == 1
+    assert sorted((r for r in left if r not in of_b), key=str) == sorted([(1, a), (3, c), (3, d), (4, ""), (None, None)], key=str)
+
+
 def test_pipeline_on_odd_rows(spark, data_root):
     path = os.path.join(data_root, "odd")
     docs = spark.read.parquet(f"{path}/documents.parquet").withColumn("label", F.lit(1)).withColumn("kept", F.lit("x"))
