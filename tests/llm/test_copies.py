@@ -38,6 +38,14 @@ def test_near_duplicates_match_all_pairs(spark, copies):
     assert all(r.kept == (r.doc_id == r.component_id) for r in rows) and len(rows) == len(copies)
 
 
+def test_different_texts_of_one_id_keep_their_own_links(spark):
+    rng = random.Random(6)
+    texts = [" ".join(f"w{rng.randrange(10_000)}" for _ in range(80)) for _ in range(8)]
+    rows = [(1, t) for t in texts] + [(10 + i, t + " end") for i, t in enumerate(texts)]
+    groups = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.component_id) for r in groups} == {(1, 1), *((10 + i, 1) for i in range(8))}
+
+
 def test_large_families_are_compared_in_blocks(spark, copies, monkeypatch):
     monkeypatch.setattr("reelscope.llm.near_duplicates.BLOCK_SHINGLES", 3000)
     rows = near_duplicates(spark.createDataFrame(copies, "doc_id long, text string")).collect()
