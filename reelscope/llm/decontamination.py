@@ -12,6 +12,7 @@ word sequence.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -44,6 +45,45 @@ def _sequences(texts: list[str]) -> list[np.ndarray]:
     return out
 
 
+@dataclass
+class ItemStatistics:
+    """What the weights need to know of all items of a benchmark, however many indexes hold them."""
+
+    n_items: int
+    mean_words: float
+    longest: int
+    vocabulary: np.ndarray  #: sorted word hashes
+    held: np.ndarray  #: number of items that hold each word
+
+
+def _item_words(texts: pa.Array) -> list[np.ndarray]:
+    """The word hashes of each text, in order."""
+    rows = []
+    for _, part in slices_by_bytes(texts):
+        words = words_of(part, plain=True)
+        rows += [words.hashes[a:b] for a, b in zip(words.first[:-1], words.first[1:])]
+    return rows
+
+
+def _word_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct words of each item with their counts, and the item's number of words."""
+    for batch in batches:
+        for row in _item_words(batch.column("text")):
+            word, count = np.unique(row, return_counts=True)
+            yield pa.RecordBatch.from_pydict({
+                "word": word.view(np.int64), "n": count.astype(np.int64), "size": np.full(len(word), len(row), np.int64)})
+
+
+def item_statistics(items: DataFrame, n_items: int) -> ItemStatistics:
+    """Statistics of the ``text`` column of ``n_items`` items."""
+    words = (items.select("text").mapInArrow(_word_rows, "word long, n long, size long").groupBy("word")
+             .agg(F.count(F.lit(1)).alias("held"), F.sum("n").alias("n"), F.max("size").alias("longest")).toArrow())
+    vocabulary, held, n, longest = (words[c].to_numpy() for c in ("word", "held", "n", "longest"))
+    vocabulary = vocabulary.view(np.uint64)
+    order = np.argsort(vocabulary)
+    return ItemStatistics(n_items, n.sum() / n_items, int(longest.max()), vocabulary[order], held[order])
+
+
 @dataclass
 class BenchmarkIndex:
     """BM25 weights of some items: item i has the terms and weights starts[i]:starts[i + 1]."""
@@ -59,24 +99,22 @@ class BenchmarkIndex:
     longest: int
 
     @classmethod
-    def build(cls, item_ids: list, texts: list[str]) -> BenchmarkIndex:
-        """Index items that have at least one word each."""
-        parts, rows = [split_item(t) for t in texts], []
-        for _, part in slices_by_bytes(pa.array(texts, pa.string())):
-            words = words_of(part, plain=True)
-            rows += [words.hashes[a:b] for a, b in zip(words.first[:-1], words.first[1:])]
+    def build(cls, item_ids: list, texts: list[str], known: ItemStatistics | None = None) -> BenchmarkIndex:
+        """Index items that have at least one word each; ``known`` describes the whole benchmark if these are a part."""
+        parts, rows = [split_item(t) for t in texts], _item_words(pa.array(texts, pa.string()))
         sizes = np.array([len(r) for r in rows])
         vocabulary, term = np.unique(np.concatenate(rows), return_inverse=True)
         pairs, count = np.unique(np.repeat(np.arange(len(rows)), sizes) * len(vocabulary) + term, return_counts=True)
         item, term = pairs // len(vocabulary), pairs % len(vocabulary)
-        held = np.bincount(term)[term]
-        rarity = np.log(1 + (len(rows) - held + 0.5) / (held + 0.5))
-        weights = rarity * count * (K1 + 1) / (count + K1 * (1 - B + B * sizes[item] / sizes.mean()))
+        known = known or ItemStatistics(len(rows), sizes.mean(), int(sizes.max()), vocabulary, np.bincount(term))
+        held = known.held[np.searchsorted(known.vocabulary, vocabulary)][term]
+        rarity = np.log(1 + (known.n_items - held + 0.5) / (held + 0.5))
+        weights = rarity * count * (K1 + 1) / (count + K1 * (1 - B + B * sizes[item] / known.mean_words))
         weights = (weights / np.bincount(item, weights)[item]).astype(np.float32)
         bounds = np.zeros((len(vocabulary), -(-len(rows) // BLOCK)), np.float32)
         np.maximum.at(bounds, (term, item // BLOCK), weights)
         return cls(np.array(item_ids), _sequences([q for q, _ in parts]), _sequences([a for _, a in parts]), vocabulary,
-                   np.searchsorted(item, np.arange(len(rows) + 1)), term, weights, bounds, int(sizes.max()))
+                   np.searchsorted(item, np.arange(len(rows) + 1)), term, weights, bounds, known.longest)
 
     def _score(self, item: int, query: np.ndarray) -> float:
         own = slice(self.starts[item], self.starts[item + 1])
@@ -118,12 +156,13 @@ class BenchmarkIndex:
 def build_indexes(benchmark: DataFrame) -> list[BenchmarkIndex]:
     """Indexes over the (item_id, text) rows of a benchmark; items without a word are left out."""
     items = benchmark.where(F.col("item_id").isNotNull() & F.col("text").rlike("[0-9A-Za-z]|[^\\x00-\\x7F]")).select("item_id", "text")
-    parts = -(-items.count() // INDEX_ITEMS)
-    indexes = []
+    n_items = items.count()
+    parts = -(-n_items // INDEX_ITEMS)
+    known, indexes = item_statistics(items, n_items) if n_items else None, []
     for part in range(parts):
         rows = items.where(F.pmod(F.xxhash64("item_id"), F.lit(parts)) == part).orderBy("item_id", "text").toArrow()
         if len(rows):
-            indexes.append(BenchmarkIndex.build(rows["item_id"].to_pylist(), rows["text"].to_pylist()))
+            indexes.append(BenchmarkIndex.build(rows["item_id"].to_pylist(), rows["text"].to_pylist(), known))
     return indexes
 
 

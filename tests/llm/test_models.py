@@ -102,6 +102,19 @@ def test_retrieval_finds_every_item_above_the_threshold():
         assert hits == {i for i in range(50) if index._score(i, query) >= 0.4}
 
 
+def test_weights_do_not_depend_on_the_number_of_indexes(spark, monkeypatch):
+    rng = random.Random(15)
+    items = spark.createDataFrame([(i, _prose(rng, rng.randrange(3, 40))) for i in range(60)], "item_id long, text string")
+
+    def weights():
+        return {(int(index.item_ids[i]), int(index.vocabulary[index.terms[j]])): float(index.weights[j])
+                for index in decontamination.build_indexes(items) for i in range(len(index.item_ids))
+                for j in range(index.starts[i], index.starts[i + 1])}
+    whole = weights()
+    monkeypatch.setattr(decontamination, "INDEX_ITEMS", 10)
+    assert len(decontamination.build_indexes(items)) > 1 and weights() == pytest.approx(whole)
+
+
 def test_template_lines_go_and_copies_stay(spark):
     rng = random.Random(9)
     line = lambda i: f"Posted by user {i} on 2020-01-{i:02d} in general news"
