@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelscope.llm import decontamination, language
+from reelscope.llm.clusters import cluster_vectors
 from reelscope.llm.near_duplicates import near_duplicates
 from reelscope.llm.packing import pack_documents
 from reelscope.llm.quality_model import score_documents, train_on
@@ -93,3 +94,8 @@ def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def cut_template_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the boilerplate lines that recur across documents."""
     return drop_template_lines(read_table(spark, data_dir, "documents"))
+
+
+def cluster_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sixteen clusters of the embedding vectors of 64 components."""
+    return cluster_vectors(read_table(spark, data_dir, "embeddings"))
