@@ -23,10 +23,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelscope.llm.text_arrays import Words, mix, rolling_hashes, slices_by_bytes, words_of
+from reelscope.llm.text_arrays import Words, bitmap_of, mix, rolling_hashes, slices_by_bytes, words_of
 
 ANCHOR_WORDS = 6
-_START_BITS = 40
+_START_BITS = 32
 
 
 def _anchors(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -51,29 +51,24 @@ def _anchor_rows(window: int):
             for _, texts in slices_by_bytes(batch.column("text")):
                 _, at, value = _anchors(words_of(texts), window)
                 new = np.flatnonzero(np.diff(at, prepend=-1))
-                yield pa.RecordBatch.from_pydict({"anchor": value[new].view(np.int64)})
+                yield pa.RecordBatch.from_pydict({"value": value[new].view(np.int64)})
     return run
 
 
 def _recurring_anchor_bits(docs: DataFrame, window: int, bits: int) -> np.ndarray:
     """Bitmap of 2**bits bits with the bit of each anchor that occurs at two places or more."""
-    recurring = (docs.select("text").mapInArrow(_anchor_rows(window), "anchor long")
-                 .groupBy("anchor").count().where("count > 1"))
-    slot = F.col("anchor").bitwiseAND((1 << bits) - 1)
-    cells = (recurring.select(F.shiftright(slot, 6).alias("cell"),
-                              F.expr(f"shiftleft(1L, cast(anchor & 63 as int))").alias("bit"))
-             .groupBy("cell").agg(F.bit_or("bit").alias("bits")).toArrow())
-    bitmap = np.zeros(1 << max(bits - 6, 0), np.uint64)
-    bitmap[cells["cell"].to_numpy()] = cells["bits"].to_numpy().view(np.uint64)
-    return bitmap
+    recurring = (docs.select("text").mapInArrow(_anchor_rows(window), "value long")
+                 .groupBy("value").count().where("count > 1"))
+    return bitmap_of(recurring, bits)
 
 
 def _candidate_rows(window: int, bits: int, bitmap):
-    """Rows (hash, doc, place, length): windows to compare, and intervals known to be repeats.
+    """Rows (hash, doc, row, place): windows to compare, and intervals known to be repeats.
 
-    Windows that recur within one Arrow batch are settled here: the first stays a
-    candidate, the others become intervals (length > 0).  So however many copies a
-    passage has, each batch sends on one row per window of it.
+    ``place`` is the start of a window or interval, and above ``_START_BITS`` the number of windows in the
+    interval.  Windows that recur within one Arrow batch are settled here: the first stays a
+    candidate, the others become intervals.  So however many copies a passage has, each batch
+    sends on one row per window of it.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marked = bitmap.value
@@ -90,51 +85,49 @@ def _candidate_rows(window: int, bits: int, bitmap):
                               row + text, starts - words.first[text]))
             if not found:
                 continue
-            value, row, start = (np.concatenate(x) for x in zip(*found))
-            doc = batch.column("doc").to_numpy()[row]
-            place = (batch.column("version").to_numpy()[row] << _START_BITS) + start
-            order = np.lexsort((place, doc, value))
-            value, doc, place = value[order], doc[order], place[order]
-            again = _repeats(value, doc, place)
-            yield _rows(value[~again], doc[~again], place[~again], np.zeros((~again).sum(), np.int64))
-            doc, place = doc[again], place[again]
-            order = np.lexsort((place, doc))
-            doc, place = doc[order], place[order]
-            opens = np.flatnonzero((np.diff(doc, prepend=-1) != 0) | (np.diff(place, prepend=-2) != 1))
-            length = np.diff(np.append(opens, len(doc)))
-            doc, place = doc[opens], place[opens]
-            spread = mix(doc.view(np.uint64) + mix(place.view(np.uint64))).view(np.int64)
-            yield _rows(spread, doc, place, length)
+            value, row, place = (np.concatenate(x) for x in zip(*found))
+            doc, key = batch.column("doc").to_numpy()[row], batch.column("row").to_numpy()[row]
+            order = np.lexsort((place, key, doc, value))
+            value, doc, key, place = value[order], doc[order], key[order], place[order]
+            again = _repeats(value, doc, key, place)
+            yield _rows(value[~again], doc[~again], key[~again], place[~again])
+            doc, key, place = doc[again], key[again], place[again]
+            order = np.lexsort((place, key))
+            doc, key, place = doc[order], key[order], place[order]
+            opens = np.flatnonzero((np.diff(key, prepend=0) != 0) | (np.diff(place, prepend=-2) != 1))
+            length = np.diff(np.append(opens, len(key)))
+            doc, key, place = doc[opens], key[opens], place[opens]
+            spread = mix(key.view(np.uint64) + mix(place.view(np.uint64))).view(np.int64)
+            yield _rows(spread, doc, key, (length << _START_BITS) + place)
     return run
 
 
-def _rows(value, doc, place, length) -> pa.RecordBatch:
-    return pa.RecordBatch.from_pydict({"hash": value, "doc": doc, "place": place, "length": length})
+def _rows(value, doc, key, place) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pydict({"hash": value, "doc": doc, "row": key, "place": place})
 
 
-def _repeats(value: np.ndarray, doc: np.ndarray, place: np.ndarray) -> np.ndarray:
-    """In rows sorted by hash, document and place: which do not lie where their hash first occurs."""
+def _repeats(value: np.ndarray, *place: np.ndarray) -> np.ndarray:
+    """In rows sorted by hash and place: which do not lie where their hash first occurs."""
     if not len(value):
         return np.zeros(0, bool)
     opens = np.flatnonzero(np.append(True, value[1:] != value[:-1]))
     first = np.repeat(opens, np.diff(np.append(opens, len(value))))
-    return (doc != doc[first]) | (place != place[first])
+    return np.any([part != part[first] for part in place], axis=0)
 
 
 def _repeat_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From rows sorted by hash, document and place: the intervals to remove."""
-    last = [np.zeros(0, np.int64)] * 3
+    """From rows sorted by hash, document, row and place: the intervals to remove."""
+    last = [np.zeros(0, np.int64)] * 4
     for batch in batches:
         if not batch.num_rows:
             continue
-        value, doc, place, length = (batch.column(c).to_numpy() for c in ("hash", "doc", "place", "length"))
-        known = length > 0
-        yield pa.RecordBatch.from_pydict({"doc": doc[known], "place": place[known], "length": length[known]})
-        rows = [np.append(a, b[~known]) for a, b in zip(last, (value, doc, place))]
+        columns = [batch.column(c).to_numpy() for c in ("hash", "doc", "row", "place")]
+        known = columns[3] >= 1 << _START_BITS
+        yield pa.RecordBatch.from_pydict({"row": columns[2][known], "place": columns[3][known]})
+        rows = [np.append(a, b[~known]) for a, b in zip(last, columns)]
         again = _repeats(*rows)
         again[:len(last[0])] = False
-        yield pa.RecordBatch.from_pydict({"doc": rows[1][again], "place": rows[2][again],
-                                          "length": np.ones(again.sum(), np.int64)})
+        yield pa.RecordBatch.from_pydict({"row": rows[2][again], "place": rows[3][again] + (1 << _START_BITS)})
         if len(rows[0]):
             head = np.searchsorted(rows[0], rows[0][-1])
             last = [x[head:head + 1] for x in rows]
@@ -143,7 +136,7 @@ def _repeat_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _cut_rows(window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cuts, version = batch.column("cuts"), batch.column("version").to_numpy()
+            cuts = batch.column("cuts")
             out = {"doc_id": batch.column("doc_id"), "n_words": [], "n_removed": [], "text": []}
             for row, texts in slices_by_bytes(batch.column("text")):
                 words = words_of(texts)
@@ -153,11 +146,10 @@ def _cut_rows(window: int):
                     edges = np.zeros(b - a + 1, np.int64)
                     ranges = cuts[row + i].values
                     if ranges is not None and len(ranges):
-                        place, length = ranges.field("place").to_numpy(), ranges.field("length").to_numpy()
-                        own = place >> _START_BITS == version[row + i]
-                        start = place[own] & ((1 << _START_BITS) - 1)
+                        place = ranges.to_numpy()
+                        start = place & ((1 << _START_BITS) - 1)
                         np.add.at(edges, start, 1)
-                        np.add.at(edges, start + length[own] + window - 1, -1)
+                        np.add.at(edges, start + (place >> _START_BITS) + window - 1, -1)
                     kept = a + np.flatnonzero(np.cumsum(edges[:-1]) == 0)
                     out["n_words"].append(b - a)
                     out["n_removed"].append(b - a - len(kept))
@@ -182,12 +174,12 @@ def remove_repeated_windows(docs: DataFrame, window: int = 20, filter_bits: int
     """
     spark = docs.sparkSession
     rows = docs.select("doc_id", "text", F.coalesce("doc_id", F.lit((1 << 63) - 1)).cast("long").alias("doc"),
-                       F.pmod(F.xxhash64("text"), F.lit(1 << 20)).alias("version"))
+                       F.xxhash64("doc_id", "text").alias("row"))
     bitmap = spark.sparkContext.broadcast(_recurring_anchor_bits(rows, window, filter_bits))
-    schema = "hash long, doc long, place long, length long"
-    cuts = (rows.select("doc", "version", "text").mapInArrow(_candidate_rows(window, filter_bits, bitmap), schema)
-            .repartition("hash").sortWithinPartitions("hash", "doc", "place")
-            .mapInArrow(_repeat_rows, "doc long, place long, length long")
-            .groupBy("doc").agg(F.collect_list(F.struct("place", "length")).alias("cuts")))
-    return (rows.join(cuts, "doc", "left").select("doc_id", "text", "version", "cuts")
+    cuts = (rows.select("doc", "row", "text").mapInArrow(_candidate_rows(window, filter_bits, bitmap),
+                                                         "hash long, doc long, row long, place long")
+            .repartition("hash").sortWithinPartitions("hash", "doc", "row", "place")
+            .mapInArrow(_repeat_rows, "row long, place long")
+            .groupBy("row").agg(F.collect_list("place").alias("cuts")))
+    return (rows.join(cuts, "row", "left").select("doc_id", "text", "cuts")
             .mapInArrow(_cut_rows(window), "doc_id long, n_words long, n_removed long, text string"))

@@ -12,6 +12,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -107,3 +109,13 @@ def rolling_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * _powers_of_base(n))])
     windows = (sums[length:] - sums[:-length]) * _powers_of_base(n, inverse=True)[:n - length + 1]
     return mix(windows + np.uint64(length))
+
+
+def bitmap_of(values: DataFrame, bits: int) -> np.ndarray:
+    """Bitmap of 2**bits bits in which the low bits of each ``value`` name a set bit."""
+    slot = F.col("value").bitwiseAND((1 << bits) - 1)
+    cells = (values.select(F.shiftright(slot, 6).alias("cell"), F.expr("shiftleft(1L, cast(value & 63 as int))").alias("bit"))
+             .groupBy("cell").agg(F.bit_or("bit").alias("bits")).toArrow())
+    bitmap = np.zeros(1 << max(bits - 6, 0), np.uint64)
+    bitmap[cells["cell"].to_numpy()] = cells["bits"].to_numpy().view(np.uint64)
+    return bitmap

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
+from reelscope.llm import near_duplicates as near_duplicates_module
 from reelscope.llm.near_duplicates import near_duplicates
 from reelscope.llm.repeated_windows import remove_repeated_windows
 from pyspark.sql import functions as F
@@ -69,3 +71,28 @@ def test_repeated_rows_null_ids_and_empty_tables(spark):
     groups = {(r.doc_id, r.component_id, r.kept) for r in near_duplicates(frame).collect()}
     assert groups == {(1, 1, True), (None, 1, False), (None, None, True), (2, 1, False)}
     assert remove_repeated_windows(frame.limit(0)).count() == near_duplicates(frame.limit(0)).count() == 0
+
+
+def test_thousands_of_rows_without_an_id_keep_their_own_cuts(spark):
+    rng = random.Random(15)
+    texts = [" ".join(f"w{rng.randrange(10 ** 9)}" for _ in range(30)) for _ in range(4000)]
+    passage = " ".join(f"p{i}" for i in range(25))
+    rows = [(None, t) for t in texts] + [(1, passage)] + [(None, f"{t} {passage}") for t in texts[:0:-400]]
+    cut = remove_repeated_windows(spark.createDataFrame(rows, "doc_id long, text string").repartition(6)).collect()
+    assert sorted(r.n_removed for r in cut)[:-20] == [0] * (len(rows) - 20)
+    assert sum(r.text == "" for r in cut) + sum(r.n_removed == 25 for r in cut) >= 10
+
+
+def test_near_copies_are_linked_like_all_pairs():
+    rng = np.random.default_rng(3)
+    for size, n, edits in ((300, 80, 0.2), (40, 80, 0.3), (5, 60, 0.5)):
+        base = rng.integers(-2 ** 62, 2 ** 62, size)
+        sets = [np.unique(np.where(rng.random(size) < rng.random() * edits, rng.integers(-2 ** 62, 2 ** 62, size), base)) for _ in range(n)]
+        want = np.arange(n)
+        for i in range(n):
+            for j in range(i):
+                both = len(np.intersect1d(sets[i], sets[j]))
+                if 100 * both >= 75 * (len(sets[i]) + len(sets[j]) - both):
+                    low, high = sorted((want[i], want[j]))
+                    want[want == high] = low
+        assert (near_duplicates_module._linked(sets) == want).all()
