@@ -78,6 +78,23 @@ def test_shards_have_nearly_equal_bytes(spark, texts):
     assert assign_shards(frame.limit(0)).count() == 0
 
 
+def test_equal_texts_share_a_shard_unless_they_exceed_it(spark):
+    rng = random.Random(7)
+    prose = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    texts = [t for _ in range(300) for t in [prose(rng.randrange(400))] * rng.choice((1, 1, 2, 7))] + [None, "", ""]
+    hot = prose(200)
+    rows = list(enumerate(texts + [hot] * 1500)) + [(None, hot)] * 500
+    placed = assign_shards(spark.createDataFrame(rows, "doc_id long, text string").repartition(5), shards=6).collect()
+    of_text = {}
+    for r in placed:
+        of_text.setdefault((r.size, r.text_crc32), set()).add(r.shard)
+    hot_shards = of_text.pop((208, zlib.crc32(hot.encode())))
+    assert all(len(shards) == 1 for shards in of_text.values()) and len(hot_shards) > 1
+    sizes = [sum(r.size for r in placed if r.shard == s) for s in range(6)]
+    assert max(sizes) < 1.03 * sum(sizes) / 6 and min(sizes) > 0.97 * sum(sizes) / 6 and len(placed) == len(rows)
+    assert len({(r.shard, r.slot) for r in placed}) == len(rows)
+
+
 def test_archives_give_back_every_page(spark, tmp_dir):
     page = "<p>" + "long page ü " * 100
     rows = [(1, "http://a/", page), (2, "http://b/\r\nX: y z", page), (3, None, "short"), (4, "http://d/", "short"),
