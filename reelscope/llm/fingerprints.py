@@ -24,7 +24,7 @@ CONTEXT = 7
 CHUNKS = 32
 #: How often the same seven bytes may end a chunk of a text.
 RECURRENCES = 16
-_PIECE = 1 << 20
+_PIECE = 1 << 17
 _CODES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
 _LETTERS = np.frombuffer(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", np.uint8)
 
