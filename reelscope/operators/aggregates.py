@@ -121,10 +121,11 @@ def sum_by(df: DataFrame, key: Column, value: Column, key_name: str = "key",
 def measure_summary(df: DataFrame, value: str, keys: Sequence[str], sample_id: str) -> DataFrame:
     """Mean and sample standard deviation per key, each sample counted once.
 
-    Samples logged twice (same id) are collapsed first; null measurements are
-    left out.  The deviation is null for fewer than two samples.
+    Samples logged more than once (same id) are collapsed first; one that was logged both
+    without and with a measurement has it.  Null measurements are left out.  The deviation
+    is null for fewer than two samples.
     """
-    distinct = df.select(*keys, sample_id, value).dropDuplicates([*keys, sample_id])
+    distinct = df.groupBy(*keys, sample_id).agg(F.max(value).alias(value))
     return distinct.groupBy(*keys).agg(
         F.count(value).alias("n_samples"),
         F.avg(value).alias("mean_seconds"),

@@ -350,7 +350,7 @@ def measure_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MEASURE_SUMMARY_SQL = """
-WITH d AS (SELECT DISTINCT sample_id, run_label, platform, seconds FROM timing_samples)
+WITH d AS (SELECT sample_id, run_label, platform, max(seconds) AS seconds FROM timing_samples GROUP BY ALL)
 SELECT run_label, platform, count(seconds) AS n_samples, avg(seconds) AS mean_seconds,
        stddev_samp(seconds) AS stddev_seconds
 FROM d GROUP BY run_label, platform

@@ -314,7 +314,7 @@ def _sources(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     stored = catalog.titles(spark, data_dir)
     docs = json_feed.with_items(catalog.json_docs(spark, data_dir))
     feed = (docs.select("doc_id", "platform", "received_at", F.posexplode(json_feed.PARSED).alias("item_no", "item"))
-            .select("doc_id", "platform", "received_at", "item_no", *json_feed.title_columns(F.col("item"))))
+            .where("item is not null").select("doc_id", "platform", "received_at", "item_no", *json_feed.title_columns(F.col("item"))))
     lines = delimited.classify_lines(catalog.lines(spark, data_dir))
     titles = (stored.select(fields("stored", "loaded_at", "record_id", None, VERSION_FIELDS))
               .unionByName(feed.select(fields("feed", "received_at", "doc_id", "item_no", VERSION_FIELDS)))

@@ -46,7 +46,8 @@ items AS (
   SELECT doc_id, platform, 0 AS item_no, CAST(body AS JSON) AS o FROM d WHERE json_type(body) = 'OBJECT'
   UNION ALL
   SELECT doc_id, platform, CAST(i AS INTEGER) AS item_no, json_extract(body, '$[' || i || ']') AS o
-  FROM d, range(0, CAST(json_array_length(body) AS BIGINT)) r(i) WHERE json_type(body) = 'ARRAY')
+  FROM d, range(0, CAST(json_array_length(body) AS BIGINT)) r(i)
+  WHERE json_type(body) = 'ARRAY' AND json_type(body, '$[' || i || ']') = 'OBJECT')
 SELECT doc_id, CAST(item_no AS INTEGER) AS item_no, platform, {", ".join(_JSON_FIELDS)} FROM items
 """
 

@@ -3,8 +3,9 @@
 A feed document body is one title object, an array of title objects (possibly
 empty) or, when truncated, invalid JSON.  Bodies are parsed with
 ``from_json`` against a declared all-text schema wrapped in an array: Spark
-reads a single object as a one-element array, an array element by element,
-and returns null for text that is not valid JSON.  Reading every value as
+reads a single object as a one-element array, an array of objects element by
+element, and returns null for anything else.  The elements of a mixed array
+are therefore read one by one.  Reading every value as
 text lets one digits-only rule turn numbers (``2019``) and strings
 (``" 2019"``) into a year while ``2019.0`` stays null.
 """
@@ -32,20 +33,29 @@ IMPORTED_SCHEMA = T.StructType(
 QUARANTINE_COLUMNS = ["doc_id", "platform", "file_name", "received_at", "reason"]
 
 
+def _mixed_titles(body: Column, options: dict[str, str]) -> Column:
+    """Title structs of an array that also holds other values; those are null."""
+    elements = F.from_json(body, T.ArrayType(T.StringType()), options)
+    kinds = F.transform(F.try_parse_json(body).try_cast("array<variant>"), F.schema_of_variant)
+    # An array with a key twice in one object has no kinds; its elements are told apart by their text.
+    is_object = lambda text, i: F.coalesce(F.get(kinds, i).startswith("OBJECT"), text.startswith("{"))
+    return F.transform(elements, lambda text, i: F.when(is_object(text, i), F.from_json(text, JSON_TITLE_SCHEMA, options)))
+
+
 def parse_items(body: str | Column) -> Column:
     """Array of title structs, null when the body is not one valid JSON value.
 
-    Spark's reader stops after the first complete value, so text behind it is found by
-    reading the body as the first of two elements.  Valid values that hold no title
-    object, such as ``[]``, ``null`` or ``5``, give an empty array.
+    Array elements keep their places: one that is not an object is null.  Spark's reader
+    stops after the first complete value, so text behind it is found by reading the body as
+    the first of two elements.  Valid values that are neither an object nor an array, such as
+    ``null`` or ``5``, give an empty array.
     """
     col = F.col(body) if isinstance(body, str) else body
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
     pair = F.from_json(F.concat(F.lit("["), col, F.lit(',"end"]')), T.ArrayType(T.StringType()), strict)
     valid = (F.size(pair) == 2) & (F.get(pair, F.lit(1)) == "end")
     titles = F.from_json(col, T.ArrayType(JSON_TITLE_SCHEMA), strict)
-    return F.when(valid, F.filter(F.coalesce(titles, F.array().cast(T.ArrayType(JSON_TITLE_SCHEMA))),
-                                  lambda item: item.isNotNull()))
+    return F.when(valid, F.coalesce(titles, _mixed_titles(col, strict), F.array().cast(T.ArrayType(JSON_TITLE_SCHEMA))))
 
 
 def with_items(docs: DataFrame, body: str = "body") -> DataFrame:
@@ -66,7 +76,7 @@ def title_columns(item: Column) -> list[Column]:
 def explode_titles(parsed: DataFrame) -> DataFrame:
     """One row per title object of each valid body, keyed by (doc_id, item_no)."""
     exploded = parsed.select("doc_id", "platform",
-                             F.posexplode(F.col(PARSED)).alias("item_no", "_item"))
+                             F.posexplode(F.col(PARSED)).alias("item_no", "_item")).where("_item is not null")
     return exploded.select("doc_id", F.col("item_no").cast("int").alias("item_no"),
                            "platform", *title_columns(F.col("_item")))
 
@@ -91,7 +101,7 @@ QUARANTINE_SCHEMA = T.StructType([
 
 def count_items(items: Column) -> Column:
     """Number of title objects of a parsed body; 0 for an invalid one."""
-    return F.coalesce(F.size(items), F.lit(0))
+    return F.coalesce(F.size(F.array_compact(items)), F.lit(0))
 
 
 def titles_and_bad(docs: DataFrame) -> DataFrame:
@@ -106,7 +116,7 @@ def titles_and_bad(docs: DataFrame) -> DataFrame:
     bad = F.col(PARSED).isNull()
     entries = F.when(bad, F.array(F.lit(None).cast(JSON_TITLE_SCHEMA))).otherwise(F.col(PARSED))
     rows = parsed.select("doc_id", "platform", "file_name", "received_at", bad.alias("_bad"),
-                         F.posexplode(entries).alias("item_no", "_item"))
+                         F.posexplode(entries).alias("item_no", "_item")).where("_bad or _item is not null")
     is_bad = F.col("_bad")
     return rows.select(
         "doc_id", F.when(~is_bad, F.col("item_no")).cast("int").alias("item_no"), "platform",

@@ -390,7 +390,7 @@ def test_only_whole_json_values_are_valid(spark):
            '{"show_id":"x"', "", " ", '{"show_id":"x"},{"show_id":"y"}']
     empty = ["[]", "null", "5", "[1]", ' "x" ']
     df = spark.createDataFrame([(b,) for b in bad + empty + ['[{"show_id":"x"}, {"show_id":"y"}]\n']], "body string")
-    got = [r[0] if r[0] is None else [x.show_id for x in r[0]] for r in df.select(parse_items("body")).collect()]
+    got = [r[0] if r[0] is None else [x.show_id for x in r[0] if x] for r in df.select(parse_items("body")).collect()]
     assert got == [None] * len(bad) + [[]] * len(empty) + [["x", "y"]]
 
 
