@@ -39,7 +39,7 @@ _ISSUE_SQL = "coalesce(" + " OR ".join(
     for _, terms in presets.PRESET_TOPICS) + ", false)"
 
 
-def _attributes(name: str, values: Column) -> Column:
+def attributes(name: str, values: Column) -> Column:
     """(attribute, value) of each distinct value that is neither null nor empty."""
     present = F.array_distinct(F.filter(F.coalesce(values, F.array().cast("array<string>")), lambda v: v != ""))
     return F.transform(present, lambda v: F.struct(F.lit(name).alias("attribute"), v.alias("value")))
@@ -55,9 +55,9 @@ def issue_title_profile(spark: SparkSession, data_dir: str) -> DataFrame:
                             "release_year", "description")
     decade = (F.col("release_year") - F.pmod("release_year", F.lit(10))).cast("string")
     entries = F.concat(
-        _attributes("all", F.array(F.lit("all"))), _attributes("type", F.array("type")),
-        _attributes("rating", F.array("rating")), _attributes("country", pieces("country")),
-        _attributes("genre", genre_label_list()), _attributes("decade", F.array(decade)))
+        attributes("all", F.array(F.lit("all"))), attributes("type", F.array("type")),
+        attributes("rating", F.array("rating")), attributes("country", pieces("country")),
+        attributes("genre", genre_label_list()), attributes("decade", F.array(decade)))
     counts = (titles.select("platform", is_issue_title().alias("issue"), F.explode(entries).alias("entry"))
               .groupBy("platform", "entry.attribute", "entry.value")
               .agg(F.count(F.lit(1)).alias("titles"), F.count_if("issue").alias("issue_titles")))

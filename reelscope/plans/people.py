@@ -5,13 +5,18 @@ concentrated a platform's catalogue is on a few countries.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelscope.functions.text import pieces
+from reelscope.functions.unicode import fold_for_search
 from reelscope.operators import aggregates as agg
 from reelscope.operators import ranking as rk
+from reelscope.operators.versions import KEY, current_titles
 from reelscope.plans.basics import COUNTRY_COUNTS_CTE
+from reelscope.plans.current import clean_titles, is_issue_title
+from reelscope.schema import VERSION_FIELDS
+from reelscope.session import fresh_dir, reliable_checkpoint
 from reelscope.sources import catalog
 
 
@@ -170,3 +175,36 @@ FROM (SELECT platform, type, unnest(list_distinct(string_split(director, ', ')))
       FROM catalog_titles)
 WHERE director <> '' GROUP BY ALL
 """
+
+
+def _person(name: Column) -> Column:
+    """A name without accents, case and repeated blanks; only names beyond ASCII go through Python."""
+    plain = F.length(name) == F.octet_length(name)
+    folded = F.when(plain, F.lower(name)).otherwise(fold_for_search(F.when(~plain, name)))
+    return F.trim(F.regexp_replace(folded, r"[\s\p{Z}]+", " "))
+
+
+def people_directory(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Write one directory of directors and cast over both platforms, spelling variants merged.
+
+    A person's titles are counted once each, however often and in whatever spelling they name the person.
+    """
+    titles = clean_titles(current_titles(catalog.titles(spark, data_dir), *VERSION_FIELDS))
+    named = lambda c, directs: F.transform(c, lambda n: F.struct(n.alias("name"), F.lit(directs).alias("directs")))
+    credits = (titles.select(*KEY, "release_year", is_issue_title().alias("issue"),
+                             F.explode(F.concat(named("directors", True), named("cast_members", False))).alias("credit"))
+               .select(*KEY, "release_year", "issue", "credit.*").withColumn("person", _person(F.col("name"))).where("person != ''"))
+    credits = reliable_checkpoint(credits)
+    per_title = credits.groupBy("person", *KEY, "release_year", "issue").agg(
+        F.bool_or("directs").alias("directed"), F.bool_or(~F.col("directs")).alias("appeared"))
+    totals = per_title.groupBy("person").agg(
+        F.count_if("directed").alias("directed"), F.count_if("appeared").alias("appeared"),
+        F.count_if(F.col("directed") & F.col("appeared")).alias("both"), F.count_if("issue").alias("issue_titles"),
+        F.size(F.collect_set("platform")).cast("long").alias("platforms"),
+        F.min("release_year").alias("first_year"), F.max("release_year").alias("last_year"))
+    spellings = (credits.select("person", "name", *KEY).distinct().groupBy("person", "name").agg(F.count(F.lit(1)).alias("n"))
+                 .groupBy("person").agg(F.min(F.struct(-F.col("n"), "name"))["name"].alias("name"), F.count(F.lit(1)).alias("spellings")))
+    target = target or fresh_dir(spark, "people_directory")
+    (spellings.join(totals, "person").select("person", "name", "spellings", "directed", "appeared", "both", "issue_titles",
+                                             "platforms", "first_year", "last_year").write.parquet(target))
+    return spark.read.parquet(target)

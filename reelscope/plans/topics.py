@@ -4,11 +4,15 @@ added and per country, and which topics are mentioned together.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelscope.functions.text import pieces, year_token
+from reelscope.functions.text import pieces, word_list, year_token
 from reelscope.operators import topics as tp
+from reelscope.operators.versions import current_titles
+from reelscope.session import reliable_checkpoint
 from reelscope.sources import catalog
 
 
@@ -109,3 +113,70 @@ TOPIC_SHARE_BY_TYPE_SQL = MATCHES_CTE + """
        FROM g CROSS JOIN topic_terms k)
 SELECT platform, type, topic_id, topic, n, 100.0 * n / titles AS pct FROM c
 """
+
+
+def _log_likelihood(both: Column, topic: Column, term: Column, total: Column) -> Column:
+    """Log-likelihood ratio of two kinds of titles: how far their overlap is from chance."""
+    cells = ((both, topic, term), (topic - both, topic, total - term), (term - both, total - topic, term),
+             (total - topic - term + both, total - topic, total - term))
+    part = lambda n, row, column: F.when(n > 0, n * F.ln(n * total / (row.cast("double") * column))).otherwise(0.0)
+    return 2 * reduce(Column.__add__, [part(*cell) for cell in cells])
+
+
+def topic_keyword_suggestions(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """Further search words per topic: words and two-word phrases unusually frequent in its descriptions.
+
+    Terms that contain a word of the topic's own phrases are left out, as the search finds those already.
+    """
+    topics = catalog.topic_terms(spark, data_dir)
+    titles = current_titles(catalog.titles(spark, data_dir), "description").where("description is not null")
+    words = F.col("words")
+    phrases = F.transform(F.slice(words, F.lit(1), F.greatest(F.size(words) - 1, F.lit(0))),
+                          lambda w, i: F.concat_ws(" ", w, F.get(words, i + 1)))
+    matched = (tp.with_topic_ids(titles, tp.load_topics(topics), keep=["description"])
+               .select("topic_ids", word_list("description").alias("words"))
+               .select("topic_ids", F.array_distinct(F.concat(words, phrases)).alias("terms")))
+    # The null topic stands for all titles and the null term for titles with any or no terms.
+    everything = lambda c, kind: F.array_append(F.col(c), F.lit(None).cast(kind))
+    counts = reliable_checkpoint(
+        matched.select(F.explode(everything("topic_ids", "int")).alias("topic_id"), "terms")
+        .select("topic_id", F.explode(everything("terms", "string")).alias("term"))
+        .groupBy("topic_id", "term").agg(F.count(F.lit(1)).alias("n")))
+    total = counts.where("topic_id is null and term is null").select(F.col("n").alias("total"))
+    sizes = counts.where("topic_id is not null and term is null").select("topic_id", F.col("n").alias("size"))
+    known = topics.select("topic_id", "topic", word_list(F.concat_ws(" ", "term_a", "term_b")).alias("known"))
+    found = (counts.where("topic_id is not null and term is not null").withColumnRenamed("n", "n_topic")
+             .join(counts.where("topic_id is null and term is not null").select("term", F.col("n").alias("n_all")), "term")
+             .join(sizes, "topic_id").join(known, "topic_id").join(F.broadcast(total))
+             .where(F.col("n_topic") * F.col("total") > F.col("n_all") * F.col("size"))
+             .where(~F.exists("known", lambda w: F.col("term").contains(w)))
+             .withColumn("score", _log_likelihood(*map(F.col, ("n_topic", "size", "n_all", "total")))))
+    best = Window.partitionBy("topic_id").orderBy(F.desc(F.round("score", 9)), "term")
+    return (found.withColumn("rank", F.row_number().over(best).cast("long")).where(F.col("rank") <= k)
+            .select("topic_id", "rank", "topic", "term", "n_topic", "n_all", "score"))
+
+
+TOPIC_KEYWORD_SUGGESTIONS_SQL = """
+WITH c AS (SELECT platform, show_id, description FROM catalog_titles
+           QUALIFY row_number() OVER (PARTITION BY platform, show_id ORDER BY loaded_at DESC, record_id DESC) = 1),
+d AS (SELECT row_number() OVER () AS id, description,
+             list_transform(regexp_extract_all(description, '\\p{L}+'), lambda x: lower(x)) AS ws
+      FROM c WHERE description IS NOT NULL),
+e AS (SELECT DISTINCT id, unnest(list_concat(ws, list_transform(range(1, len(ws)), lambda i: ws[i] || ' ' || ws[i + 1]))) AS term FROM d),
+m AS (SELECT k.topic_id, k.topic, d.id,
+             list_transform(regexp_extract_all(term_a || ' ' || coalesce(term_b, ''), '\\p{L}+'), lambda x: lower(x)) AS known
+      FROM topic_terms k JOIN d ON contains(description, term_a) AND (term_b IS NULL OR contains(description, term_b))),
+a AS (SELECT term, CAST(count(*) AS DOUBLE) AS y FROM e GROUP BY term),
+s AS (SELECT topic_id, CAST(count(*) AS DOUBLE) AS t FROM m GROUP BY topic_id),
+o AS (SELECT topic_id, topic, term, known, CAST(count(*) AS DOUBLE) AS x FROM m JOIN e USING (id) GROUP BY ALL),
+j AS (SELECT *, (SELECT CAST(count(*) AS DOUBLE) FROM d) AS n FROM o JOIN a USING (term) JOIN s USING (topic_id)
+      WHERE len(list_filter(known, lambda w: contains(term, w))) = 0),
+r AS (SELECT *, 2 * (x * ln(x * n / (t * y))
+                     + CASE WHEN t > x THEN (t - x) * ln((t - x) * n / (t * (n - y))) ELSE 0 END
+                     + CASE WHEN y > x THEN (y - x) * ln((y - x) * n / ((n - t) * y)) ELSE 0 END
+                     + CASE WHEN n - t - y + x > 0 THEN (n - t - y + x) * ln((n - t - y + x) * n / ((n - t) * (n - y))) ELSE 0 END) AS score
+      FROM j WHERE x * n > y * t)
+SELECT topic_id, row_number() OVER (PARTITION BY topic_id ORDER BY round(score, 9) DESC, term) AS rank, topic, term,
+       CAST(x AS BIGINT) AS n_topic, CAST(y AS BIGINT) AS n_all, score
+FROM r QUALIFY rank <= 20
+"""

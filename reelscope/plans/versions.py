@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelscope.operators import history
 from reelscope.operators import versions as ver
 from reelscope.schema import VERSION_FIELDS
 from reelscope.session import fresh_dir
@@ -58,3 +59,28 @@ SELECT platform, load_day,
        count(*) AS n
 FROM o GROUP BY ALL
 """
+
+
+def title_history(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Every version of each title with the time it was valid, from a history table that takes later loads.
+
+    ``table`` defaults to a new folder under the work root; pass an existing one to add to it.
+    """
+    table = table or fresh_dir(spark, "title_history")
+    history.update_history(catalog.titles(spark, data_dir), table)
+    return history.read_history(spark, table)
+
+
+_CHANGED = ", ".join(f"CASE WHEN {f} IS DISTINCT FROM lag({f}) OVER w THEN '{f}' END" for f in VERSION_FIELDS)
+
+TITLE_HISTORY_SQL = f"""
+WITH r AS (SELECT * FROM catalog_titles
+           QUALIFY row_number() OVER (PARTITION BY platform, show_id, loaded_at ORDER BY record_id DESC) = 1),
+c AS (SELECT *, row_number() OVER w AS i, list_filter([{_CHANGED}], lambda x: x IS NOT NULL) AS changed
+      FROM r WINDOW w AS (PARTITION BY platform, show_id ORDER BY loaded_at)),
+v AS (SELECT *, row_number() OVER w AS version, lead(loaded_at) OVER w AS valid_to FROM c WHERE i = 1 OR len(changed) > 0
+      WINDOW w AS (PARTITION BY platform, show_id ORDER BY loaded_at))
+SELECT platform, show_id, version, loaded_at AS valid_from, valid_to,
+       CASE WHEN version = 1 THEN [] ELSE changed END AS changed_fields, {_FIELDS}
+FROM v
+"""

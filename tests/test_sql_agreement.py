@@ -117,6 +117,8 @@ CASES = [
     ("clean_catalogue", current.clean_catalogue, current.CLEAN_CATALOGUE_SQL),
     ("export_delimited_catalogue", current.export_delimited_catalogue, current.EXPORT_DELIMITED_CATALOGUE_SQL),
     ("unified_catalogue", current.unified_catalogue, current.UNIFIED_CATALOGUE_SQL),
+    ("topic_keyword_suggestions", topics.topic_keyword_suggestions, topics.TOPIC_KEYWORD_SUGGESTIONS_SQL),
+    ("title_history", versions.title_history, versions.TITLE_HISTORY_SQL),
     ("streaming_daily_arrivals", streams.streaming_daily_arrivals,
      streams.STREAMING_DAILY_ARRIVALS_SQL),
 ]
