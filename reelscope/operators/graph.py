@@ -101,26 +101,29 @@ def components_with_size(nodes: DataFrame, edges: DataFrame, **kw) -> DataFrame:
             .select(F.col("node"), F.col("label").alias("component"), "size"))
 
 
-def _power_iteration(weighted: DataFrame, x: DataFrame, damping: float, tol: float,
-                     max_rounds: int, checkpoint_every: int) -> DataFrame:
-    """Iterate ``x = 1 + d * P x`` over weighted arcs (src, dst, w, own) until stable.
-
-    The largest relative change is checked at every checkpoint; not reaching
-    ``tol`` within ``max_rounds`` is an error.
+def _solve(weighted: DataFrame, x: DataFrame, damping: float, tol: float,
+           max_rounds: int, checkpoint_every: int) -> DataFrame:
+    """Solve ``x = 1 + d * P x`` over weighted arcs (src, dst, w, own) by Chebyshev iteration.
+
+    Links go both ways, so the eigenvalues of ``d * P`` are real and lie between -d and d.  Each
+    round therefore steps beyond the plain iteration, by a factor known in advance, and the error
+    shrinks by 0.56 instead of 0.85 at d = 0.85.  At every checkpoint the largest relative change
+    that a plain step would make is tested; not reaching ``tol`` within ``max_rounds`` is an error.
     """
+    stride, x = 1.0, x.select("node", "x", F.lit(0.0).alias("before"))
     for i in range(max_rounds):
-        step = (weighted.join(x.withColumnRenamed("node", "src"), "src")
-                .groupBy(F.col("dst").alias("node"))
-                .agg((F.lit(1.0) + F.lit(damping) * F.sum(F.col("x") * F.col("w"))).alias("x"),
-                     F.max(F.when(F.col("own"), F.col("x"))).alias("old")))
+        own = lambda column: F.max(F.when(F.col("own"), F.col(column)))
+        step = (weighted.join(x.withColumnRenamed("node", "src"), "src").groupBy(F.col("dst").alias("node"))
+                .agg((F.lit(1.0) + F.lit(damping) * F.sum(F.col("x") * F.col("w"))).alias("plain"),
+                     own("x").alias("old"), own("before").alias("before")))
         if (i + 1) % checkpoint_every == 0:
             step = reliable_checkpoint(step)
-            delta = step.agg(F.max(F.abs(F.col("x") - F.col("old")) / F.col("x"))).first()[0]
-            x = step.select("node", "x")
+            delta = step.agg(F.max(F.abs(F.col("plain") - F.col("old")) / F.col("plain"))).first()[0]
             if delta is None or delta < tol:
-                return x
-        else:
-            x = step.select("node", "x")
+                return step.select("node", F.col("plain").alias("x"))
+        x = step.select("node", (F.col("before") + F.lit(stride) * (F.col("plain") - F.col("before"))).alias("x"),
+                        F.col("old").alias("before"))
+        stride = 1 / (1 - damping ** 2 / 2) if i == 0 else 1 / (1 - damping ** 2 * stride / 4)
     raise RuntimeError(f"PageRank did not converge to {tol} in {max_rounds} rounds")
 
 
@@ -155,7 +158,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, accuracy
             start = reliable_checkpoint(linked.join(ends, "component").select(
                 "node", (F.col("deg") * F.col("size") / F.col("ends") / F.lit(1 - damping)).alias("x")))
             change = accuracy * (1 - damping) / damping
-            scores = scores.unionByName(_power_iteration(weighted, start, damping, change, max_rounds, checkpoint_every))
+            scores = scores.unionByName(_solve(weighted, start, damping, change, max_rounds, checkpoint_every))
         scores = reliable_checkpoint(scores)
         total = scores.agg(F.sum("x")).first()[0]
         return scores.select("node", (F.col("x") / F.lit(total)).alias("score"))
