@@ -11,6 +11,7 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,3 +42,10 @@ def fold_for_search(s: pd.Series) -> pd.Series:
 def normalize_title(s: pd.Series) -> pd.Series:
     """Vectorised :func:`normalize_title_text`."""
     return s.map(normalize_title_text, na_action="ignore")
+
+
+def plain_text(text: Column) -> Column:
+    """Text without accents, case and repeated blanks; only text beyond ASCII goes through Python."""
+    ascii_only = F.length(text) == F.octet_length(text)
+    folded = F.when(ascii_only, F.lower(text)).otherwise(fold_for_search(F.when(~ascii_only, text)))
+    return F.trim(F.regexp_replace(folded, r"[\s\p{Z}]+", " "))

@@ -5,11 +5,11 @@ concentrated a platform's catalogue is on a few countries.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelscope.functions.text import pieces
-from reelscope.functions.unicode import fold_for_search
+from reelscope.functions.unicode import plain_text
 from reelscope.operators import aggregates as agg
 from reelscope.operators import ranking as rk
 from reelscope.operators.versions import KEY, current_titles
@@ -177,13 +177,6 @@ WHERE director <> '' GROUP BY ALL
 """
 
 
-def _person(name: Column) -> Column:
-    """A name without accents, case and repeated blanks; only names beyond ASCII go through Python."""
-    plain = F.length(name) == F.octet_length(name)
-    folded = F.when(plain, F.lower(name)).otherwise(fold_for_search(F.when(~plain, name)))
-    return F.trim(F.regexp_replace(folded, r"[\s\p{Z}]+", " "))
-
-
 def people_directory(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write one directory of directors and cast over both platforms, spelling variants merged.
 
@@ -193,7 +186,7 @@ def people_directory(spark: SparkSession, data_dir: str, target: str | None = No
     named = lambda c, directs: F.transform(c, lambda n: F.struct(n.alias("name"), F.lit(directs).alias("directs")))
     credits = (titles.select(*KEY, "release_year", is_issue_title().alias("issue"),
                              F.explode(F.concat(named("directors", True), named("cast_members", False))).alias("credit"))
-               .select(*KEY, "release_year", "issue", "credit.*").withColumn("person", _person(F.col("name"))).where("person != ''"))
+               .select(*KEY, "release_year", "issue", "credit.*").withColumn("person", plain_text(F.col("name"))).where("person != ''"))
     credits = reliable_checkpoint(credits)
     per_title = credits.groupBy("person", *KEY, "release_year", "issue").agg(
         F.bool_or("directs").alias("directed"), F.bool_or(~F.col("directs")).alias("appeared"))
