@@ -2,9 +2,11 @@
 
 The items form an index with BM25 weights, each relative to the item's own score, so that
 an item quoted in full scores 1.  Every text is read as overlapping passages.  Each
-passage is a query that retrieves all items above a threshold by block-max WAND: items are
-grouped into blocks, a table holds the largest weight of each term in each block, and only blocks
-whose terms could reach the threshold together are scored item by item.  A hit counts only if
+passage is a query that retrieves all items above a threshold by block-max WAND, for many
+passages at once.  An inverted list per word holds the blocks of items with that word and its largest weight in each.
+A passage's words are taken from the lowest largest weight up.  Those before the pivot, where their sum first reaches
+the threshold, can't bring an item there on their own, so their lists are opened only if the others leave a block in
+reach.  Items are scored only in blocks whose bounds together reach the threshold.  A hit counts only if
 the passage holds enough of the item's question and of its answer, word sequence by
 word sequence.
 """
@@ -20,13 +22,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelscope.llm.text_arrays import rolling_hashes, slices_by_bytes, words_of
+from reelscope.llm.text_arrays import Words, rolling_hashes, slices_by_bytes, words_of
 
 K1, B = 1.2, 0.75
 BLOCK = 4
 SEQUENCE_WORDS = 3
 #: Items per index.  A larger benchmark is searched index by index, so each stays small enough to send to every task.
 INDEX_ITEMS = 1_000
+#: Passages searched at once.
+PASSAGES = 2_048
 
 
 def split_item(text: str) -> tuple[str, str]:
@@ -84,6 +88,13 @@ def item_statistics(items: DataFrame, n_items: int) -> ItemStatistics:
     return ItemStatistics(n_items, n.sum() / n_items, int(longest.max()), vocabulary[order], held[order])
 
 
+def _members(starts: np.ndarray, lists: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(place in ``lists``, position) of every entry of some lists; list i holds positions starts[i]:starts[i + 1]."""
+    sizes = starts[lists + 1] - starts[lists]
+    owner = np.repeat(np.arange(len(lists)), sizes)
+    return owner, np.arange(len(owner)) + (starts[lists] - np.cumsum(sizes) + sizes)[owner]
+
+
 @dataclass
 class BenchmarkIndex:
     """BM25 weights of some items: item i has the terms and weights starts[i]:starts[i + 1]."""
@@ -91,11 +102,15 @@ class BenchmarkIndex:
     item_ids: np.ndarray
     questions: list[np.ndarray]
     answers: list[np.ndarray]
-    vocabulary: np.ndarray  #: sorted word hashes; a term is a place in it
+    vocabulary: np.ndarray  #: sorted word hashes
+    term_of: np.ndarray  #: the term of each; terms are numbered by their largest weight
     starts: np.ndarray
     terms: np.ndarray
     weights: np.ndarray
-    bounds: np.ndarray  #: largest weight of each term in each block of items
+    most: np.ndarray  #: largest weight of each term
+    lists: np.ndarray  #: term t has the inverted list lists[t]:lists[t + 1] of blocks and bounds
+    blocks: np.ndarray
+    bounds: np.ndarray  #: largest weight of the term in the block
     longest: int
 
     @classmethod
@@ -110,48 +125,80 @@ class BenchmarkIndex:
         held = known.held[np.searchsorted(known.vocabulary, vocabulary)][term]
         rarity = np.log(1 + (known.n_items - held + 0.5) / (held + 0.5))
         weights = rarity * count * (K1 + 1) / (count + K1 * (1 - B + B * sizes[item] / known.mean_words))
-        weights = (weights / np.bincount(item, weights)[item]).astype(np.float32)
-        bounds = np.zeros((len(vocabulary), -(-len(rows) // BLOCK)), np.float32)
-        np.maximum.at(bounds, (term, item // BLOCK), weights)
-        return cls(np.array(item_ids), _sequences([q for q, _ in parts]), _sequences([a for _, a in parts]), vocabulary,
-                   np.searchsorted(item, np.arange(len(rows) + 1)), term, weights, bounds, known.longest)
-
-    def _score(self, item: int, query: np.ndarray) -> float:
-        own = slice(self.starts[item], self.starts[item + 1])
-        return float(self.weights[own][np.isin(self.terms[own], query)].sum())
+        weights = weights / np.bincount(item, weights)[item]
+        most = np.zeros(len(vocabulary))
+        np.maximum.at(most, term, weights)
+        order = np.argsort(most, kind="stable")
+        term_of = np.argsort(order)
+        term, n_blocks = term_of[term], -(-len(rows) // BLOCK)
+        entries, entry = np.unique(term * n_blocks + item // BLOCK, return_inverse=True)
+        bounds = np.zeros(len(entries))
+        np.maximum.at(bounds, entry, weights)
+        return cls(np.array(item_ids), _sequences([q for q, _ in parts]), _sequences([a for _, a in parts]), vocabulary, term_of,
+                   np.searchsorted(item, np.arange(len(rows) + 1)), term, weights, most[order],
+                   np.searchsorted(entries // n_blocks, np.arange(len(vocabulary) + 1)), entries % n_blocks, bounds, known.longest)
+
+    def retrieve(self, query: np.ndarray, term: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+        """(query, item) pairs that score at least ``threshold``, for queries given as distinct (query, term) rows in order."""
+        n_items, n_blocks, enough = len(self.item_ids), -(-len(self.item_ids) // BLOCK), threshold - 1e-9
+        n_queries = int(query[-1]) + 1
+        sums = np.cumsum(self.most[term])
+        before = np.append(0.0, sums)[np.searchsorted(query, np.arange(n_queries))]
+        opened = sums - before[query] >= enough  # from the pivot on
+
+        def bounds(rows: np.ndarray) -> np.ndarray:
+            owner, entry = _members(self.lists, term[rows])
+            block = query[rows][owner] * n_blocks + self.blocks[entry]
+            return np.bincount(block, self.bounds[entry], n_queries * n_blocks).reshape(n_queries, n_blocks)
+
+        reach = bounds(opened)
+        rest = np.bincount(query[~opened], self.most[term[~opened]], n_queries)
+        possible = (reach > 0) & (reach + rest[:, None] >= enough)
+        reach += bounds(~opened & possible.any(1)[query])
+        found, block = np.nonzero(possible & (reach >= enough))
+        found, item = np.repeat(found, BLOCK), (block[:, None] * BLOCK + np.arange(BLOCK)).ravel()
+        found, item = found[item < n_items], item[item < n_items]
+        holds = np.zeros((n_queries, len(self.most)), bool)
+        holds[query, term] = True
+        owner, entry = _members(self.starts, item)
+        score = np.bincount(owner, self.weights[entry] * holds[found[owner], self.terms[entry]], len(item))
+        return found[score >= enough], item[score >= enough]
 
     def leaks(self, texts: pa.Array, threshold: float, overlap: float) -> list[set[int]]:
         """Confirmed items (by position in the index) of each text of a slice."""
         out = [set() for _ in range(len(texts))]
         words = words_of(texts, plain=True)
-        term = np.minimum(np.searchsorted(self.vocabulary, words.hashes), len(self.vocabulary) - 1)
-        at = np.flatnonzero(self.vocabulary[term] == words.hashes)
+        word = np.minimum(np.searchsorted(self.vocabulary, words.hashes), len(self.vocabulary) - 1)
+        at = np.flatnonzero(self.vocabulary[word] == words.hashes)
         # Passages of two strides, one stride apart, so any item lies within one of them.
         stride = max(32, self.longest)
         text = words.text_of_word()[at]
         place = (at - words.first[text]) // stride
         first = np.concatenate([[0], np.cumsum(-(-np.diff(words.first) // stride) + 1)])
         passage = first[text] + place
-        keys = np.unique(np.concatenate([passage, passage + 1]) * len(self.vocabulary) + np.tile(term[at], 2))
+        keys = np.unique(np.concatenate([passage, passage + 1]) * len(self.vocabulary) + np.tile(self.term_of[word[at]], 2))
         passage, term = keys // len(self.vocabulary), keys % len(self.vocabulary)
-        opens = np.flatnonzero(np.diff(passage, prepend=-1))
-        if not len(opens):
-            return out
-        reach = np.add.reduceat(self.bounds[term], opens, axis=0) >= threshold
-        ends = np.append(opens[1:], len(passage))
-        for i in np.flatnonzero(reach.any(1)):
-            number, query = passage[opens[i]], term[opens[i]:ends[i]]
-            row = int(np.searchsorted(first, number, "right")) - 1
-            items = (np.flatnonzero(reach[i])[:, None] * BLOCK + np.arange(BLOCK)).ravel().tolist()
-            hits = [h for h in items if h < len(self.item_ids) and h not in out[row] and self._score(h, query) >= threshold]
-            if hits:
-                start = words.first[row] + (number - first[row] - 1) * stride
-                held = words.hashes[max(words.first[row], start):min(words.first[row + 1], start + 2 * stride)]
-                sequences = np.concatenate([rolling_hashes(held, n + 1) for n in range(SEQUENCE_WORDS)])
-                share = lambda part: np.isin(part, sequences).mean() if len(part) else 1.0
-                out[row].update(h for h in hits if share(self.questions[h]) >= overlap and share(self.answers[h]) >= overlap)
+        numbers, query = np.unique(passage, return_inverse=True)
+        for start in range(0, len(numbers), PASSAGES):
+            part = slice(*np.searchsorted(query, [start, start + PASSAGES]))
+            found, item = self.retrieve(query[part] - start, term[part], threshold)
+            opens = np.flatnonzero(np.diff(found, prepend=-1))
+            for number, items in zip(numbers[start + found[opens]], np.split(item, opens[1:])):
+                row = int(np.searchsorted(first, number, "right")) - 1
+                out[row].update(self._confirmed(words, row, int(number - first[row] - 1) * stride, 2 * stride,
+                                                set(items.tolist()) - out[row], overlap))
         return out
 
+    def _confirmed(self, words: Words, row: int, start: int, length: int, items: set[int], overlap: float) -> set[int]:
+        """Those items of which the passage at word ``start`` of a text holds enough, word sequence by word sequence."""
+        if not items:
+            return items
+        begin, end = words.first[row], words.first[row + 1]
+        held = words.hashes[max(begin, begin + start):min(end, begin + start + length)]
+        sequences = np.concatenate([rolling_hashes(held, n + 1) for n in range(SEQUENCE_WORDS)])
+        share = lambda part: np.isin(part, sequences).mean() if len(part) else 1.0
+        return {i for i in items if share(self.questions[i]) >= overlap and share(self.answers[i]) >= overlap}
+
 
 def build_indexes(benchmark: DataFrame) -> list[BenchmarkIndex]:
     """Indexes over the (item_id, text) rows of a benchmark; items without a word are left out."""

@@ -98,8 +98,9 @@ def test_retrieval_finds_every_item_above_the_threshold():
     quotes = [" ".join(rng.sample(items[rng.randrange(50)].split(), 3) + _prose(rng, 12).split()) for _ in range(100)]
     found = index.leaks(pa.array(quotes, pa.large_string()), 0.4, 0.0)
     for text, hits in zip(quotes, found):
-        query = np.flatnonzero(np.isin(index.vocabulary, decontamination.words_of(pa.array([text], pa.large_string()), plain=True).hashes))
-        assert hits == {i for i in range(50) if index._score(i, query) >= 0.4}
+        query = index.term_of[np.isin(index.vocabulary, decontamination.words_of(pa.array([text], pa.large_string()), plain=True).hashes)]
+        own = [slice(a, b) for a, b in zip(index.starts[:-1], index.starts[1:])]
+        assert hits == {i for i in range(50) if index.weights[own[i]][np.isin(index.terms[own[i]], query)].sum() >= 0.4}
 
 
 def test_weights_do_not_depend_on_the_number_of_indexes(spark, monkeypatch):
