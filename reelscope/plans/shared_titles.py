@@ -20,34 +20,32 @@ from reelscope.sources import catalog
 _NAME_BREAK = "\x01"
 
 
-def _pieces_of_shorter(texts: DataFrame, percent: int) -> DataFrame:
-    """The pieces of each text, once for every number of edits that a longer partner may allow."""
-    longest = F.floor(F.col("size") * 100 / (100 - percent))
-    return (texts.select("text", "year", "size", F.explode(F.sequence(
-                F.floor(F.col("size") * percent / 100), F.floor(longest * percent / 100))).alias("edits"))
-            .select("*", F.explode(F.sequence(F.lit(0), F.col("edits"))).alias("piece"))
-            .selectExpr("text", "year", "size AS shorter", "edits", "piece", "size * piece div (edits + 1) AS start",
-                        "size * (piece + 1) div (edits + 1) AS end")
-            .selectExpr("text", "year", "shorter", "edits", "piece",
-                        "substr(text, cast(start + 1 AS int), cast(end - start AS int)) AS part"))
-
-
-def _pieces_of_longer(texts: DataFrame, percent: int) -> DataFrame:
-    """Every place of each text where a piece of a shorter partner may lie.
-
-    With ``i`` pieces before it, the first unchanged piece has moved by at most ``i`` characters, and seen from the end by
-    at most the edits that are left.
+def _signed(texts: DataFrame, percent: int, place: str) -> DataFrame:
+    """The text at each ``place``, for rows of text, edits and piece.
+
+    A piece is as wide as the shortest text with that many edits allows; without edits it is the whole text.
+    """
+    width = f"(ceil(100 * edits / {percent}) - edits) div (edits + 1)"
+    return texts.selectExpr("text", "year", "edits", "piece",
+                            f"if(edits = 0, text, substr(text, cast({width} * piece + {place} + 1 AS int), cast({width} AS int))) AS part")
+
+
+def _pieces(texts: DataFrame, percent: int) -> DataFrame:
+    """The pieces of each text, once for every number of edits that a partner of its length or more allows."""
+    most = f"floor(floor(size * 100 / {100 - percent}) * {percent} / 100)"
+    edits = texts.selectExpr("*", f"explode(sequence(floor(size * {percent} / 100), {most})) AS edits")
+    return _signed(edits.selectExpr("*", "explode(sequence(0L, edits)) AS piece"), percent, "0")
+
+
+def _places(texts: DataFrame, percent: int) -> DataFrame:
+    """What each text holds where a piece of a shorter partner may lie.
+
+    Take the first piece up to which there are no more edits than pieces before it.  It is unchanged, has moved by at most its
+    number, and at most the other edits come after it.
     """
-    moved = "explode(sequence(greatest(-piece, size - shorter - edits + piece), least(piece, size - shorter + edits - piece))) AS moved"
-    return (texts.withColumn("edits", F.floor(F.col("size") * percent / 100))
-            .select("*", F.explode(F.sequence(F.col("size") - F.col("edits"), F.col("size"))).alias("shorter"))
-            .select("*", F.explode(F.sequence(F.lit(0), F.col("edits"))).alias("piece"))
-            .where("greatest(-piece, size - shorter - edits + piece) <= least(piece, size - shorter + edits - piece)")
-            .selectExpr("*", moved)
-            .selectExpr("*", "shorter * piece div (edits + 1) AS start", "shorter * (piece + 1) div (edits + 1) AS end")
-            .where("start + moved >= 0 AND end + moved <= size")
-            .selectExpr("text", "year", "shorter", "edits", "piece",
-                        "substr(text, cast(start + moved + 1 AS int), cast(end - start AS int)) AS part"))
+    pieces = texts.selectExpr("*", f"floor(size * {percent} / 100) AS edits").selectExpr("*", "explode(sequence(0L, edits)) AS piece")
+    moved = pieces.selectExpr("*", "explode(sequence(-least(piece, edits - piece), piece)) AS moved")
+    return _signed(moved, percent, "moved")
 
 
 def similar_texts(left: DataFrame, right: DataFrame, percent: int = 15, years: int = 1) -> DataFrame:
@@ -58,14 +56,13 @@ def similar_texts(left: DataFrame, right: DataFrame, percent: int = 15, years: i
     """
     sized = [t.select("text", F.col("year").cast("long").alias("year"), F.char_length("text").cast("long").alias("size")).distinct()
              for t in (left, right)]
-    on = ["shorter", "edits", "piece", "part", "year"]
-    found = []
-    for short, long, names in ((*sized, "ab"), (*sized[::-1], "ba")):
-        pieces = _pieces_of_shorter(short, percent).select(*on, F.col("text").alias(f"text_{names[0]}"), F.col("year").alias(f"year_{names[0]}"))
-        places = (_pieces_of_longer(long, percent)
-                  .select("*", F.explode(F.sequence(F.col("year") - years, F.col("year") + years)).alias("near"))
-                  .select(*on[:-1], F.col("near").alias("year"), F.col("text").alias(f"text_{names[1]}"), F.col("year").alias(f"year_{names[1]}")))
-        found.append(pieces.join(places, on).select("text_a", "year_a", "text_b", "year_b"))
+    on, found = ["edits", "piece", "part", "year"], []
+    for short, long, x, y in ((*sized, "a", "b"), (*sized[::-1], "b", "a")):
+        near = F.explode(F.sequence(F.col("year") - years, F.col("year") + years))
+        pieces = (_pieces(short, percent).select(*on[:-1], F.col("text").alias(f"text_{x}"), F.col("year").alias(f"year_{x}"), near.alias("year")))
+        places = _places(long, percent).select(*on, F.col("text").alias(f"text_{y}"), F.col("year").alias(f"year_{y}"))
+        # The planner can't foresee how many places there are, so it may not send them to every task.
+        found.append(pieces.join(places.hint("merge"), on).select("text_a", "year_a", "text_b", "year_b"))
     longer = F.greatest(F.char_length("text_a"), F.char_length("text_b"))
     return (found[0].union(found[1]).distinct().withColumn("edits", F.levenshtein("text_a", "text_b"))
             .where(F.col("edits") * 100 <= longer * percent))
