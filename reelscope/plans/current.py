@@ -167,7 +167,8 @@ def fill_missing_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose a country for each title that has none, from the other titles of its directors.
 
     Each of a title's directors votes for the countries of all titles that credit them.
-    Votes are counted per director and country first, so a busy director's titles never meet one by one.
+    Votes are counted per director and country first, so a busy director's titles never meet one by one,
+    and added up once for all titles with the same directors.
     """
     distinct = lambda c: F.coalesce(F.array_distinct(pieces(c, keep_empty=False)), F.array().cast("array<string>"))
     titles = (current_titles(catalog.titles(spark, data_dir), "director", "country")
@@ -175,10 +176,12 @@ def fill_missing_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     votes = (titles.select(F.explode("directors").alias("director"), "countries")
              .select("director", F.explode("countries").alias("country"))
              .groupBy("director", "country").agg(F.count(F.lit(1)).alias("votes")))
-    given = (titles.where(F.size("countries") == 0).select(*KEY, F.explode_outer("directors").alias("director"))
-             .join(votes, "director", "left").groupBy(*KEY, "country").agg(F.sum("votes").alias("votes")))
-    best = F.min(F.when(F.col("country").isNotNull(), F.struct((-F.col("votes")).alias("less"), "country")))
-    return (given.groupBy(*KEY).agg(best.alias("best"), F.sum("votes").alias("total"))
+    asked = titles.where(F.size("countries") == 0).select(*KEY, F.array_sort("directors").alias("directors"))
+    given = (asked.select("directors").distinct().select("directors", F.explode("directors").alias("director"))
+             .join(votes, "director").groupBy("directors", "country").agg(F.sum("votes").alias("votes")))
+    best = F.min(F.struct((-F.col("votes")).alias("less"), "country"))
+    proposed = given.groupBy("directors").agg(best.alias("best"), F.sum("votes").alias("total"))
+    return (asked.join(proposed, "directors", "left")
             .select(*KEY, "best.country", F.coalesce(-F.col("best.less"), F.lit(0)).alias("votes"),
                     (-F.col("best.less") / F.col("total")).alias("share")))
 
