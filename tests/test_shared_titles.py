@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 from reelscope.functions.unicode import fold_for_search_text
 from reelscope.operators.versions import current_titles
 from reelscope.plans.current import clean_titles
-from reelscope.plans.shared_titles import link_shared_titles, similar_texts
+from reelscope.plans.shared_titles import _marks, link_shared_titles, similar_texts
 from reelscope.schema import VERSION_FIELDS
 from reelscope.sources import catalog
 from tests.helpers import write_titles
@@ -84,3 +86,22 @@ def test_links_equal_a_comparison_of_all_pairs(spark, sf001):
     titles = clean_titles(current_titles(catalog.titles(spark, sf001), *VERSION_FIELDS)).collect()
     found = link_shared_titles(spark, sf001).collect()
     assert _links(found) == _all_links(titles) and len(found) == len(_links(found)) > 0
+
+
+def test_a_frequent_title_links_by_director(spark, tmp_dir):
+    rows = [{"title": "Home", "release_year": 2000, "director": f"{p[0]}{i}, Both {i}" if i < 5 else f"{p[0]}{i}", "platform": p}
+            for i in range(40) for p in ("aurora", "borealis")]
+    found = link_shared_titles(spark, write_titles(spark, tmp_dir, rows)).collect()
+    assert {(r.show_id_aurora, r.show_id_borealis) for r in found} == {(f"s{2 * i + 1}", f"s{2 * i + 2}") for i in range(5)}
+
+
+def test_marks_allow_four_bits_an_edit(spark):
+    rng = random.Random(8)
+    rows = []
+    for _ in range(200):
+        text = "".join(rng.choices("abcdé ", k=rng.randrange(1, 30)))
+        at = rng.randrange(len(text))
+        rows.append((text, text[:at] + rng.choice(["", "x", "xy"]) + text[at + 1:]))
+    frame = spark.createDataFrame(rows, "a string, b string")
+    bits = F.bit_count(_marks("a").bitwiseXOR(_marks("b")))
+    assert frame.where(bits > 4 * F.levenshtein("a", "b")).count() == 0
