@@ -47,3 +47,9 @@ def test_few_or_no_texts(spark):
     assert most_similar(spark.createDataFrame([("a", ["x"]), ("b", None)], schema), ["id"]).count() == 0
     rows = most_similar(spark.createDataFrame([("a", ["x"]), ("b", ["x", "y"]), ("c", ["z"])], schema), ["id"]).collect()
     assert len(rows) == 6 and all(r.id != r.similar_id for r in rows)
+
+
+def test_matches_are_shuffled_once(spark, capsys):
+    frame = spark.createDataFrame([(f"t{i}", [f"w{i % 7}", f"v{i % 5}"]) for i in range(50)], "id string, words array<string>")
+    most_similar(frame, ["id"], block=10).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
