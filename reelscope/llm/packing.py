@@ -15,9 +15,8 @@ from __future__ import annotations
 import os
 from array import array
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,13 +30,37 @@ MIDDLE_PENALTY = 200
 #: Tokens packed together; bounds the memory of a task.
 BLOCK_TOKENS = 1_000_000
 _MIDDLE_STEP = 64
-_CACHED_WORDS = 1_000_000
+#: Recent words whose ids a task remembers, and as many older ones; more would take hundreds of MB.
+_CACHED_WORDS = 150_000
 #: Symbols that end many words and never join the letters before them.
 _SYMBOLS = b".,;:!?%&$#*"
 
 
+class _RecentWords(dict):
+    """Results of ``encode`` for the words looked up lately.
+
+    When ``_CACHED_WORDS`` are held, they become the older ones and those before them are
+    forgotten.  A word that recurs is taken over from the older ones, so frequent words stay.
+    """
+
+    def __init__(self, encode: Callable[[bytes], bytes]):
+        super().__init__()
+        self._encode = encode
+        self._older: dict[bytes, bytes] = {}
+
+    def __missing__(self, word: bytes) -> bytes:
+        ids = self._older.get(word)
+        if ids is None:
+            ids = self._encode(word)
+        if len(self) >= _CACHED_WORDS:
+            self._older = dict(self)
+            self.clear()
+        self[word] = ids
+        return ids
+
+
 class WordTokenizer:
-    """Token ids of whole texts, encoding each distinct word only once.
+    """Token ids of whole texts, remembering those of recent words.
 
     For tokenizers that drop white space, so that a text's ids are those of its words
     in turn.  Ids are kept as little-endian unsigned 32-bit bytes.
@@ -47,47 +70,33 @@ class WordTokenizer:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(definition)
         self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
-        self._words: dict[bytes, bytes] = {}
+        self._words = _RecentWords(self._encode_word)
         to_units = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         self._letters = {c: to_units(c)[0][0] for c in map(chr, range(0x250)) if c.isalpha() and c == c.lower()}
         vocabulary = self._tokenizer.get_vocab()
         self.ends_sentence = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_sentence[[i for t, i in vocabulary.items() if t.endswith((".</w>", "!</w>", "?</w>"))]] = True
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        texts = [t or "" for t in texts]
+    def encode(self, text: str | None) -> bytes:
+        text = text or ""
         # An upper-case copy of a special token is ordinary text, so such texts go whole.
-        whole = {i for i, t in enumerate(texts) if "<|" in t and any(s in t.lower() for s in self._special)}
-        split = [[] if i in whole else t.encode("utf-8", "replace").lower().split() for i, t in enumerate(texts)]
-        known = self._words
-        words = set(chain.from_iterable(split))
-        if len(known) + len(words) > _CACHED_WORDS:
-            known.clear()
-        self._learn(words.difference(known))
-        return [self._encode_all([t])[0] if i in whole else b"".join([known[w] for w in words])
-                for i, (t, words) in enumerate(zip(texts, split))]
-
-    def _learn(self, words: set[bytes]) -> None:
-        """Add the ids of new words.
+        if "<|" in text and any(s in text.lower() for s in self._special):
+            return self._encode_whole(text)
+        return b"".join(map(self._words.__getitem__, text.encode("utf-8", "replace").lower().split()))
+
+    def _encode_word(self, word: bytes) -> bytes:
+        """The ids of a new word.
 
         A run of letters is one unit for the tokenizer's model, and the symbols after it are another,
         so most words need no normalising and splitting.
         """
-        known, tokenize, rest = self._words, self._tokenizer.model.tokenize, []
-        for word in words:
-            stem = word.rstrip(_SYMBOLS)
-            unit = self._unit(stem)
-            if not unit:
-                rest.append(word)
-                continue
-            if stem not in known:
-                known[stem] = array("I", [t.id for t in tokenize(unit)]).tobytes()
-            if len(stem) < len(word):
-                symbols = word[len(stem):]
-                if symbols not in known:
-                    known[symbols] = self._encode_all([symbols.decode()])[0]
-                known[word] = known[stem] + known[symbols]
-        known.update(zip(rest, self._encode_all([w.decode() for w in rest])))
+        stem = word.rstrip(_SYMBOLS)
+        unit = self._unit(stem)
+        if not unit:
+            return self._encode_whole(word.decode())
+        if len(stem) < len(word):
+            return self._words[stem] + self._words[word[len(stem):]]
+        return array("I", [t.id for t in self._tokenizer.model.tokenize(unit)]).tobytes()
 
     def _unit(self, word: bytes) -> str:
         """The form in which the model reads a word of lower-case Latin letters; empty for other words."""
@@ -98,9 +107,8 @@ class WordTokenizer:
         except KeyError:
             return ""
 
-    def _encode_all(self, texts: list[str]) -> list[bytes]:
-        return [array("I", e.ids).tobytes()
-                for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _encode_whole(self, text: str) -> bytes:
+        return array("I", self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids).tobytes()
 
 
 @lru_cache(maxsize=1)
@@ -174,8 +182,8 @@ def _pack_rows(definition, length: int, end_id: int):
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
-                for doc_id, ids in zip(part.column("doc_id").to_pylist(),
-                                       tokenizer.encode(part.column("text").to_pylist())):
+                for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist()):
+                    ids = tokenizer.encode(text)
                     block.append((doc_id, ids + end))
                     size += len(ids) // 4 + 1
                     if size >= BLOCK_TOKENS:

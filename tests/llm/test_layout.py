@@ -14,6 +14,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from pyspark.sql import functions as F
+from reelscope.llm import packing
 from reelscope.llm.packing import choose_cuts, pack_documents
 from reelscope.llm.sharding import assign_shards
 from reelscope.llm.warc import read_archives, write_archives
@@ -50,6 +51,19 @@ def test_packing_keeps_every_token_once(spark, texts):
     assert max(filled.values()) <= 512 and sum(filled.values()) > 0.93 * 512 * len(filled)
 
 
+def test_tokenizer_remembers_a_bounded_number_of_words(monkeypatch, texts):
+    """Memory stays bounded within one text of ever new (made-up) words too, and forgotten words get the same ids again."""
+    monkeypatch.setattr(packing, "_CACHED_WORDS", 50)
+    with open(TOKENIZER, encoding="utf-8") as file:
+        tokenizer, plain = packing.WordTokenizer(file.read()), Tokenizer.from_file(TOKENIZER)
+    rng = random.Random(4)
+    new = " ".join("the " + "".join(rng.choice("abcdeé") for _ in range(9)) + rng.choice(("", ".", "#!")) for _ in range(2000))
+    for text in [new, *[text for _, text in texts], new]:
+        ids = plain.encode(text or "", add_special_tokens=False).ids
+        assert tokenizer.encode(text) == struct.pack(f"<{len(ids)}I", *ids)
+        assert len(tokenizer._words) <= 50 and len(tokenizer._words._older) <= 50
+
+
 def test_cuts_cost_the_least_of_all_choices():
     rng = random.Random(1)
     for _ in range(200):
