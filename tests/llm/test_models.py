@@ -108,8 +108,9 @@ def test_weights_do_not_depend_on_the_number_of_indexes(spark, monkeypatch):
     items = spark.createDataFrame([(i, _prose(rng, rng.randrange(3, 40))) for i in range(60)], "item_id long, text string")
 
     def weights():
-        return {(int(index.item_ids[i]), int(index.vocabulary[index.terms[j]])): float(index.weights[j])
-                for index in decontamination.build_indexes(items) for i in range(len(index.item_ids))
+        return {(int(index.item_ids[i]), int(word_of[index.terms[j]])): float(index.weights[j])
+                for index in decontamination.build_indexes(items)
+                for word_of in [index.vocabulary[np.argsort(index.term_of)]] for i in range(len(index.item_ids))
                 for j in range(index.starts[i], index.starts[i + 1])}
     whole = weights()
     monkeypatch.setattr(decontamination, "INDEX_ITEMS", 10)
